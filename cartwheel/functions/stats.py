@@ -8,6 +8,8 @@ functions only see finite values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,12 +50,21 @@ def normal_two_sided_p(z: Column) -> Column:
 
 
 def kolmogorov_p(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
-    """Asymptotic two-sample Kolmogorov-Smirnov p-value.
+    """Asymptotic two-sample Kolmogorov-Smirnov p-value, clamped to [0, 1].
 
-    p = 2 * sum_{k>=1} (-1)^(k-1) exp(-2 k^2 D^2 nm/(n+m)), clamped to [0, 1].
+    p = 2 * sum_{k>=1} (-1)^(k-1) exp(-2 k^2 lam^2) with lam^2 = D^2 nm/(n+m).
+    That alternating series converges slowly for small lam, so there the
+    equal theta-function form 1 - sqrt(2 pi)/lam * sum exp(-(2k-1)^2 pi^2/(8 lam^2)) is used.
     """
     lam2 = d * d * n * m / (n + m)
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
-        lambda acc, k: acc + F.pow(F.lit(-1.0), k - 1) * F.exp(F.lit(-2.0) * k * k * lam2))
-    return F.least(F.greatest(F.lit(2.0) * series, F.lit(0.0)), F.lit(1.0))
+    ks = F.sequence(F.lit(1), F.lit(terms))
+    alternating = F.aggregate(
+        ks, F.lit(0.0), lambda acc, k: acc + F.pow(F.lit(-1.0), k - 1) * F.exp(F.lit(-2.0) * k * k * lam2))
+    theta = F.aggregate(
+        ks, F.lit(0.0),
+        lambda acc, k: acc + F.exp(-F.pow(2 * k - 1, 2) * F.lit(math.pi ** 2) / (8 * lam2)))
+    small = F.lit(1.0) - F.lit(math.sqrt(2 * math.pi)) / F.sqrt(lam2) * theta
+    p = (F.when(lam2 <= 0, F.lit(1.0))
+         .when(lam2 < F.lit(1.18 ** 2), small)
+         .otherwise(F.lit(2.0) * alternating))
+    return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
