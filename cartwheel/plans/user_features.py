@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.time import instant, ts_lit, utc_day
+from cartwheel.functions.time import instant, utc_day
 from cartwheel.operators import quality
 from cartwheel.operators import user_features as uf
 from cartwheel.runtime import work_path
@@ -140,3 +140,51 @@ def validate_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_named(spark, tables_dir, "user_feature_rows")
     products = read_named(spark, tables_dir, "products")
     return quality.validate_table(rows, quality.user_feature_rules(products))
+
+
+BACKFILL_START = "2026-01-01T00:00:00Z"
+BACKFILL_END = "2026-04-01T00:00:00Z"
+
+
+def backfill_user_features(spark: SparkSession, tables_dir: str, start=BACKFILL_START, end=BACKFILL_END,
+                           view_path: str | None = None, run_time=None) -> DataFrame:
+    """Rebuild the daily snapshots from ``start`` to ``end`` (UTC midnights) in one pass.
+
+    Each snapshot is written as its own ``snapshot_date`` partition of the view;
+    rerunning a date replaces only that partition.  Returns the written snapshots.
+    """
+    from cartwheel.operators.backfill import user_feature_snapshots
+
+    created = instant(run_time or datetime.now(timezone.utc))
+    view_path = view_path or work_path(spark, "user_feature_view")
+    snaps = user_feature_snapshots(_events(spark, tables_dir), read_named(spark, tables_dir, "products"), start, end)
+    stamped = (snaps.withColumn("created_timestamp", F.lit(created))
+               .withColumn("snapshot_date", utc_day("event_timestamp")))
+    overwrite_partitions(stamped.select(*VIEW_COLUMNS, "snapshot_date"), view_path, ["snapshot_date"])
+    first, last = instant(start).date(), instant(end).date()
+    return (spark.read.parquet(view_path)
+            .filter(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+            .select(*VIEW_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the backfill, without the run-time column, used by the tests.
+BACKFILL_USER_FEATURES_SQL = """
+WITH t AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-01-01 00:00:00+00', TIMESTAMPTZ '2026-04-01 00:00:00+00',
+                                        INTERVAL 1 DAY)) AS t),
+p AS (SELECT user_id, product_id, price, event_timestamp FROM silver_events
+      WHERE event_type = 'purchase' AND user_id IS NOT NULL),
+pt AS (SELECT t.t, p.* FROM t JOIN p ON p.event_timestamp <= t.t),
+agg AS (SELECT t, user_id, count(*) AS lpc,
+               avg(CASE WHEN event_timestamp >= t - INTERVAL 90 DAY THEN price END) AS aov,
+               date_diff('day', CAST(max(event_timestamp) AT TIME ZONE 'UTC' AS DATE),
+                         CAST(t AT TIME ZONE 'UTC' AS DATE)) AS ds
+        FROM pt GROUP BY t, user_id),
+votes AS (SELECT t, user_id, trim(c.category) AS category, count(*) AS n
+          FROM pt JOIN products c USING (product_id) WHERE c.category IS NOT NULL GROUP BY 1, 2, 3),
+best AS (SELECT t, user_id, category FROM (
+           SELECT *, row_number() OVER (PARTITION BY t, user_id ORDER BY n DESC, category COLLATE "binary") AS rk
+           FROM votes) WHERE rk = 1)
+SELECT a.user_id, a.lpc::BIGINT AS lifetime_purchase_count, a.aov::FLOAT AS avg_order_value_90d,
+       a.ds::BIGINT AS days_since_last_purchase, b.category AS preferred_product_category, a.t AS event_timestamp
+FROM agg a LEFT JOIN best b USING (t, user_id)
+"""
