@@ -79,3 +79,106 @@ def verdict(data: str):
         return "invalid", None
     return "valid", (obj["event_id"], obj["event_type"], obj.get("product_id"), obj.get("user_id"),
                      obj["session_id"], ts.astimezone(timezone.utc).replace(tzinfo=None))
+
+
+def auc_pairs(scores, labels):
+    """AUC by counting every positive-negative pair, ties half."""
+    pos = [s for s, y in zip(scores, labels) if y == 1]
+    neg = [s for s, y in zip(scores, labels) if y == 0]
+    if not pos or not neg:
+        return None
+    total = sum((1.0 if p > n else 0.5 if p == n else 0.0) for p in pos for n in neg)
+    return total / (len(pos) * len(neg))
+
+
+def _betacf(a, b, x, itmax=500, eps=1e-15):
+    import math
+    tiny = 1e-300
+    qab, qap, qam = a + b, a + 1.0, a - 1.0
+    c, d = 1.0, 1.0 - qab * x / qap
+    d = 1.0 / (d if abs(d) > tiny else tiny)
+    h = d
+    for m in range(1, itmax + 1):
+        m2 = 2 * m
+        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+        d = 1.0 + aa * d
+        d = 1.0 / (d if abs(d) > tiny else tiny)
+        c = 1.0 + aa / c
+        c = c if abs(c) > tiny else tiny
+        h *= d * c
+        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+        d = 1.0 + aa * d
+        d = 1.0 / (d if abs(d) > tiny else tiny)
+        c = 1.0 + aa / c
+        c = c if abs(c) > tiny else tiny
+        delta = d * c
+        h *= delta
+        if abs(delta - 1.0) < eps:
+            break
+    return h
+
+
+def regularized_beta(x, a, b):
+    import math
+    if x <= 0:
+        return 0.0
+    if x >= 1:
+        return 1.0
+    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x)
+    if x < (a + 1) / (a + b + 2):
+        return math.exp(lbt) * _betacf(a, b, x) / a
+    return 1.0 - math.exp(lbt) * _betacf(b, a, 1 - x) / b
+
+
+def regularized_gamma_q(a, x, terms=2000):
+    """Upper regularized incomplete gamma by series (P) for the small arguments used in tests."""
+    import math
+    if x <= 0:
+        return 1.0
+    total, term = 1.0 / a, 1.0 / a
+    for n in range(1, terms):
+        term *= x / (a + n)
+        total += term
+    p = total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+    return 1.0 - p
+
+
+def drift_statistic(ref, cur):
+    """(method, statistic) for two lists of finite numbers, following the drift table."""
+    import math
+
+    import numpy as np
+    ref, cur = np.asarray(ref, float), np.asarray(cur, float)
+    n, m = len(ref), len(cur)
+    values = np.unique(np.concatenate([ref, cur]))
+    d = len(values)
+    f_ref = np.searchsorted(np.sort(ref), values, side="right") / n
+    f_cur = np.searchsorted(np.sort(cur), values, side="right") / m
+    c_ref = np.array([np.sum(ref == v) for v in values])
+    c_cur = np.array([np.sum(cur == v) for v in values])
+    if n <= 1000:
+        if d > 5:
+            dstat = np.max(np.abs(f_ref - f_cur))
+            lam2 = dstat * dstat * n * m / (n + m)
+            if lam2 == 0:
+                return "ks", 1.0
+            p = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam2) for k in range(1, 200))
+            return "ks", min(max(p, 0.0), 1.0)
+        if d > 2:
+            total = c_ref + c_cur
+            e_ref, e_cur = n * total / (n + m), m * total / (n + m)
+            stat = float(np.sum((c_ref - e_ref) ** 2 / e_ref + (c_cur - e_cur) ** 2 / e_cur))
+            return "chisquare", regularized_gamma_q((d - 1) / 2, stat / 2)
+        x1, x2 = c_ref[0], c_cur[0]
+        pooled = (x1 + x2) / (n + m)
+        se = math.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
+        z = 0.0 if se == 0 else (x1 / n - x2 / m) / se
+        return "z", math.erfc(abs(z) / math.sqrt(2))
+    if d > 5:
+        w1 = float(np.sum(np.abs(f_ref - f_cur)[:-1] * np.diff(values)))
+        return "wasserstein", w1 / max(float(np.std(ref)), 0.001)
+    p, q = c_ref / n, c_cur / m
+    mid = (p + q) / 2
+    def kl(a):
+        return float(np.sum(np.where(a > 0, a * np.log(np.where(a > 0, a, 1) / mid), 0.0)))
+    return "jensenshannon", math.sqrt(max(0.5 * kl(p) + 0.5 * kl(q), 0.0))
