@@ -112,8 +112,18 @@ def approx_distinct_users_daily(events: DataFrame, lg_config_k: int = 12) -> Dat
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users")))
 
 
+def cart_abandonment_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day: sessions that added to cart, those that also bought that day, and the abandonment rate."""
+    per_session = (events.groupBy(utc_day("event_timestamp").alias("day"), "session_id")
+                   .agg(F.max(_is("add_to_cart")).alias("c"), F.max(_is("purchase")).alias("b"))
+                   .filter(F.col("c") == 1))
+    return (per_session.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("carting_sessions"), F.sum("b").cast("bigint").alias("buying_sessions"))
+            .withColumn("abandonment_rate", 1 - F.col("buying_sessions") / F.col("carting_sessions")))
+
+
 __all__ = [
     "conversion_funnel_daily", "session_conversion_by_device", "product_funnel",
     "top_products_by_category", "hourly_event_volume", "late_event_report", "dedupe_events",
-    "duplicate_event_report", "approx_distinct_users_daily", "whole_seconds_between",
+    "duplicate_event_report", "approx_distinct_users_daily", "cart_abandonment_daily", "whole_seconds_between",
 ]

@@ -138,9 +138,22 @@ def reject_class(reason: Column) -> Column:
     return F.when(reason.isin(*UNDECODABLE_REASONS), F.lit("undecodable")).when(reason.isNotNull(), F.lit("invalid"))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cores when it has fewer splits than cores.
+
+    Decoding and validation cost CPU per row; a small input stored as one
+    Parquet row group would otherwise run in a single task.  Large inputs
+    already have more splits than cores and are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def check_records(raw: DataFrame, col: str = "data") -> DataFrame:
     """Decode and validate: every input row with its verdict and parsed fields."""
-    return validate_events(decode_records(raw, col))
+    return validate_events(decode_records(spread_for_cpu(raw), col))
 
 
 def enrich_events(valid: DataFrame, clock=None) -> DataFrame:
@@ -153,13 +166,26 @@ def enrich_events(valid: DataFrame, clock=None) -> DataFrame:
     return valid.select(*EVENT_FIELDS, F.expr("uuid()").alias("processing_id"), now.alias("server_timestamp"))
 
 
+def processed_events(checked: DataFrame, clock=None) -> DataFrame:
+    """The valid rows of :func:`check_records`, enriched.
+
+    Ids and clock are added to every checked row before the valid ones are
+    kept.  The id is non-deterministic, so the optimizer cannot push the
+    validity filter below the checks and evaluate the whole decode-and-validate
+    expression a second time.
+    """
+    now = F.current_timestamp() if clock is None else F.lit(clock)
+    enriched = checked.withColumns({"processing_id": F.expr("uuid()"), "server_timestamp": now})
+    return enriched.filter(F.col("is_valid")).select(*PROCESSED_COLUMNS)
+
+
 def ingest(raw: DataFrame, col: str = "data", clock=None) -> tuple[DataFrame, DataFrame]:
     """Split transport records into processed events and rejects.
 
     Rejects keep ``sequence_number``, ``arrival_timestamp``, ``data`` and ``reject_reason``.
     """
     checked = check_records(raw, col)
-    processed = enrich_events(checked.filter(F.col("is_valid")), clock)
+    processed = processed_events(checked, clock)
     rejects = (checked.filter(~F.col("is_valid"))
                .select("sequence_number", "arrival_timestamp", F.col(col).alias("data"), "reject_reason",
                        reject_class(F.col("reject_reason")).alias("reject_class")))

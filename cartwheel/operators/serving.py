@@ -30,3 +30,18 @@ def latency_by_variant_daily(log: DataFrame) -> DataFrame:
                  F.avg("latency_ms").alias("avg_latency_ms"))
             .withColumn("error_rate", F.col("server_errors") / F.col("requests"))
             .select("day", "variant_name", "requests", "server_errors", "error_rate", "avg_latency_ms"))
+
+
+def calibration_by_score_bin(log: DataFrame, bins: int = 10, score: str = "propensity",
+                             label: str = "converted") -> DataFrame:
+    """Reliability table: per equal-width score bin, mean score against the observed conversion rate.
+
+    Rows need a score and a 0/1 outcome.  A well-calibrated model has
+    ``mean_propensity`` close to ``conversion_rate`` in every bin.
+    """
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    usable = log.filter(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+    return (usable.groupBy(b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.avg(score).alias("mean_propensity"),
+                 F.avg(F.col(label).cast("double")).alias("conversion_rate"))
+            .withColumn("gap", F.col("conversion_rate") - F.col("mean_propensity")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.time import utc_week_start
 from cartwheel.operators import drift
-from cartwheel.runtime import work_path
+from cartwheel.runtime import checkpoint_root, work_path
 from cartwheel.sources.tables import read_named
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,9 @@ def target_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drift_report(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """Feature rows, target rows and the dataset row of the monitoring report."""
     features = drift.column_drift(ref, cur, FEATURE_COLUMNS).drop("_g")
-    features = features.checkpoint(eager=True) if ref.sparkSession.sparkContext.getCheckpointDir() else features
+    # The feature rows feed both the report and the dataset flag: compute them once.
+    checkpoint_root(ref.sparkSession)
+    features = features.checkpoint(eager=True)
     target = drift.target_drift(ref, cur)
     flag = drift.dataset_drift(features).select(
         F.lit("dataset").alias("kind"), F.lit(None).cast("string").alias("column"), F.lit("share").alias("method"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.time import instant, utc_hour
 from cartwheel.operators import ingest
-from cartwheel.runtime import work_path
+from cartwheel.runtime import checkpoint_root, work_path
 from cartwheel.sources.tables import read_named
 
 ARCHIVE_SCHEMA = "value string, year string, month string, day string, hour string"
@@ -48,10 +48,18 @@ def ingestion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingestion_summary(ingest.check_records(_raw(spark, tables_dir)))
 
 
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per reject class and exact reason, to see which client bug dominates."""
+    checked = ingest.check_records(_raw(spark, tables_dir)).filter(~F.col("is_valid"))
+    return (checked.groupBy(ingest.reject_class(F.col("reject_reason")).alias("reject_class"), "reject_reason")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def quarantine(rejects: DataFrame, path: str) -> None:
     """Write rejected records partitioned by arrival hour and reject class."""
     hour_key = F.date_format(utc_hour("arrival_timestamp"), "yyyy-MM-dd'T'HH")
     (rejects.withColumn("arrival_hour", hour_key)
+     .hint("rebalance", "arrival_hour", "reject_class")
      .write.mode("append").partitionBy("arrival_hour", "reject_class").parquet(path))
 
 
@@ -59,9 +67,11 @@ def reject_report_by_hour(spark: SparkSession, tables_dir: str, quarantine_path:
     """Quarantine the rejects and count them per arrival hour and reject class."""
     quarantine_path = quarantine_path or work_path(spark, "quarantine")
     _, rejects = ingest.ingest(_raw(spark, tables_dir))
+    # One reliable copy of the rejects feeds both the quarantine and the counts.
+    checkpoint_root(spark)
+    rejects = rejects.checkpoint(eager=True)
     quarantine(rejects, quarantine_path)
-    stored = spark.read.parquet(quarantine_path)
-    return (stored.groupBy(utc_hour("arrival_timestamp").alias("arrival_hour"), "reject_class")
+    return (rejects.groupBy(utc_hour("arrival_timestamp").alias("arrival_hour"), "reject_class")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -133,7 +143,7 @@ def backfill(spark: SparkSession, archive_path: str, start, end, quarantine_path
         (checked.filter(~F.col("is_valid"))
          .select(F.col("value").alias("data"), "reject_reason", "year", "month", "day", "hour")
          .write.mode("append").partitionBy("year", "month", "day", "hour").parquet(quarantine_path))
-    return ingest.enrich_events(checked.filter(F.col("is_valid")), clock)
+    return ingest.processed_events(checked, clock)
 
 
 def backfill_from_archive(spark: SparkSession, tables_dir: str, start=BACKFILL_START, end=BACKFILL_END,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -45,9 +44,23 @@ def model_input_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.model_input_matrix(_examples(spark, tables_dir))
 
 
+def training_fingerprint(df: DataFrame) -> str:
+    """A content fingerprint of the training rows: row count and an order-free hash sum (one scan)."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def model_path(spark: SparkSession, tables_dir: str, max_trees: int = MAX_TREES,
                learning_rate: float = LEARNING_RATE) -> str:
-    tag = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{max_trees}|{learning_rate}|{SEED}".encode()).hexdigest()
+    """Where the model for these training rows and parameters is saved.
+
+    Boosting is deterministic here, so the same rows and parameters always give
+    the same model: the path is keyed by a content fingerprint, and changed
+    data always trains a new model.
+    """
+    fingerprint = training_fingerprint(_examples(spark, tables_dir))
+    tag = hashlib.sha1(f"{fingerprint}|{max_trees}|{learning_rate}|{SEED}|{VALIDATION_FRACTION}".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/models/propensity-{tag[:16]}"
 
 
@@ -74,19 +87,15 @@ def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
     """The model trained on ``tables_dir`` by the weekly job, training it if not yet saved."""
     path = model_path(spark, tables_dir)
     try:
-        return mdl.load(spark, path)
-    except (AnalysisException, Exception) as exc:  # not saved yet: train now
-        if "Path does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) \
-                and "does not exist" not in str(exc):
-            raise
-    train_model(spark, tables_dir, path)
+        spark.read.json(f"{path}/info").first()
+    except AnalysisException:
+        train_model(spark, tables_dir, path)
     return mdl.load(spark, path)
 
 
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly training job: fit, save, and report trees and validation metrics."""
-    path = model_path(spark, tables_dir)
-    info = train_model(spark, tables_dir, path)
+    """Weekly training job: fit (unless this exact data was already fitted), save, report metrics."""
+    _, info = trained_model(spark, tables_dir)
     return spark.createDataFrame(
         [(info["trees"], info["validation_log_loss"], info["validation_auc"], info["train_rows"],
           info["validation_rows"])],

@@ -74,6 +74,12 @@ SELECT CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, variant_name, count(*)
 FROM prediction_log GROUP BY 1, 2
 """
 
+CALIBRATION_BY_SCORE_BIN_SQL = """
+SELECT least(floor(propensity * 10), 9)::INTEGER AS bin, count(*) AS requests, avg(propensity) AS mean_propensity,
+       avg(converted::DOUBLE) AS conversion_rate, avg(converted::DOUBLE) - avg(propensity) AS gap
+FROM prediction_log WHERE propensity IS NOT NULL AND converted IN (0, 1) GROUP BY 1
+"""
+
 
 def _log(spark, tables_dir):
     return read_named(spark, tables_dir, "prediction_log")
@@ -118,3 +124,8 @@ def score_distribution_by_variant(spark: SparkSession, tables_dir: str) -> DataF
 def latency_by_variant_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily requests, 5xx rate and mean latency per variant."""
     return serving.latency_by_variant_daily(_log(spark, tables_dir))
+
+
+def calibration_by_score_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean logged score against observed conversion per score decile."""
+    return serving.calibration_by_score_bin(_log(spark, tables_dir))

@@ -71,6 +71,16 @@ DUPLICATE_EVENT_REPORT_SQL = """
 SELECT event_id, count(*) AS copies FROM silver_events GROUP BY event_id HAVING count(*) > 1
 """
 
+CART_ABANDONMENT_DAILY_SQL = """
+WITH s AS (SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, session_id,
+                  max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS b
+           FROM silver_events GROUP BY 1, 2
+           HAVING max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) = 1)
+SELECT day, count(*) AS carting_sessions, sum(b)::BIGINT AS buying_sessions,
+       1 - sum(b) / count(*) AS abandonment_rate
+FROM s GROUP BY day
+"""
+
 
 def _events(spark, tables_dir):
     return read_named(spark, tables_dir, "silver_events")
@@ -122,3 +132,8 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows and a sketch estimate of distinct identified users."""
     return cs.approx_distinct_users_daily(_events(spark, tables_dir))
+
+
+def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of carting sessions that did not buy that day."""
+    return cs.cart_abandonment_daily(_events(spark, tables_dir))

@@ -22,7 +22,7 @@ def make_batch_writer(events_path: str, topic_path: str, quarantine_path: str, c
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = ingest.check_records(batch).persist()
         try:
-            processed = ingest.enrich_events(checked.filter(F.col("is_valid")))
+            processed = ingest.processed_events(checked)
             write_batch(processed, events_path, batch_id)
             # Messages are built from the rows just written, so they carry the same ids and clock.
             written = (batch.sparkSession.read.parquet(events_path)

@@ -37,6 +37,8 @@ CASES = [
     (store.lookup_online_features, store.LOOKUP_ONLINE_FEATURES_SQL),
     (store.build_training_set, store.BUILD_TRAINING_SET_SQL),
     (store.feature_freshness, store.FEATURE_FRESHNESS_SQL),
+    (monitoring.calibration_by_score_bin, monitoring.CALIBRATION_BY_SCORE_BIN_SQL),
+    (reports.cart_abandonment_daily, reports.CART_ABANDONMENT_DAILY_SQL),
 ]
 
 
