@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.stats import chi_square_sf, kolmogorov_p, normal_two_sided_p
 from cartwheel.operators.prefix import cumulative
+from cartwheel.runtime import materialize
 
 SMALL_REFERENCE = 1000
 P_THRESHOLD = 0.05
@@ -69,7 +70,8 @@ def column_drift(reference: DataFrame, current: DataFrame, columns: list[str] |
     if columns is None:
         columns = [c for c in reference.columns if c in current.columns]
     columns = [c for c in columns if c in reference.columns and c in current.columns]
-    counts = value_counts(reference, current, columns, group)
+    # The count table (one row per distinct value) feeds every statistic: compute it once.
+    counts = materialize(value_counts(reference, current, columns, group))
     sizes = counts.groupBy("_g", "column").agg(
         F.sum("n_ref").alias("n"), F.sum("n_cur").alias("m"),
         F.count_if((F.col("n_ref") + F.col("n_cur")) > 0).alias("d"))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.runtime import materialize
+
 
 AUC_BUCKETS = 1024
 
@@ -37,8 +39,9 @@ def roc_auc(df: DataFrame, score: str = "propensity", label: str = "converted",
     keys = _group_cols(by)
     rows = usable_scores(df, score, label)
     y = F.col(label).cast("long")
-    per_score = (rows.groupBy(*keys, F.col(score).cast("double").alias("s"))
-                 .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
+    # One row per distinct score (and group): read by every later step, so computed once.
+    per_score = materialize(rows.groupBy(*keys, F.col(score).cast("double").alias("s"))
+                            .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
     span = per_score.groupBy(*keys).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
     width = F.col("hi") - F.col("lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * buckets),

@@ -75,3 +75,13 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small aggregate tables that several later steps read, so the
+    source tables are scanned once; the checkpoint survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
