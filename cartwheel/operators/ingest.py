@@ -56,14 +56,24 @@ def decode_columns(data: Column) -> dict[str, Column]:
     return {"_is_base64": is_base64, "payload": payload}
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that later steps read many times, evaluated exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator.  A generator's
+    output cannot be inlined into later expressions or pushed below, so a
+    filter on a verdict never re-runs the JSON parse or the checks behind it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(k) for k, c in columns.items()]))))
+
+
 def decode_records(df: DataFrame, col: str = "data") -> DataFrame:
     """Add ``payload`` (UTF-8 text or null) and ``is_json_object``; keep every row."""
     allow_repeated_json_keys(df.sparkSession)
     cols = decode_columns(F.col(col))
-    out = df.withColumn("_is_base64", cols["_is_base64"]).withColumn("payload", cols["payload"])
-    out = out.withColumn("_v", F.try_parse_json(F.col("payload")))
+    decoded = computed_once(df, {"_is_base64": cols["_is_base64"], "payload": cols["payload"]})
+    parsed = computed_once(decoded, {"_v": F.try_parse_json(F.col("payload"))})
     is_object = F.coalesce(F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull(), F.lit(False))
-    return out.withColumn("is_json_object", is_object)
+    return parsed.withColumn("is_json_object", is_object)
 
 
 def _offset_ok(zone: Column) -> Column:
@@ -128,9 +138,9 @@ def validate_events(decoded: DataFrame) -> DataFrame:
     typed = {name: F.try_variant_get(v, f"$.{name}", "string")
              for name in ("event_id", "event_type", "product_id", "user_id", "session_id")}
     typed["client_timestamp"] = ts
-    return (decoded.withColumn("reject_reason", reason)
-            .withColumn("is_valid", F.col("reject_reason").isNull())
-            .withColumns({k: F.when(F.col("is_valid"), c) for k, c in typed.items()}))
+    checked = computed_once(decoded, {"reject_reason": reason})
+    valid = F.col("reject_reason").isNull()
+    return computed_once(checked, {"is_valid": valid, **{k: F.when(valid, c) for k, c in typed.items()}})
 
 
 def reject_class(reason: Column) -> Column:

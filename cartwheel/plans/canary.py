@@ -62,7 +62,7 @@ class CanaryFailed(RuntimeError):
 
 def analyze_canary(spark: SparkSession, tables_dir: str, minutes_path: str | None = None,
                    fail_on_unhealthy: bool = False) -> DataFrame:
-    """Canary job: write the minute averages, then judge each endpoint.
+    """Canary job: write the minute averages, then decide each endpoint's health.
 
     Unhealthy endpoints are logged; with ``fail_on_unhealthy`` the job raises
     :class:`CanaryFailed` so a scheduler can roll the deployment back.
