@@ -97,13 +97,19 @@ def round_curve(model: PipelineModel, validation: DataFrame) -> list[float]:
 
 def best_round(curve: list[float], patience: int = 10) -> tuple[int, int]:
     """(kept round, last round fitted): the earliest minimum, stopping ``patience`` rounds after it."""
+    kept, last, _ = early_stop(curve, patience)
+    return kept, last
+
+
+def early_stop(curve: list[float], patience: int = 10) -> tuple[int, int, bool]:
+    """(kept round, last round, whether the stopping rule fired within ``curve``)."""
     best, best_loss = 1, math.inf
     for i, loss in enumerate(curve, start=1):
         if loss < best_loss:
             best, best_loss = i, loss
         elif i - best >= patience:
-            return best, i
-    return best, len(curve)
+            return best, i, True
+    return best, len(curve), False
 
 
 def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_rate: float = 0.05,
@@ -111,10 +117,10 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
           version: str | None = None, first_stage: int = 32) -> tuple[TrainingResult, DataFrame, DataFrame]:
     """Fit with early stopping; returns the result and the (train, validation) frames used.
 
-    Rounds are fitted in doubling stages (32, 64, ... up to ``max_trees``) until
-    the stopping rule fires, so a model that stops early never pays for all
-    ``max_trees`` rounds.  The kept model is then the fit with exactly the best
-    number of trees.
+    Rounds are fitted in growing stages (32, 48, 72, ... up to ``max_trees``)
+    until the stopping rule fires, so a model that stops early never pays for
+    all ``max_trees`` rounds.  The kept model is then the fit with exactly the
+    best number of trees.
     """
     data = training_frame(df, label).withColumn("_is_validation", is_validation)
     train_rows = data.filter(~F.col("_is_validation")).persist()
@@ -123,10 +129,11 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
     while True:
         fit = _pipeline(stage, learning_rate, seed, max_depth).fit(train_rows)
         curve = round_curve(fit, valid_rows)
-        kept, last = best_round(curve, patience)
-        if last < stage or stage == max_trees:
+        kept, last, stopped = early_stop(curve, patience)
+        if stopped or stage == max_trees:
             break
-        stage = min(stage * 2, max_trees)
+        # Grow by half, and at least far enough to see the rounds the rule still needs.
+        stage = min(max(stage + stage // 2, kept + patience), max_trees)
     model = fit if kept == stage else _pipeline(kept, learning_rate, seed, max_depth).fit(train_rows)
     return (TrainingResult(model, kept, curve[:last], version or DEFAULT_VERSION), train_rows, valid_rows)
 
