@@ -83,3 +83,35 @@ def test_enrich_and_publish_round_trip(spark, sf0001, tmp_path):
         (r["event_type"], r["product_id"], r["session_id"], r["client_timestamp"]) for r in rows)
     sample = messages.first()["value"]
     assert '"user_id":' in sample and sample.count("Z\"") >= 2
+
+
+def test_archive_layout_and_backfill_range(spark, tmp_path):
+    from datetime import datetime
+
+    good = _b64('{"event_id": "e", "event_type": "search", "session_id": "s", "client_timestamp": 1759419612}')
+    rows = [("1", datetime(2026, 1, 1, 0, 5), good), ("2", datetime(2026, 1, 1, 0, 5), good),
+            ("3", datetime(2026, 1, 7, 23, 59), "not base64!"), ("4", datetime(2026, 1, 8, 0, 0), good),
+            ("5", datetime(2025, 12, 31, 23, 59, 59), good)]
+    raw = spark.createDataFrame(rows, "sequence_number string, arrival_timestamp timestamp, data string")
+    path = str(tmp_path / "archive")
+    ingestion.archive(raw, path)
+    back = ingestion.read_archive(spark, path)
+    got = Counter((r["year"], r["month"], r["day"], r["hour"], r["value"]) for r in back.collect())
+    assert got[("2026", "01", "01", "00", good)] == 2
+    assert got[("2026", "01", "07", "23", "not base64!")] == 1
+    assert sum(got.values()) == len(rows)
+    assert any(p.suffix == ".gz" for p in (tmp_path / "archive").rglob("*.gz"))
+    rejects = str(tmp_path / "rejects")
+    out = ingestion.backfill(spark, path, "2026-01-01T00:00:00Z", "2026-01-08T00:00:00Z", quarantine_path=rejects)
+    assert out.count() == 2
+    assert spark.read.parquet(rejects).count() == 1
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+
+
+def test_summary_adds_up(spark, sf001):
+    checked = ingest.check_records(spark.read.parquet(f"{sf001}/raw_records.parquet"))
+    row = ingest.ingestion_summary(checked).first()
+    assert row["records"] == row["valid"] + row["undecodable"] + row["invalid"]
+    report = ingestion.reject_report_by_hour(spark, sf001).agg(F.sum("records")).first()[0]
+    assert report == row["undecodable"] + row["invalid"]
