@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.functions.time import MICROS_PER_HOUR, epoch_micros, instant, ts_lit
-from cartwheel.runtime import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -128,15 +127,21 @@ class LatestValueTable:
             combined = current.unionByName(keyed)
         merged = latest_per_key(combined.drop("bucket"), self.view, tie_break=("_batch",))
         merged = merged.withColumn("bucket", self._bucket()).select(*keyed.columns)
-        # Cut lineage to the files about to be replaced, then rewrite only the touched buckets.
-        ensure_checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        replace_buckets(self.spark, merged, self.path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    checkpoint_root(spark)
+def replace_buckets(spark: SparkSession, merged: DataFrame, path: str) -> None:
+    """Rewrite the bucket partitions present in ``merged`` under ``path``.
+
+    ``merged`` reads the very files it replaces, so it is first written to one
+    staging folder inside the table (``_merge_staging``, ignored by readers and
+    overwritten by the next merge, so it never accumulates), and the buckets
+    are rewritten from there.
+    """
+    staging = f"{path}/_merge_staging"
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
 
 
 def materialize(spark: SparkSession, history: DataFrame, view: FeatureView, table_path: str,

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.runtime import checkpoint_root
+from cartwheel.operators.store import replace_buckets
 
 
 class KeyedTable:
@@ -43,10 +43,7 @@ class KeyedTable:
         merged = (combined.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
                   .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
-        checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        replace_buckets(self.spark, merged, self.path)
 
 
 def start_keyed_aggregate(aggregate: DataFrame, keys: list[str], table_path: str, checkpoint: str,
