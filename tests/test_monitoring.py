@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 
 import brute
@@ -161,3 +162,26 @@ def test_approx_drift_close_to_exact(spark, sf001):
         if abs(r["statistic"] - r["threshold"]) > 0.01:
             assert approx[col]["drifted"] == r["drifted"]
 
+
+
+def test_sketched_distinct_users_exact_when_small_and_close_otherwise(spark, sf001):
+    from cartwheel.operators import clickstream
+    from cartwheel.functions.time import utc_day
+    events = read_named(spark, sf001, "silver_events")
+    got = {r[0]: (r[1], r[2]) for r in clickstream.approx_distinct_users_daily(events).collect()}
+    exact = {r[0]: (r[1], r[2]) for r in events.groupBy(utc_day("event_timestamp").alias("d")).agg(
+        F.count(F.lit(1)), F.count_distinct("user_id")).collect()}
+    assert set(got) == set(exact)
+    for day, (rows, users) in exact.items():
+        assert got[day][0] == rows
+        if users < 100:
+            assert got[day][1] == users
+        else:
+            assert abs(got[day][1] - users) <= 0.05 * users
+
+
+def test_command_line_lists_jobs():
+    from cartwheel.__main__ import jobs
+    names = set(jobs())
+    assert {"build_user_features", "roc_auc", "analyze_canary", "check_feature_drift",
+            "session_features_batch", "train_propensity_model"} <= names
