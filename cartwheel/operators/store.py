@@ -169,11 +169,19 @@ def materialize(spark: SparkSession, history: DataFrame, view: FeatureView, tabl
 
 # --------------------------------------------------------------------------- lookups and as-of joins
 
-def lookup_features(requests: DataFrame, latest_tables: list[tuple[FeatureView, DataFrame]]) -> DataFrame:
-    """Attach each view's latest values to request rows; unknown or null keys give nulls."""
+def lookup_features(requests: DataFrame, latest_tables: list[tuple[FeatureView, DataFrame]],
+                    now=None) -> DataFrame:
+    """Attach each view's latest values to request rows; unknown or null keys give nulls.
+
+    With ``now``, a value older than its view's TTL at that instant reads as null.
+    """
     out = requests
     for view, latest in latest_tables:
-        out = out.join(latest.select(view.key, *view.features), view.key, "left")
+        cols = [F.col(c) for c in view.features]
+        if now is not None:
+            cutoff = ts_lit(now) - F.expr(f"INTERVAL {int(view.ttl.total_seconds())} SECONDS")
+            cols = [F.when(F.col(view.ts_col) >= cutoff, F.col(c)).alias(c) for c in view.features]
+        out = out.join(latest.select(view.key, *cols), view.key, "left")
     return out
 
 

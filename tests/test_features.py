@@ -156,3 +156,19 @@ def test_snapshots_never_see_later_events(spark):
     assert snaps[datetime(2026, 1, 2)]["lifetime_purchase_count"] == 1
     assert snaps[datetime(2026, 1, 3)]["lifetime_purchase_count"] == 2
     assert snaps[datetime(2026, 1, 3)]["avg_order_value_90d"] == pytest.approx(6.0)
+
+
+def test_lookup_keeps_unknown_keys_and_applies_ttl_when_asked(spark):
+    t = datetime(2026, 3, 1, tzinfo=UTC)
+    latest = spark.createDataFrame([("s1", 5, 2, 1, t - timedelta(days=3)), ("s2", 7, 3, 0, t)],
+                                   "session_id string, session_duration_seconds long, "
+                                   "distinct_products_viewed_count long, add_to_cart_count long, "
+                                   "event_timestamp timestamp")
+    requests = spark.createDataFrame([("r1", "s1"), ("r2", "s2"), ("r3", "nope"), ("r4", None)],
+                                     "request_id string, session_id string")
+    plain = {r["request_id"]: r["add_to_cart_count"] for r in
+             store.lookup_features(requests, [(store.SESSION_VIEW, latest)]).collect()}
+    assert plain == {"r1": 1, "r2": 0, "r3": None, "r4": None}
+    fresh = {r["request_id"]: r["session_duration_seconds"] for r in
+             store.lookup_features(requests, [(store.SESSION_VIEW, latest)], now=t).collect()}
+    assert fresh == {"r1": None, "r2": 7, "r3": None, "r4": None}
