@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.time import MICROS_PER_HOUR, epoch_micros, utc_day, utc_hour, whole_seconds_between
+from cartwheel.functions.time import MICROS_PER_HOUR, epoch_micros, utc_day, utc_hour
 from cartwheel.operators.user_features import catalog_categories
 
 
@@ -121,9 +121,3 @@ def cart_abandonment_daily(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("carting_sessions"), F.sum("b").cast("bigint").alias("buying_sessions"))
             .withColumn("abandonment_rate", 1 - F.col("buying_sessions") / F.col("carting_sessions")))
 
-
-__all__ = [
-    "conversion_funnel_daily", "session_conversion_by_device", "product_funnel",
-    "top_products_by_category", "hourly_event_volume", "late_event_report", "dedupe_events",
-    "duplicate_event_report", "approx_distinct_users_daily", "cart_abandonment_daily", "whole_seconds_between",
-]
