@@ -176,17 +176,25 @@ def enrich_events(valid: DataFrame, clock=None) -> DataFrame:
     return valid.select(*EVENT_FIELDS, F.expr("uuid()").alias("processing_id"), now.alias("server_timestamp"))
 
 
-def processed_events(checked: DataFrame, clock=None) -> DataFrame:
+def replay_id(*keys: Column) -> Column:
+    """A UUID-shaped id derived from the record (md5 of the keys), for reproducible replays."""
+    digest = F.md5(F.concat_ws("\u0000", *[k.cast("string") for k in keys]))
+    return F.regexp_replace(digest, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+
+
+def processed_events(checked: DataFrame, clock=None, replay_key: str | None = None) -> DataFrame:
     """The valid rows of :func:`check_records`, enriched.
 
-    Ids and clock are added to every checked row before the valid ones are
-    kept.  The id is non-deterministic, so the optimizer cannot push the
-    validity filter below the checks and evaluate the whole decode-and-validate
-    expression a second time.
+    By default ``processing_id`` is a random UUID and ``server_timestamp`` the
+    query clock.  For a reproducible replay pass a fixed ``clock`` and a
+    ``replay_key`` column (such as ``sequence_number``): the id is then derived
+    from that key and the event id, so replaying the same records gives the
+    same ids (a redelivered copy shares its original's id).
     """
     now = F.current_timestamp() if clock is None else F.lit(clock)
-    enriched = checked.withColumns({"processing_id": F.expr("uuid()"), "server_timestamp": now})
-    return enriched.filter(F.col("is_valid")).select(*PROCESSED_COLUMNS)
+    pid = F.expr("uuid()") if replay_key is None else replay_id(F.col(replay_key), F.col("event_id"))
+    return checked.withColumns({"processing_id": pid, "server_timestamp": now}) \
+        .filter(F.col("is_valid")).select(*PROCESSED_COLUMNS)
 
 
 def ingest(raw: DataFrame, col: str = "data", clock=None) -> tuple[DataFrame, DataFrame]:

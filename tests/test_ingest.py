@@ -115,3 +115,15 @@ def test_summary_adds_up(spark, sf001):
     assert row["records"] == row["valid"] + row["undecodable"] + row["invalid"]
     report = ingestion.reject_report_by_hour(spark, sf001).agg(F.sum("records")).first()[0]
     assert report == row["undecodable"] + row["invalid"]
+
+
+def test_replay_mode_is_reproducible(spark, sf0001):
+    from datetime import datetime, timezone
+
+    clock = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    checked = ingest.check_records(spark.read.parquet(f"{sf0001}/raw_records.parquet"))
+    a = ingest.processed_events(checked, clock, replay_key="sequence_number").collect()
+    b = ingest.processed_events(checked, clock, replay_key="sequence_number").collect()
+    assert Counter(tuple(r) for r in a) == Counter(tuple(r) for r in b)
+    assert all(str(uuid.UUID(r["processing_id"])) == r["processing_id"] for r in a)
+    assert {r["server_timestamp"] for r in a} == {clock.replace(tzinfo=None)}
