@@ -64,7 +64,8 @@ FROM silver_events GROUP BY 1
 """
 
 DEDUPE_SILVER_EVENTS_SQL = """
-SELECT DISTINCT * FROM silver_events
+SELECT DISTINCT event_id, event_type, user_id, session_id, product_id, price, device_type, event_timestamp AT TIME ZONE 'UTC' AS event_timestamp, server_timestamp AT TIME ZONE 'UTC' AS server_timestamp
+FROM silver_events
 """
 
 DUPLICATE_EVENT_REPORT_SQL = """

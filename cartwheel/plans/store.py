@@ -20,7 +20,8 @@ _SESSION_ORDER = ("event_timestamp DESC, session_duration_seconds DESC, distinct
 # Reference SQL (DuckDB) for the store jobs.
 MATERIALIZE_USER_FEATURES_SQL = f"""
 SELECT user_id, lifetime_purchase_count, avg_order_value_90d, days_since_last_purchase,
-       preferred_product_category, event_timestamp, created_timestamp
+       preferred_product_category, event_timestamp AT TIME ZONE 'UTC' AS event_timestamp,
+       created_timestamp AT TIME ZONE 'UTC' AS created_timestamp
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {_USER_ORDER}) AS rk
       FROM user_feature_rows
       WHERE event_timestamp >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 90 DAY
@@ -28,7 +29,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {_USER_ORDER})
 """
 
 MATERIALIZE_SESSION_FEATURES_SQL = f"""
-SELECT session_id, session_duration_seconds, distinct_products_viewed_count, add_to_cart_count, event_timestamp
+SELECT session_id, session_duration_seconds, distinct_products_viewed_count, add_to_cart_count,
+       event_timestamp AT TIME ZONE 'UTC' AS event_timestamp
 FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY {_SESSION_ORDER}) AS rk
       FROM session_feature_rows
       WHERE event_timestamp >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 2 DAY
@@ -57,7 +59,7 @@ s AS (SELECT * FROM (
     FROM label_events l JOIN session_feature_rows f ON f.session_id = l.session_id
      AND f.event_timestamp <= l.event_timestamp AND f.event_timestamp >= l.event_timestamp - INTERVAL 2 DAY)
   WHERE rk = 1)
-SELECT l.label_id, l.user_id, l.session_id, l.event_timestamp, l.target,
+SELECT l.label_id, l.user_id, l.session_id, l.event_timestamp AT TIME ZONE 'UTC' AS event_timestamp, l.target,
        u.lifetime_purchase_count, u.avg_order_value_90d, u.days_since_last_purchase, u.preferred_product_category,
        s.session_duration_seconds, s.distinct_products_viewed_count, s.add_to_cart_count
 FROM label_events l LEFT JOIN u USING (label_id) LEFT JOIN s USING (label_id)
@@ -70,10 +72,10 @@ s AS (SELECT session_id, max(event_timestamp) AS m FROM session_feature_rows
       WHERE event_timestamp <= TIMESTAMPTZ '2026-04-01 00:00:00+00' GROUP BY 1)
 SELECT 'user' AS view, count(*) AS keys,
        count(*) FILTER (WHERE m >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 90 DAY) AS fresh_keys,
-       max(m) AS newest_event_timestamp FROM u
+       max(m) AT TIME ZONE 'UTC' AS newest_event_timestamp FROM u
 UNION ALL
 SELECT 'session', count(*), count(*) FILTER (WHERE m >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 2 DAY),
-       max(m) FROM s
+       max(m) AT TIME ZONE 'UTC' FROM s
 """
 
 TRAINING_SET_COLUMNS = ["label_id", "user_id", "session_id", "event_timestamp", "target",

@@ -67,7 +67,8 @@ FROM (SELECT DISTINCT user_id FROM p) u LEFT JOIN best b USING (user_id)
 """
 
 PURCHASE_EVENTS_SQL = """
-SELECT * FROM silver_events
+SELECT event_id, event_type, user_id, session_id, product_id, price, device_type, event_timestamp AT TIME ZONE 'UTC' AS event_timestamp, server_timestamp AT TIME ZONE 'UTC' AS server_timestamp
+FROM silver_events
 WHERE event_type = 'purchase' AND event_timestamp >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
 """
 
@@ -185,6 +186,7 @@ best AS (SELECT t, user_id, category FROM (
            SELECT *, row_number() OVER (PARTITION BY t, user_id ORDER BY n DESC, category COLLATE "binary") AS rk
            FROM votes) WHERE rk = 1)
 SELECT a.user_id, a.lpc::BIGINT AS lifetime_purchase_count, a.aov::FLOAT AS avg_order_value_90d,
-       a.ds::BIGINT AS days_since_last_purchase, b.category AS preferred_product_category, a.t AS event_timestamp
+       a.ds::BIGINT AS days_since_last_purchase, b.category AS preferred_product_category,
+       a.t AT TIME ZONE 'UTC' AS event_timestamp
 FROM agg a LEFT JOIN best b USING (t, user_id)
 """
