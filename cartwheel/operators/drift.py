@@ -57,9 +57,12 @@ def value_counts(reference: DataFrame, current: DataFrame, columns: list[str], g
     else:
         cur = cur.withColumnRenamed(group, "_g")
     cur = cur.groupBy("_g", "column", "value").agg(F.count(F.lit(1)).alias("n_cur"))
-    # Reference counts are repeated once per current group; groups are few (for example weeks).
-    groups = cur.select("_g").distinct()
-    ref_g = ref.crossJoin(F.broadcast(groups))
+    # Reference counts are repeated once per current group.  Groups are few (weeks of a log),
+    # so their list is read as values and the repetition is an explode over that list.
+    groups = [r[0] for r in cur.select("_g").distinct().collect()]
+    group_type = cur.schema["_g"].dataType
+    ref_g = ref.withColumn("_g", F.explode(F.array(*[F.lit(g).cast(group_type) for g in groups])
+                                           if groups else F.array().cast(f"array<{group_type.simpleString()}>")))
     return (ref_g.join(cur, ["_g", "column", "value"], "full")
             .fillna(0, ["n_ref", "n_cur"]))
 

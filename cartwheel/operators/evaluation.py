@@ -43,10 +43,15 @@ def roc_auc(df: DataFrame, score: str = "propensity", label: str = "converted",
     per_score = materialize(rows.groupBy(*keys, F.col(score).cast("double").alias("s"))
                             .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
     span = per_score.groupBy(*keys).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
+    if keys:
+        scored = per_score.join(span, keys, "inner")
+    else:
+        # Without groups the span is one row: read it as two numbers.
+        lo, hi = span.first() or (0.0, 0.0)
+        scored = per_score.withColumns({"lo": F.lit(lo).cast("double"), "hi": F.lit(hi).cast("double")})
     width = F.col("hi") - F.col("lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * buckets),
                                        F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    scored = per_score.join(span, keys, "inner") if keys else per_score.crossJoin(F.broadcast(span))
     scored = scored.withColumn("b", bucket).drop("lo", "hi")
     in_bucket = Window.partitionBy(*keys, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     scored = scored.withColumn("neg_before_in_bucket", F.coalesce(F.sum("neg").over(in_bucket), F.lit(0)))
@@ -146,7 +151,8 @@ def sliced_auc(df: DataFrame, slices: dict, score: str = "propensity",
     tagged = rows.withColumn("slice", F.explode(F.array_compact(names)))
     per_slice = roc_auc(tagged, score, label, by="slice")
     counts = tagged.groupBy("slice").agg(F.count(F.lit(1)).alias("rows"))
-    overall = overall_roc_auc(rows, score, label).select(F.col("auc").alias("overall_auc"))
-    return (per_slice.join(counts, "slice").crossJoin(overall)
-            .select("slice", "rows", "auc", "overall_auc",
-                    (F.col("auc") >= F.lit(floor) * F.col("overall_auc")).alias("passed")))
+    overall = overall_roc_auc(rows, score, label).first()["auc"]
+    overall_col = F.lit(overall).cast("double")
+    return (per_slice.join(counts, "slice")
+            .select("slice", "rows", "auc", overall_col.alias("overall_auc"),
+                    (F.col("auc") >= F.lit(floor) * overall_col).alias("passed")))

@@ -27,7 +27,12 @@ def cumulative(df: DataFrame, keys: list[str], order: str, sums: list[str],
     width = F.col("_hi") - F.col("_lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col(order) - F.col("_lo")) / width * buckets),
                                        F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    joined = df.join(span, keys) if keys else df.crossJoin(F.broadcast(span))
+    if keys:
+        joined = df.join(span, keys)
+    else:
+        # Without groups the span is one row: read it as two numbers.
+        lo, hi = span.first() or (0, 0)
+        joined = df.withColumns({"_lo": F.lit(lo), "_hi": F.lit(hi)})
     rows = joined.withColumn("_bk", bucket).drop("_lo", "_hi")
     inner = Window.partitionBy(*keys, "_bk").orderBy(order)
     for c in sums:

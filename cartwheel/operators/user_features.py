@@ -8,12 +8,13 @@ Four features per identified user, as of one instant ``as_of``:
 * ``preferred_product_category`` - the most purchased catalog category, ties to the
   smallest name.
 
-Plan shape: purchases are filtered in the scan and pre-aggregated once per
-``(user_id, product_id)``.  Partial aggregation collapses a heavy user's rows on
-the map side before the shuffle, and the per-user features and the category
-vote both read that one aggregate (Spark reuses the exchange), so the event
-table is scanned and shuffled once.  Later events and anonymous rows are
-ignored, so a backfill at an earlier ``as_of`` never sees the future.
+Plan shape: one linear pipeline over a single scan.  Purchases are filtered in
+the scan and pre-aggregated per ``(user_id, product_id)`` (partial aggregation
+collapses a heavy user's rows on the map side), the catalog category is
+attached to that aggregate, which is then reduced per ``(user, category)`` and
+finally per user, where the totals and the category vote are computed
+together.  Later events and anonymous rows are ignored, so a backfill at an
+earlier ``as_of`` never sees the future.
 """
 
 from __future__ import annotations
@@ -121,13 +122,27 @@ def user_features(events: DataFrame, as_of, products: DataFrame | None = None,
     Without ``products`` the category is null.
     """
     per_product = _user_product_purchases(events, as_of, window_days)
-    summary = _purchase_summary(per_product, as_of)
     if products is None:
         category = F.lit(None).cast("string").alias("preferred_product_category")
-        return summary.select("user_id", "lifetime_purchase_count", "avg_order_value_90d",
-                              "days_since_last_purchase", category)
-    return (summary.join(_preferred_category(per_product, products), "user_id", "left")
-            .select(*USER_FEATURE_COLUMNS))
+        return _purchase_summary(per_product, as_of).select(
+            "user_id", "lifetime_purchase_count", "avg_order_value_90d", "days_since_last_purchase", category)
+    per_category = (per_product.join(catalog_categories(products), "product_id", "left")
+                    .groupBy("user_id", "category")
+                    .agg(F.sum("purchases").alias("purchases"), F.sum("window_price_sum").alias("window_price_sum"),
+                         F.sum("window_price_count").alias("window_price_count"),
+                         F.max("last_purchase").alias("last_purchase")))
+    known = F.col("category").isNotNull()
+    # Most votes first, then the smallest name in binary order; purchases outside the catalog do not vote.
+    preferred = F.min_by(F.when(known, F.col("category")),
+                         F.when(known, F.struct(-F.col("purchases"), F.col("category"))))
+    return (per_category.groupBy("user_id")
+            .agg(F.sum("purchases").cast("bigint").alias("lifetime_purchase_count"),
+                 F.try_divide(F.sum("window_price_sum"), F.sum("window_price_count")).alias("avg_order_value_90d"),
+                 F.max("last_purchase").alias("last_purchase"),
+                 preferred.alias("preferred_product_category"))
+            .select("user_id", "lifetime_purchase_count", "avg_order_value_90d",
+                    calendar_days_between("last_purchase", ts_lit(as_of)).alias("days_since_last_purchase"),
+                    "preferred_product_category"))
 
 
 def stamp_features(df: DataFrame, as_of, created) -> DataFrame:

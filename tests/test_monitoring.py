@@ -185,3 +185,17 @@ def test_command_line_lists_jobs():
     names = set(jobs())
     assert {"build_user_features", "roc_auc", "analyze_canary", "check_feature_drift",
             "session_features_batch", "train_propensity_model"} <= names
+
+
+def test_weekly_drift_equals_drift_of_each_week(spark, sf001):
+    from cartwheel.functions.time import utc_week_start
+    weekly = {(r["week_start"], r["column"]): r for r in drift_jobs.drift_by_week(spark, sf001).collect()}
+    ref = read_named(spark, sf001, "training_examples")
+    log = read_named(spark, sf001, "prediction_log").withColumn("w", utc_week_start("logged_at"))
+    weeks = sorted({k[0] for k in weekly})
+    for week in (weeks[0], weeks[-1]):
+        alone = drift.column_drift(ref, log.filter(F.col("w") == F.lit(week)), drift_jobs.FEATURE_COLUMNS)
+        for r in alone.collect():
+            w = weekly[(week, r["column"])]
+            assert (w["method"], w["drifted"]) == (r["method"], r["drifted"])
+            assert w["statistic"] == pytest.approx(r["statistic"], rel=1e-9, abs=1e-12)
