@@ -127,3 +127,16 @@ def test_replay_mode_is_reproducible(spark, sf0001):
     assert Counter(tuple(r) for r in a) == Counter(tuple(r) for r in b)
     assert all(str(uuid.UUID(r["processing_id"])) == r["processing_id"] for r in a)
     assert {r["server_timestamp"] for r in a} == {clock.replace(tzinfo=None)}
+
+
+def test_decoded_text_and_object_flag_match_plain_python(spark, sf001):
+    from brute import decode
+
+    raw = pq.read_table(f"{sf001}/raw_records.parquet").to_pandas()
+    expected = Counter()
+    for seq, data in zip(raw.sequence_number, raw.data):
+        text, obj = decode(data)
+        expected[(seq, text, obj is not None)] += 1
+    got = Counter(tuple(r) for r in ingestion.decode_records(spark, sf001)
+                  .select("sequence_number", "payload", "is_json_object").collect())
+    assert got == expected
