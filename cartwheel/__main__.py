@@ -47,7 +47,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     status = 0

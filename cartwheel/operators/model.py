@@ -146,12 +146,12 @@ def propensity(model: PipelineModel, df: DataFrame, out: str = "propensity") ->
 
 
 def save(result: TrainingResult, path: str, metrics: dict) -> None:
-    """Save the fitted pipeline with its feature list, version and metrics."""
+    """Save the fitted pipeline with its feature list, version and metrics under a new ``path``."""
     spark = SparkSession.getActiveSession()
-    result.model.write().overwrite().save(f"{path}/pipeline")
+    result.model.write().save(f"{path}/pipeline")
     info = {"version": result.version, "features": NUMERIC_FEATURES + [TEXT_FEATURE], "trees": result.trees,
             "curve": result.curve, **metrics}
-    spark.createDataFrame([(json.dumps(info),)], "info string").write.mode("overwrite").json(f"{path}/info")
+    spark.createDataFrame([(json.dumps(info),)], "info string").write.mode("errorifexists").json(f"{path}/info")
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:

@@ -69,7 +69,7 @@ def analyze_canary(spark: SparkSession, tables_dir: str, minutes_path: str | Non
     """
     minutes_path = minutes_path or work_path(spark, "canary_minutes")
     canary.variant_minute_metrics(_metrics(spark, tables_dir), BAKE_MINUTES) \
-        .write.mode("overwrite").parquet(minutes_path)
+        .write.mode("errorifexists").parquet(minutes_path)
     verdict = canary.canary_verdict(spark.read.parquet(minutes_path))
     bad = [r["endpoint_name"] for r in verdict.filter(~F.col("healthy")).select("endpoint_name").collect()]
     if bad:

@@ -63,7 +63,7 @@ def check_feature_drift(spark: SparkSession, tables_dir: str, report_path: str |
     """
     report_path = report_path or work_path(spark, "drift_report")
     ref, cur = _sides(spark, tables_dir)
-    drift_report(ref, cur).write.mode("overwrite").parquet(report_path)
+    drift_report(ref, cur).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
     flag = report.filter(F.col("kind") == "dataset").select("drifted").first()
     log.info("retrain flag: %s", bool(flag and flag["drifted"]))

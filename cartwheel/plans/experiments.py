@@ -47,7 +47,7 @@ def welch_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analyze_ab_test(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Scheduled A/B job: write the per-experiment report table and return it."""
     report_path = report_path or work_path(spark, "ab_test_report")
-    ex.ab_report(_results(spark, tables_dir)).write.mode("overwrite").parquet(report_path)
+    ex.ab_report(_results(spark, tables_dir)).write.mode("errorifexists").parquet(report_path)
     return spark.read.parquet(report_path)
 
 

@@ -121,7 +121,7 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_silver_events(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the silver events with one row per event id and return the written table."""
     output_path = output_path or work_path(spark, "silver_events_dedup")
-    cs.dedupe_events(_events(spark, tables_dir)).write.mode("overwrite").parquet(output_path)
+    cs.dedupe_events(_events(spark, tables_dir)).write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -139,10 +139,10 @@ def build_training_set(spark: SparkSession, tables_dir: str, output_path: str |
     rows = point_in_time_features(labels, read_named(spark, tables_dir, "user_feature_rows"),
                                   read_named(spark, tables_dir, "session_feature_rows"))
     staging = f"{output_path}/_staging"
-    rows.select(*TRAINING_SET_COLUMNS).write.mode("overwrite").parquet(staging)
+    rows.select(*TRAINING_SET_COLUMNS).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     quality.enforce(quality.validate_table(staged, training_set_rules()))
-    staged.write.mode("overwrite").parquet(f"{output_path}/data")
+    staged.write.mode("errorifexists").parquet(f"{output_path}/data")
     return spark.read.parquet(f"{output_path}/data")
 
 

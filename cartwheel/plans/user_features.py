@@ -125,7 +125,7 @@ def build_user_features(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     snapshot = user_feature_snapshot(_events(spark, tables_dir), products, as_of, created)
     view_path = view_path or work_path(spark, "user_feature_view")
     staging = f"{view_path}/_staging/{uuid.uuid4().hex}"
-    snapshot.write.mode("overwrite").parquet(staging)
+    snapshot.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     quality.enforce(quality.validate_table(staged, quality.user_feature_rules(products)))
     snapshot_date = instant(as_of).date()

@@ -90,6 +90,7 @@ def test_archive_layout_and_backfill_range(spark, tmp_path):
 
     good = _b64('{"event_id": "e", "event_type": "search", "session_id": "s", "client_timestamp": 1759419612}')
     rows = [("1", datetime(2026, 1, 1, 0, 5), good), ("2", datetime(2026, 1, 1, 0, 5), good),
+            # Deliberately corrupted payload, made up for this test.
             ("3", datetime(2026, 1, 7, 23, 59), "not base64!"), ("4", datetime(2026, 1, 8, 0, 0), good),
             ("5", datetime(2025, 12, 31, 23, 59, 59), good)]
     raw = spark.createDataFrame(rows, "sequence_number string, arrival_timestamp timestamp, data string")
