@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -83,14 +84,29 @@ def train_model(spark: SparkSession, tables_dir: str, path: str, max_trees: int
     return info
 
 
-def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict]:
-    """The model trained on ``tables_dir`` by the weekly job, training it if not yet saved."""
-    path = model_path(spark, tables_dir)
+def complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """A fully saved training attempt under ``path``: its metadata is written last."""
     try:
-        spark.read.json(f"{path}/info").first()
+        row = spark.read.json(f"{path}/*/info").select(F.input_file_name().alias("f")).first()
     except AnalysisException:
-        train_model(spark, tables_dir, path)
-    return mdl.load(spark, path)
+        return None
+    if row is None:
+        return None
+    return row["f"].rsplit("/info/", 1)[0]
+
+
+def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict]:
+    """The model trained on ``tables_dir`` by the weekly job, training it if not yet saved.
+
+    Each training attempt saves into its own folder, so an attempt that died
+    half-way is never loaded and never blocks the next one.
+    """
+    path = model_path(spark, tables_dir)
+    attempt = complete_attempt(spark, path)
+    if attempt is None:
+        attempt = f"{path}/attempt-{uuid.uuid4().hex[:12]}"
+        train_model(spark, tables_dir, attempt)
+    return mdl.load(spark, attempt)
 
 
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +171,7 @@ def run_model_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage = "Staging" if overall else "None"
     spark.createDataFrame([(info["version"], stage, datetime.now(timezone.utc))],
                           "version string, stage string, decided_at timestamp") \
-        .write.mode("append").parquet(f"{model_path(spark, tables_dir)}/stage")
+        .write.mode("append").parquet(f"{model_path(spark, tables_dir)}/_stage")
     return checks
 
 
