@@ -2,7 +2,8 @@
 
 Every block of a page is a node that is either content or not.  What a node
 looks like (tag, class names, length, share of links) speaks for one or the
-other, and a child tends to be what its parent is.  On a tree the sum-product
+other, and a child tends to be what its parent is, unless it is a part of the kind that interrupts
+articles, such as a menu or an advert.  On a tree the sum-product
 algorithm is exact: one pass from the leaves up and one back down give the
 probability of content for each node, given the whole page.
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,22 +56,41 @@ SAMPLE_TEXT = "A sentence of the kind that an article is made of, with a few cla
 SAMPLE_WEIGHT = 50
 
 
-class PageTree(HTMLParser):
+#: A comment, a tag with its attributes, or another declaration.
+MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>?)""", re.S)
+ATTRIBUTE = re.compile(r"""(class|id|role|data-main)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+RAW = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "title", "textarea", "noscript", "iframe")}
+
+
+class PageTree:
     """Block elements and text blocks of a page, parents before children.
 
-    ``parents`` and ``features`` describe the nodes; ``blocks`` maps a text node to
+    ``parents``, ``features`` and ``kinds`` describe the nodes; ``blocks`` maps a text node to
     its text; ``marked`` says whether the page's own marks call a node content.
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.parents, self.features, self.blocks, self.marked = [-1], [("tag page",)], {}, [False]
+        self.parents, self.features, self.blocks, self.marked, self.kinds = [-1], [("tag page",)], {}, [False], ["plain"]
         self.open = [("", 0, False)]  # element name, its block node, whether it lies in something never shown
         self.barred = [False]
         self.pieces, self.linked, self.links = [], 0, 0
         self.has_main = False
-        self.feed(html)
-        self.close()
+        at = 0
+        while markup := MARKUP.search(html, at):
+            if markup.start() > at:
+                self._text(html[at:markup.start()])
+            at = markup.end()
+            if not markup[2]:
+                continue
+            tag = markup[2].lower()
+            if markup[1]:
+                self._end_tag(tag)
+                continue
+            self._start_tag(tag, markup[3])
+            if tag in RAW:  # what follows is not markup until the element ends
+                end = RAW[tag].search(html, at)
+                at = end.start() if end else len(html)
+        self._text(html[at:])
         self._flush()
 
     def _flush(self) -> None:
@@ -79,11 +99,12 @@ class PageTree(HTMLParser):
             node = self.open[-1][1]
             size = min(9, len(text).bit_length())
             link = 0 if not self.linked else 1 if self.linked * 2 < len(text) else 2
-            self._node(node, (f"text {size}", f"links {link}"), self.marked[node], self.barred[node])
+            self._node(node, (f"text {size} links {link}",), self.marked[node], self.barred[node])
             self.blocks[len(self.parents) - 1] = text
         self.pieces, self.linked = [], 0
 
-    def _node(self, parent: int, features: tuple, marked: bool, barred: bool) -> None:
+    def _node(self, parent: int, features: tuple, marked: bool, barred: bool, kind: str = "plain") -> None:
+        self.kinds.append(kind)
         self.parents.append(parent)
         self.features.append(features)
         self.marked.append(marked)
@@ -96,7 +117,7 @@ class PageTree(HTMLParser):
         self.links -= sum(name == "a" for name, *_ in self.open[depth:])
         del self.open[depth:]
 
-    def handle_starttag(self, tag, attrs):
+    def _start_tag(self, tag: str, attributes: str) -> None:
         _, parent, hidden = self.open[-1]
         if tag in VOID:
             if tag in ("br", "img", "wbr"):
@@ -117,20 +138,17 @@ class PageTree(HTMLParser):
                 break
         self._flush()
         _, parent, hidden = self.open[-1]
-        attrs = dict(attrs)
-        names = set(re.findall(r"[a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}".lower()))
-        main = tag in MAIN_TAGS or "data-main" in attrs
+        found = ATTRIBUTE.findall(attributes) if attributes else []
+        names = {name for _, value in found for name in re.findall("[a-z]+", value.lower())}
+        main = tag in MAIN_TAGS or any(name == "data-main" for name, _ in found)
         self.has_main |= main
-        barred = self.barred[parent] or tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
-        self._node(parent, (f"tag {tag}", *(f"name {n}" for n in sorted(names))), (self.marked[parent] or main) and not barred, barred)
+        aside = tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
+        barred = self.barred[parent] or aside
+        self._node(parent, (f"tag {tag}", *(f"name {n}" for n in sorted(names))), (self.marked[parent] or main) and not barred, barred,
+                   "aside" if aside else "plain")
         self.open.append((tag, len(self.parents) - 1, hidden or tag in UNSEEN))
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and tag not in UNSEEN:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name == tag:
@@ -139,8 +157,9 @@ class PageTree(HTMLParser):
             if tag in INLINE and name not in INLINE:
                 return
 
-    def handle_data(self, data):
-        if not self.open[-1][2]:
+    def _text(self, data: str) -> None:
+        if data and not self.open[-1][2]:
+            data = unescape(data)
             self.pieces.append(data)
             if self.links:
                 self.linked += len(data)
@@ -155,23 +174,23 @@ def count_potentials(tree: PageTree, counts: dict, weight: int = 1) -> None:
         counts.setdefault("all", [0, 0])[label] += weight
         if node:
             above = int(tree.marked[tree.parents[node]])
-            counts.setdefault(f"below {above}", [0, 0])[label] += weight
+            counts.setdefault(f"{tree.kinds[node]} below {above}", [0, 0])[label] += weight
 
 
 def content_probabilities(tree: PageTree, potentials: dict) -> list[float]:
     """Probability of content for every node, by sum-product message passing."""
-    stay, enter = potentials["below 1"], potentials["below 0"]
+    chances = {kind: (potentials[f"{kind} below 1"], potentials[f"{kind} below 0"]) for kind in ("plain", "aside")}
     own = [math.exp(max(-25.0, min(25.0, sum(potentials.get(f, 0.0) for f in features)))) for features in tree.features]
     # Messages are odds of content to not content; up[i] is what node i tells its parent.
     inside, up = own[:], [1.0] * len(own)
     for node in range(len(own) - 1, 0, -1):
-        odds = inside[node]
+        odds, (stay, enter) = inside[node], chances[tree.kinds[node]]
         up[node] = (stay * odds + 1 - stay) / (enter * odds + 1 - enter)
         parent = tree.parents[node]
         inside[parent] = max(1e-80, min(1e80, inside[parent] * up[node]))
     belief = inside[:]
     for node in range(1, len(own)):
-        around = belief[tree.parents[node]] / up[node]
+        around, (stay, enter) = belief[tree.parents[node]] / up[node], chances[tree.kinds[node]]
         down = (around * stay + enter) / (around * (1 - stay) + 1 - enter)
         belief[node] = max(1e-80, min(1e80, inside[node] * down))
     return [odds / (1 + odds) for odds in belief]
@@ -191,8 +210,8 @@ def _count(batches):
 def learn_potentials(pages: DataFrame, most_pages: int = MOST_LABELLED_PAGES) -> dict:
     """Potentials from at most ``most_pages`` self-labelled pages and the hand-labelled ones.
 
-    Features are log-odds against the average node; ``below 0`` and ``below 1`` are
-    the probabilities of content under a parent of either kind.
+    Features are log-odds against the average node; ``<kind> below 0`` and
+    ``<kind> below 1`` are the probabilities of content under either parent.
     """
     sample = (pages.where(F.contains("html", F.lit("<article")) | F.contains("html", F.lit("<main"))).select("page_id")
               .distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages))
@@ -211,8 +230,8 @@ def learn_potentials(pages: DataFrame, most_pages: int = MOST_LABELLED_PAGES) ->
         counts.setdefault(f"tag {tag}", [0, 0])[1] += SAMPLE_WEIGHT
     other, content = counts["all"]
     potentials = {f: math.log((c + 0.5) / (content + 1)) - math.log((o + 0.5) / (other + 1)) for f, (o, c) in counts.items()}
-    for above in ("below 0", "below 1"):
-        o, c = counts[above]
+    for above in ("plain below 0", "plain below 1", "aside below 0", "aside below 1"):
+        o, c = counts.get(above, (0, 0))
         potentials[above] = (c + 0.5) / (o + c + 1)
     return potentials
 

@@ -177,7 +177,7 @@ def test_licences(spark):
     rows = {r.doc_id: r for r in find_licences(docs).collect()}
     assert [(rows[i].n_base, rows[i].first_word, rows[i].last_word, rows[i].base_labels) for i in range(9)] == [
         (0, None, None, ""), (0, None, None, ""), (2, 1, 5, "mit"), (1, 0, 0, "apache-2"), (2, 0, 5, "cc-by-nc"), (0, None, None, ""),
-        (1, 2, 2, "apache-2"), (0, None, None, ""), (0, None, None, "")]
+        (1, 3, 3, "apache-2"), (0, None, None, ""), (0, None, None, "")]
     assert rows[5].labels == "mit" and rows[5].score == 1.0 and rows[5].licence_spans[0].start == 2
     assert rows[7].labels == rows[8].labels == "" and rows[0].score == 0
 

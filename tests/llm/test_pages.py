@@ -61,14 +61,14 @@ def test_messages_give_exact_marginals(spark):
 
     potentials = learn_potentials(spark.createDataFrame([], "page_id int, url string, html string"))
     tree = PageTree("<article><p>one two three</p><div class='ad'>buy</div></article><p>end</p>")
-    stay, enter, total, content = potentials["below 1"], potentials["below 0"], 0.0, [0.0] * len(tree.parents)
+    total, content = 0.0, [0.0] * len(tree.parents)
     for labels in itertools.product((0, 1), repeat=len(tree.parents)):
         weight = 1.0
         for node, label in enumerate(labels):
             if label:
                 weight *= math.exp(sum(potentials.get(f, 0.0) for f in tree.features[node]))
             if node:
-                p = stay if labels[tree.parents[node]] else enter
+                p = potentials[f"{tree.kinds[node]} below {labels[tree.parents[node]]}"]
                 weight *= p if label else 1 - p
         total += weight
         for node, label in enumerate(labels):
