@@ -45,11 +45,11 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 #: Pages made up and labelled by hand: the elements marked data-main hold the content.
 SAMPLE_PAGES = [
     '<body><header><h1>Site</h1></header><div class="cookie-notice"><p>We use cookies.</p></div><div class="content" data-main><h1>Title'
-    '</h1><p>{text}</p><p>{text}</p><ul><li>{text}</li></ul></div><aside class="sidebar"><p>{text}</p></aside><footer>End</footer></body>',
-    '<body><div class="menu"><ul><li><a>Home</a></li><li><a>News</a></li></ul></div><div class="post" data-main><h2>Title</h2><p>{text}</p>'
+    '</h1><p>{text}</p><p>A short one.</p><p>{text}</p><p>One more short line.</p><ul><li>{text}</li></ul></div><aside class="sidebar"><p>{text}</p></aside><footer>End</footer></body>',
+    '<body><div class="menu"><ul><li><a>Home</a></li><li><a>News</a></li></ul></div><div class="post" data-main><h2>Title</h2><p>{text}</p><p>Yes.</p>'
     '<blockquote>{text}</blockquote></div><div class="comments"><div class="comment"><p>{text}</p></div></div><div class="footer">End</div>'
     '</body>',
-    '<body><nav><a>Home</a></nav><main data-main><p>{text}</p><table><tr><td>12</td><td>15</td></tr></table><p>{text}</p></main><form><p>'
+    '<body><nav><a>Home</a></nav><main data-main><p>{text}</p><p>In brief.</p><table><tr><td>12</td><td>15</td></tr></table><p>{text}</p></main><form><p>'
     'Sign up</p></form><div class="advert"><p>{text}</p></div></body>',
 ]
 SAMPLE_TEXT = "A sentence of the kind that an article is made of, with a few clauses and a full stop at the end. " * 3
