@@ -10,10 +10,13 @@ the document's slices.
 Signatures are cut into bands.  Documents that agree on a band share a bucket.
 Buckets are searched by rounds of leaders instead of all pairs: a leader is
 compared with the members that are not yet connected with it, and then leaves
-the bucket.  A bucket is done when its members are one component, so a group of
-thousands of copies costs one comparison for each copy and still no link
-between two members of a bucket is lost.  Every link is confirmed on the full
-shingle sets.
+the bucket.  Leaders are the documents with the most company in all their
+buckets, which for copies of one text is the text closest to all.  A bucket is
+done when its members are one component, so a group of thousands of copies costs
+one comparison for each copy and still no link between two members of a bucket
+is lost.  Documents that share a passage but little else may fill a bucket too;
+two bits of each signature coordinate tell them apart before any sets are
+fetched.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,13 +27,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import stored
+from cartwheel.llm.tables import small_side, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
-BANDS = 28
-ROWS_PER_BAND = 4
-RING = 1 << 20
+#: A pair of just that similarity shares no band once in 60,000 times; long bands keep chance partners out.
+BANDS = 56
+ROWS_PER_BAND = 6
+RING = 1 << 18
+#: Signatures are also kept with two bits for each coordinate.  Documents that are similar enough agree in fewer than
+#: this share of coordinates about once in 6,000 times, and 2 % more similar ones hardly ever.
+LEAST_AGREEMENT = 0.735
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -70,34 +77,54 @@ def ring_ranks(coordinates: int, ring: int = RING) -> np.ndarray:
 def signature(hashes: np.ndarray, windows: np.ndarray, ring: int = RING) -> np.ndarray:
     """Minimum over the shingles' slices of the rank table (``windows``: its sliding view)."""
     places = (scrambled(hashes + _MIX[2]) % np.uint64(ring)).astype(np.int64)
-    lowest = windows[places[:4096]].min(axis=0)
-    for at in range(4096, len(places), 4096):
-        np.minimum(lowest, windows[places[at:at + 4096]].min(axis=0), out=lowest)
+    lowest = windows[places[:512]].min(axis=0)
+    for at in range(512, len(places), 512):
+        np.minimum(lowest, windows[places[at:at + 512]].min(axis=0), out=lowest)
     return lowest
 
 
+def _two_bits(coordinates: np.ndarray) -> np.ndarray:
+    """The lowest two bits of every coordinate, 32 coordinates in each number."""
+    padded = np.zeros(-len(coordinates) % 32 + len(coordinates), np.uint64)
+    padded[:len(coordinates)] = coordinates & 3
+    shifts = np.arange(0, 64, 2, dtype=np.uint64)
+    return np.bitwise_or.reduce(padded.reshape(-1, 32) << shifts, axis=1).view(np.int64)
+
+
+def _agreement(a: str, b: str, coordinates: int):
+    """Share of coordinates in which two packed signatures agree."""
+    different = F.lit(0)
+    for i in range(-(-coordinates // 32)):
+        mixed = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        different += F.bit_count(mixed.bitwiseOR(F.shiftrightunsigned(mixed, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return 1 - different / coordinates
+
+
 def _sketcher(bands: int, rows: int):
     def sketch(batches):
         windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(bands * rows), bands * rows)
         lane = np.arange(bands, dtype=np.uint64)
         for batch in batches:
-            sizes, low, high, keys = [], [], [], []
+            sizes, low, high, keys, bits = [], [], [], [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py())
                 sizes.append(len(hashes))
                 if not len(hashes):
-                    low.append(0), high.append(0), keys.append(None)
+                    low.append(0), high.append(0), keys.append(None), bits.append(None)
                     continue
                 whole = xxhash.xxh3_128_intdigest(hashes.tobytes())
                 low.append((whole & (2**64 - 1)) - 2**63)
                 high.append((whole >> 64) - 2**63)
                 key = scrambled(lane)
-                for column in signature(hashes, windows).reshape(bands, rows).T:
+                coordinates = signature(hashes, windows)
+                for column in coordinates.reshape(bands, rows).T:
                     key = scrambled(key + column)
+                bits.append(_two_bits(coordinates))
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_low", "set_high", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_low", "set_high", "keys", "bits"])
     return sketch
 
 
@@ -158,43 +185,48 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = stored(texts.mapInArrow(
-        _sketcher(bands, rows), "doc_id bigint, n_shingles bigint, set_low bigint, set_high bigint, keys array<bigint>"))
+        _sketcher(bands, rows), "doc_id bigint, n_shingles bigint, set_low bigint, set_high bigint, keys array<bigint>, "
+                                "bits array<bigint>"))
     present = sketches.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one class, known by its smallest document.
-    classes = stored(present.groupBy("set_low", "set_high").agg(
-        F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")))
-    members = classes.select("class_id", "size", F.explode("keys").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    open_members = stored(members.join(shared.where("low < high").select("bucket"), "bucket")
-                          .select("bucket", "class_id", "size", F.col("class_id").alias("component")))
-
-    candidates = open_members.select(F.col("class_id").alias("doc_id")).distinct()
-    sets = stored(texts.join(candidates, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
-        _hash_sets, "doc_id bigint, shingles array<bigint>"))
+    of_set = present.groupBy("set_low", "set_high")
+    members = of_set.agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")).select(
+        "class_id", "size", F.explode("keys").alias("bucket"))
+    company = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    met = stored(members.join(company, "bucket"))
+    met_by_class = stored(met.groupBy("class_id").agg(F.sum("company").alias("weight")))
+    open_members = stored(met.drop("company").join(met_by_class, "class_id").withColumn("component", F.col("class_id")))
+
+    candidates = met_by_class.select(F.col("class_id").alias("doc_id"))
+    sets = stored(texts.join(small_side(candidates), "doc_id").mapInArrow(_hash_sets, "doc_id bigint, shingles array<bigint>"))
     roots, leaders_each = None, 1
     while not open_members.isEmpty():
-        # One leader for each hash class of the bucket's members; the number of classes doubles.
-        leaders = open_members.groupBy("bucket", F.pmod(F.xxhash64("class_id"), F.lit(leaders_each)).alias("part")).agg(
-            F.min_by(F.struct("class_id", "size", "component"), "class_id").alias("leader")).select("bucket", "leader")
-        leaders = stored(leaders)
-        pairs = (open_members.join(leaders, "bucket")
-                 .where("component <> leader.component and class_id <> leader.class_id")
-                 .where(F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * percent)
+        # One leader for each hash class of the bucket's members; the number of hash classes grows.
+        own = [c for c in ("class_id", "size", "component", "bits") if c in open_members.columns]
+        leaders = stored(open_members.groupBy("bucket", F.pmod(F.xxhash64("class_id"), F.lit(leaders_each)).alias("part")).agg(
+            F.max_by(F.struct(*own), F.struct("weight", "class_id")).alias("leader")).select("bucket", "leader"))
+        close = F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * percent
+        if "bits" in own:
+            close &= _agreement("bits", "leader.bits", bands * rows) >= LEAST_AGREEMENT
+        pairs = (open_members.alias("m").join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & close
+                                              & (F.col("component") != F.col("leader.component")))
                  .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
                  .distinct())
         found = _confirmed(pairs, sets, percent)
         # Earlier components come in as one link for each of their members.
         roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
-        rest = (open_members.join(leaders.select("bucket", F.col("leader.class_id").alias("class_id")),
-                                  ["bucket", "class_id"], "left_anti").drop("component")
-                .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
-                .withColumn("component", F.coalesce("component", "class_id")))
-        rest = stored(rest)
+        rest = stored(open_members.join(leaders.select("bucket", F.col("leader.class_id").alias("class_id")),
+                                        ["bucket", "class_id"], "left_anti").drop("component")
+                      .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
+                      .withColumn("component", F.coalesce("component", "class_id")))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_members = stored(rest.join(mixed.where("low < high").select("bucket"), "bucket"))
-        leaders_each *= 4
+        rest = rest.join(mixed.where("low < high").select("bucket"), "bucket")
+        if "bits" not in own:
+            rest = rest.join(present.select(F.col("doc_id").alias("class_id"), "bits").dropDuplicates(["class_id"]), "class_id")
+        open_members = stored(rest)
+        leaders_each *= 8
 
-    class_of = classes.select("set_low", "set_high", "class_id")
+    class_of = of_set.agg(F.min("doc_id").alias("class_id"))
     if roots is not None:
         class_of = class_of.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
     else:
