@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 POOL_DOCUMENTS = 1024
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Where the vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
