@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from cartwheel.functions.time import MICROS_PER_DAY, epoch_micros, instant
 from cartwheel.operators.user_features import catalog_categories, purchase_events
 
-MAX_CATEGORIES = 1000
 PRICE = "decimal(38,18)"
 
 
@@ -50,8 +49,6 @@ def user_feature_snapshots(events: DataFrame, products: DataFrame, start, end,
                          floor_day.alias("f"), F.when(exact, floor_day).otherwise(floor_day + 1).alias("k"))
                  .filter(F.col("k") <= d_end))
     cats = sorted({r[0] for r in catalog_categories(products).select("category").distinct().collect()})
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError(f"{len(cats)} catalog categories; the snapshot pivot supports {MAX_CATEGORIES}")
     enters = purchases.select("user_id", F.col("k").alias("day"), F.lit(1).alias("cnt"),
                               F.coalesce("price", F.lit(0).cast(PRICE)).alias("psum"),
                               F.col("price").isNotNull().cast("int").alias("pn"), F.col("event_timestamp").alias("ts"))
@@ -64,12 +61,15 @@ def user_feature_snapshots(events: DataFrame, products: DataFrame, start, end,
               .agg(F.sum("cnt").alias("cnt"), F.sum("psum").alias("psum"), F.sum("pn").alias("pn"),
                    F.max("ts").alias("ts")))
     if cats:
+        # Votes are pivoted on the category's number, so no name can clash with a column.
+        number = F.array_position(F.array(*[F.lit(c) for c in cats]), F.col("category"))
         votes = (purchases.join(catalog_categories(products), "product_id")
-                 .groupBy("user_id", F.col("k").alias("day")).pivot("category", cats).count())
+                 .withColumn("_number", number).groupBy("user_id", F.col("k").alias("day"))
+                 .pivot("_number", list(range(1, len(cats) + 1))).count())
         deltas = deltas.join(votes, ["user_id", "day"], "left")
     vote_cols = [f"_c{i}" for i in range(len(cats))]
     deltas = deltas.select("user_id", "day", "cnt", "psum", "pn", "ts",
-                           *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(v) for c, v in zip(cats, vote_cols)]
+                           *[F.coalesce(F.col(f"`{i}`"), F.lit(0)).alias(v) for i, v in enumerate(vote_cols, 1)]
                            if cats else [])
     first = deltas.filter(F.col("cnt") > 0).groupBy("user_id").agg(F.min("day").alias("first"))
     snapshots = first.select("user_id", F.explode(F.sequence(F.greatest(F.col("first"), F.lit(d_start)),

@@ -23,9 +23,10 @@ week) runs all groups in the same pass.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.stats import chi_square_sf, kolmogorov_p, normal_two_sided_p
@@ -167,6 +168,45 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 LOW_CARDINALITY = 50
 
 
+def _binned_distance(reference: DataFrame, current: DataFrame, columns: list[str], quantiles: int, accuracy: int) -> DataFrame:
+    """``column, distance``: Wasserstein-1 distance from counts and sums in bins shared by both sides.
+
+    Bins are cut at the quantiles of either side and at both extremes.  A bin's
+    count and sum give the exact area between the two distribution functions over
+    it, however far its values lie apart; only curves that cross inside a bin,
+    which holds about ``1 / quantiles`` of the rows, leave an error.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    sides = [df.select(F.lit(side).alias("_side"), *[F.col(c).cast("double").alias(c) for c in columns])
+             for side, df in enumerate((reference, current))]
+    levels = [i / quantiles for i in range(quantiles + 1)]
+    cuts = [df.agg(*[F.array_append(F.array_append(F.percentile_approx(c, levels, accuracy), F.min(c)), F.max(c)).alias(c)
+                     for c in columns]).first() for df in sides]
+    # At most 2 * (quantiles + 3) edges of each column reach the driver.
+    edges = {c: sorted({float(x) for row in cuts for x in row[c] if x is not None and math.isfinite(x)}) for c in columns}
+    binner = Bucketizer(inputCols=columns, outputCols=[f"{c}__bin" for c in columns], handleInvalid="keep",
+                        splitsArray=[[-math.inf, *edges[c], math.inf] for c in columns])
+    both = binner.transform(sides[0].unionByName(sides[1]))
+    values = both.select("_side", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__bin").cast("int").alias("bin"),
+                                                              F.col(c).alias("value")) for c in columns]))).filter("value is not null")
+    counted = values.groupBy("column", "bin").agg(*[f(F.when(F.col("_side") == side, v)).alias(f"{name}{side}") for side in (0, 1)
+                                                    for f, v, name in ((F.count, F.col("value"), "n"), (F.sum, F.col("value"), "s"))])
+    bins = reference.sparkSession.createDataFrame(
+        [(c, i + 1, low, high) for c in columns for i, (low, high) in enumerate(zip(edges[c], [*edges[c][1:], edges[c][-1]]))],
+        "column string, bin int, low double, high double")
+    rows = bins.join(counted, ["column", "bin"], "left").na.fill(0)
+    below = Window.partitionBy("column").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("column")
+
+    def area(side: int):
+        inside = F.col(f"n{side}") * F.col("high") - F.col(f"s{side}")
+        before = F.coalesce(F.sum(f"n{side}").over(below), F.lit(0)) * (F.col("high") - F.col("low"))
+        return (before + F.when(F.col("high") > F.col("low"), inside).otherwise(0.0)) / F.sum(f"n{side}").over(whole)
+
+    return rows.select("column", F.abs(area(0) - area(1)).alias("area")).groupBy("column").agg(F.sum("area").alias("distance"))
+
+
 def approx_column_drift(reference: DataFrame, current: DataFrame, columns: list[str],
                         quantiles: int = 2000, accuracy: int = 50000) -> DataFrame:
     """Column drift from compact summaries, for very large current sides.
@@ -175,9 +215,7 @@ def approx_column_drift(reference: DataFrame, current: DataFrame, columns: list[
     reference standard deviation.  Columns whose exact method is a p-value test
     (small reference) or a Jensen-Shannon distance (few distinct values) run
     the exact path, whose count table is small for them.  The Wasserstein
-    distance of the remaining columns comes from quantile sketches of both
-    sides: W1 is the mean absolute difference of the two quantile functions on
-    a grid of ``quantiles`` levels.
+    distance of the remaining columns comes from counts and sums in shared bins.
     """
     spark = reference.sparkSession
     ref = _long(reference, columns, []).withColumn("_side", F.lit(0))
@@ -197,13 +235,8 @@ def approx_column_drift(reference: DataFrame, current: DataFrame, columns: list[
     if exact_cols:
         parts.append(column_drift(reference, current, exact_cols).drop("_g"))
     if sketch_cols:
-        levels = [(i + 0.5) / quantiles for i in range(quantiles)]
-        q = (both.filter(F.col("column").isin(sketch_cols))
-             .groupBy("column").agg(
-                 F.percentile_approx(F.when(F.col("_side") == 0, F.col("value")), levels, accuracy).alias("qr"),
-                 F.percentile_approx(F.when(F.col("_side") == 1, F.col("value")), levels, accuracy).alias("qc")))
-        w1 = F.aggregate(F.zip_with("qr", "qc", lambda a, b: F.abs(a - b)), F.lit(0.0),
-                         lambda acc, x: acc + x) / F.lit(float(quantiles))
+        q = _binned_distance(reference, current, sketch_cols, quantiles, accuracy)
+        w1 = F.col("distance")
         dist = q.join(summary.select("column", "ref_std"), "column").select(
             "column", F.lit("wasserstein").alias("method"),
             (w1 / F.greatest(F.coalesce(F.col("ref_std"), F.lit(0.0)), F.lit(0.001))).alias("statistic"),

@@ -103,7 +103,7 @@ def approx_roc_auc(df: DataFrame, score: str = "propensity", label: str = "conve
     sketch = rows.groupBy("y").agg(F.percentile_approx("s", probs, accuracy).alias("q"))
     # At most 2 * (bins + 1) edge values reach the driver: a bounded summary.
     edges = sorted({float(v) for r in sketch.collect() for v in (r["q"] or [])})
-    splits = sorted({x for e in edges for x in (e, math.nextafter(e, math.inf))} - {math.inf})
+    splits = sorted({x for e in edges or [0.0] for x in (e, math.nextafter(e, math.inf))} - {math.inf})
     splits = [-math.inf] + splits + [math.inf]
     binned = Bucketizer(splits=splits, inputCol="s", outputCol="bin", handleInvalid="keep").transform(rows)
     hist = (binned.groupBy("bin").agg(F.count_if(F.col("y") == 1).alias("pos"),
@@ -137,13 +137,14 @@ def log_loss(df: DataFrame, score: str = "propensity", label: str = "converted",
 
 
 def sliced_auc(df: DataFrame, slices: dict, score: str = "propensity",
-               label: str = "converted", floor: float = 0.95) -> DataFrame:
+               label: str = "converted", floor: float = 0.95, keep_empty: bool = False) -> DataFrame:
     """AUC per named slice against the overall AUC; ``passed = auc >= floor * overall``.
 
     Rows are scored once; each row is tagged with the names of the slices it
     falls in (``explode``), so all slices share one grouped AUC pass.  A slice
     is a Column or a SQL predicate string.  One-class
-    slices give null ``auc`` and ``passed``; empty slices give no row.
+    slices give null ``auc`` and ``passed``; so do empty ones with ``keep_empty``,
+    else they give no row.
     """
     rows = usable_scores(df, score, label)
     conds = {name: F.expr(c) if isinstance(c, str) else c for name, c in slices.items()}
@@ -153,6 +154,10 @@ def sliced_auc(df: DataFrame, slices: dict, score: str = "propensity",
     counts = tagged.groupBy("slice").agg(F.count(F.lit(1)).alias("rows"))
     overall = overall_roc_auc(rows, score, label).first()["auc"]
     overall_col = F.lit(overall).cast("double")
-    return (per_slice.join(counts, "slice")
+    measured = per_slice.join(counts, "slice")
+    if keep_empty:
+        every = df.sparkSession.createDataFrame([(name,) for name in slices], "slice string")
+        measured = every.join(measured, "slice", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    return (measured
             .select("slice", "rows", "auc", overall_col.alias("overall_auc"),
                     (F.col("auc") >= F.lit(floor) * overall_col).alias("passed")))

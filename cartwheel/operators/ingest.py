@@ -23,9 +23,9 @@ EVENT_FIELDS = ("event_id", "event_type", "product_id", "user_id", "session_id",
 PROCESSED_COLUMNS = list(EVENT_FIELDS) + ["processing_id", "server_timestamp"]
 
 # Standard base64: groups of four from A-Z a-z 0-9 + /, optionally ending in one '=' or two '=' padded group.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 # ISO-8601 date and time: 'T' or space, seconds required, optional fraction, zone Z, +hh:mm, -hh:mm or none.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # Unix seconds accepted for numeric timestamps: years 0001 to 9999.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
@@ -71,7 +71,12 @@ def decode_records(df: DataFrame, col: str = "data") -> DataFrame:
     allow_repeated_json_keys(df.sparkSession)
     cols = decode_columns(F.col(col))
     decoded = computed_once(df, {"_is_base64": cols["_is_base64"], "payload": cols["payload"]})
-    parsed = computed_once(decoded, {"_v": F.try_parse_json(F.col("payload"))})
+    # The parser stops after the first value.  Inside an array, and followed by a mark that no payload can hold,
+    # the payload must be one complete value to come first with the mark right behind it.
+    mark = F.md5(F.col("payload").cast("binary"))
+    wrapped = computed_once(decoded, {"_w": F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), mark, F.lit('"]')))})
+    single = F.try_variant_get(F.col("_w"), "$[1]", "string") == mark
+    parsed = computed_once(wrapped, {"_v": F.when(single, F.try_variant_get(F.col("_w"), "$[0]", "variant"))}).drop("_w")
     is_object = F.coalesce(F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull(), F.lit(False))
     return parsed.withColumn("is_json_object", is_object)
 
@@ -96,7 +101,7 @@ def parse_client_timestamp(v: Column) -> tuple[Column, Column]:
     offset_ok = _offset_ok(zone)
     seconds = F.concat(second, F.substring(F.concat(fraction, F.lit("")), 1, 7)).cast("decimal(8,6)")
     tz = F.when(zone.isin("", "Z") | ~offset_ok, F.lit("UTC")).otherwise(zone)
-    from_text = F.when(matched & offset_ok & (second.cast("int") < 60),
+    from_text = F.when(matched & offset_ok & (second.cast("int") < 60) & (year.cast("int") >= 1),
                        F.try_make_timestamp(year.cast("int"), month.cast("int"), day.cast("int"),
                                             hour.cast("int"), minute.cast("int"), seconds, tz))
     is_number = kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL")
@@ -148,22 +153,9 @@ def reject_class(reason: Column) -> Column:
     return F.when(reason.isin(*UNDECODABLE_REASONS), F.lit("undecodable")).when(reason.isNotNull(), F.lit("invalid"))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input over the cores when it has fewer splits than cores.
-
-    Decoding and validation cost CPU per row; a small input stored as one
-    Parquet row group would otherwise run in a single task.  Large inputs
-    already have more splits than cores and are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def check_records(raw: DataFrame, col: str = "data") -> DataFrame:
     """Decode and validate: every input row with its verdict and parsed fields."""
-    return validate_events(decode_records(spread_for_cpu(raw), col))
+    return validate_events(decode_records(raw, col))
 
 
 def enrich_events(valid: DataFrame, clock=None) -> DataFrame:

@@ -70,12 +70,16 @@ class TrainingResult:
     version: str
 
 
-def _pipeline(trees: int, learning_rate: float, seed: int, max_depth: int) -> Pipeline:
+#: What a saved model depends on besides its rows; change it with the code that trains.
+RECIPE = f"{NUMERIC_FEATURES}|{TEXT_FEATURE}|depth 4|patience 10|2"
+
+
+def _pipeline(trees: int, learning_rate: float, seed: int, max_depth: int, categories: int) -> Pipeline:
     indexer = StringIndexer(inputCol=f"{TEXT_FEATURE}__v", outputCol=f"{TEXT_FEATURE}__idx",
                             handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_assembled_inputs(), outputCol="features_vec")
     gbt = GBTClassifier(featuresCol="features_vec", labelCol="label", maxIter=trees, stepSize=learning_rate,
-                        maxDepth=max_depth, seed=seed, maxBins=64, subsamplingRate=1.0,
+                        maxDepth=max_depth, seed=seed, maxBins=max(64, categories + 2), subsamplingRate=1.0,
                         featureSubsetStrategy="all", checkpointInterval=10)
     return Pipeline(stages=[indexer, assembler, gbt])
 
@@ -125,16 +129,18 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
     data = training_frame(df, label).withColumn("_is_validation", is_validation)
     train_rows = data.filter(~F.col("_is_validation")).persist()
     valid_rows = data.filter(F.col("_is_validation")).persist()
+    # The trees need a bin for every category, and one for unseen ones.
+    categories = train_rows.select(f"{TEXT_FEATURE}__v").distinct().count()
     stage = min(first_stage, max_trees)
     while True:
-        fit = _pipeline(stage, learning_rate, seed, max_depth).fit(train_rows)
+        fit = _pipeline(stage, learning_rate, seed, max_depth, categories).fit(train_rows)
         curve = round_curve(fit, valid_rows)
         kept, last, stopped = early_stop(curve, patience)
         if stopped or stage == max_trees:
             break
         # Grow by half, and at least far enough to see the rounds the rule still needs.
         stage = min(max(stage + stage // 2, kept + patience), max_trees)
-    model = fit if kept == stage else _pipeline(kept, learning_rate, seed, max_depth).fit(train_rows)
+    model = fit if kept == stage else _pipeline(kept, learning_rate, seed, max_depth, categories).fit(train_rows)
     return (TrainingResult(model, kept, curve[:last], version or DEFAULT_VERSION), train_rows, valid_rows)
 
 

@@ -7,9 +7,8 @@ row per key.
 
 * Top-1 per key is ``max_by(struct(row), struct(order))``: an aggregate with
   partial aggregation, so a heavy key is reduced map-side.
-* The latest-value table is hash-bucketed on the key; a merge rewrites only
-  the buckets an update touches (dynamic partition overwrite) after
-  checkpointing the merged rows, so it never overwrites a path it reads.
+* The latest-value table is a log of updates behind one manifest: a merge
+  writes only its own rows, and a merge that stops half-way changes nothing.
 * The as-of join avoids a range join and avoids sorting a key's whole history
   in one task: rows are cut into time buckets; inside a ``(key, bucket)`` a
   window carries the newest feature row forward to each entity row, and the
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.functions.time import MICROS_PER_HOUR, epoch_micros, instant, ts_lit
+from cartwheel.sources.update_log import UpdateLog
 
 
 @dataclass(frozen=True)
@@ -85,63 +85,37 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _latest_log(spark: SparkSession, path: str, view: FeatureView) -> UpdateLog:
+    return UpdateLog(spark, path, lambda rows: latest_per_key(rows, view, tie_break=("_batch",)))
+
+
+def read_latest(spark: SparkSession, path: str, view: FeatureView) -> DataFrame:
+    """Current rows of an existing latest-value table."""
+    return _latest_log(spark, path, view).read().select(*view.columns)
+
+
 class LatestValueTable:
-    """A one-row-per-key table stored as Parquet, hash-bucketed on the key.
+    """A table that gives one row per key, stored as a log of updates.
 
-    ``merge`` replaces a stored row only with a newer one (the view's order,
-    then ``_batch``, so a later batch wins exact ties); replaying the same
-    updates changes nothing.  Only the touched buckets are rewritten.
+    A stored row gives way only to a newer one (the view's order, then
+    ``_batch``, so a later batch wins exact ties); replaying the same updates
+    changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, view: FeatureView, schema: StructType,
-                 buckets: int = 64):
-        self.spark, self.path, self.view, self.buckets = spark, path.rstrip("/"), view, buckets
+    def __init__(self, spark: SparkSession, path: str, view: FeatureView, schema: StructType):
+        self.spark, self.view = spark, view
         self.schema = StructType([schema[c] for c in view.columns])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.view.key)), F.lit(self.buckets)).cast("int")
-
-    def _stored(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.path)
+        self.log = _latest_log(spark, path, view)
 
     def read(self) -> DataFrame:
         """Current rows with the view's columns."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.view.columns)
+        stored = self.log.read()
+        return self.spark.createDataFrame([], self.schema) if stored is None else stored.select(*self.view.columns)
 
     def merge(self, updates: DataFrame, batch: int = 0) -> None:
         """Merge ``updates`` (view columns) into the table."""
-        keyed = (updates.select(*self.view.columns)
-                 .withColumn("_batch", F.lit(int(batch)).cast("bigint"))
-                 .withColumn("bucket", self._bucket()))
-        # At most ``buckets`` small integers reach the driver.
-        touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
-        if not touched:
-            return
-        combined = keyed
-        stored = self._stored()
-        if stored is not None:
-            current = stored.filter(F.col("bucket").isin(touched)).select(*keyed.columns)
-            combined = current.unionByName(keyed)
-        merged = latest_per_key(combined.drop("bucket"), self.view, tie_break=("_batch",))
-        merged = merged.withColumn("bucket", self._bucket()).select(*keyed.columns)
-        replace_buckets(self.spark, merged, self.path)
-
-
-def replace_buckets(spark: SparkSession, merged: DataFrame, path: str) -> None:
-    """Rewrite the bucket partitions present in ``merged`` under ``path``.
-
-    ``merged`` reads the very files it replaces, so it is first written to one
-    staging folder inside the table (``_merge_staging``, ignored by readers and
-    overwritten by the next merge, so it never accumulates), and the buckets
-    are rewritten from there.
-    """
-    staging = f"{path}/_merge_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+        rows = updates.select(*self.view.columns).filter(F.col(self.view.key).isNotNull())
+        self.log.add(rows.withColumn("_batch", F.lit(int(batch)).cast("bigint")))
 
 
 def materialize(spark: SparkSession, history: DataFrame, view: FeatureView, table_path: str,
@@ -179,7 +153,7 @@ def lookup_features(requests: DataFrame, latest_tables: list[tuple[FeatureView,
     for view, latest in latest_tables:
         cols = [F.col(c) for c in view.features]
         if now is not None:
-            cutoff = ts_lit(now) - F.expr(f"INTERVAL {int(view.ttl.total_seconds())} SECONDS")
+            cutoff = ts_lit(instant(now) - view.ttl)
             cols = [F.when(F.col(view.ts_col) >= cutoff, F.col(c)).alias(c) for c in view.features]
         out = out.join(latest.select(view.key, *cols), view.key, "left")
     return out
@@ -219,8 +193,8 @@ def as_of_join(entities: DataFrame, features: DataFrame, view: FeatureView, enti
     matched = (both.withColumn("_in", newest).filter(F.col("_side") == 1)
                .join(carry, ["_k", "_b"], "left")
                .withColumn("_m", F.coalesce("_in", "_carried")))
-    cutoff = F.col("_t") - F.expr(f"INTERVAL {int(view.ttl.total_seconds())} SECONDS")
-    fresh = F.col("_m._p")[view.ts_col] >= cutoff
+    age = epoch_micros("_t") - epoch_micros(F.col("_m._p")[view.ts_col])
+    fresh = age <= int(view.ttl.total_seconds()) * 1_000_000
     picked = matched.withColumn("_p", F.when(fresh & F.col("_k").isNotNull(), F.col("_m._p")))
     return picked.select(*[F.col(f"_e.{c}").alias(c) for c in entities.columns],
                          *[F.col(f"_p.{c}").alias(c) for c in view.features])
@@ -230,7 +204,7 @@ def feature_freshness(rows: DataFrame, view: FeatureView, as_of) -> DataFrame:
     """Keys with a value, keys still within the TTL at ``as_of``, and the newest timestamp considered."""
     considered = rows.filter(F.col(view.ts_col) <= ts_lit(as_of))
     newest = considered.groupBy(view.key).agg(F.max(view.ts_col).alias("_newest"))
-    cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(view.ttl.total_seconds())} SECONDS")
+    cutoff = ts_lit(instant(as_of) - view.ttl)
     return newest.agg(F.count(F.lit(1)).alias("keys"),
                       F.count_if(F.col("_newest") >= cutoff).alias("fresh_keys"),
                       F.max("_newest").alias("newest_event_timestamp")) \

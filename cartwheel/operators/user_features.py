@@ -19,10 +19,12 @@ earlier ``as_of`` never sees the future.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.time import calendar_days_between, ts_lit
+from cartwheel.functions.time import calendar_days_between, instant, ts_lit
 
 PURCHASE = "purchase"
 USER_FEATURE_COLUMNS = [
@@ -42,8 +44,7 @@ def purchase_events(events: DataFrame, since=None, until=None) -> DataFrame:
 
 
 def _user_product_purchases(events: DataFrame, as_of, window_days: int) -> DataFrame:
-    as_of_col = ts_lit(as_of)
-    in_window = F.col("event_timestamp") >= as_of_col - F.expr(f"INTERVAL {int(window_days)} DAYS")
+    in_window = F.col("event_timestamp") >= ts_lit(instant(as_of) - timedelta(days=window_days))
     window_price = F.when(in_window, F.col("price"))
     return (purchase_events(events, until=as_of)
             .filter(F.col("user_id").isNotNull())
@@ -89,8 +90,7 @@ def lifetime_purchase_count(events: DataFrame, as_of) -> DataFrame:
 
 
 def avg_order_value(events: DataFrame, as_of, window_days: int = 90) -> DataFrame:
-    as_of_col = ts_lit(as_of)
-    in_window = F.col("event_timestamp") >= as_of_col - F.expr(f"INTERVAL {int(window_days)} DAYS")
+    in_window = F.col("event_timestamp") >= ts_lit(instant(as_of) - timedelta(days=window_days))
     return (purchase_events(events, until=as_of)
             .filter(F.col("user_id").isNotNull())
             .groupBy("user_id")

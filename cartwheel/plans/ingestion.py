@@ -87,7 +87,12 @@ def publish_processed_events(spark: SparkSession, tables_dir: str, topic_path: s
     topic_path = topic_path or work_path(spark, "processed_topic")
     processed, _ = ingest.ingest(_raw(spark, tables_dir))
     publish(processed, topic_path)
-    return spark.read.parquet(topic_path).select("key", "value")
+    return read_topic(spark, topic_path).select("key", "value")
+
+
+def read_topic(spark: SparkSession, topic_path: str) -> DataFrame:
+    """Published messages; none if no event was valid so far."""
+    return spark.read.schema("key string, value string, batch_id int").parquet(topic_path)
 
 
 def archive(raw: DataFrame, path: str) -> None:
@@ -159,4 +164,4 @@ def parse_event_stream(spark: SparkSession, tables_dir: str, topic_path: str | N
     topic_path = topic_path or work_path(spark, "processed_topic")
     processed, _ = ingest.ingest(_raw(spark, tables_dir))
     publish(processed, topic_path)
-    return ingest.parse_messages(spark.read.parquet(topic_path))
+    return ingest.parse_messages(read_topic(spark, topic_path))

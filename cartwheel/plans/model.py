@@ -17,7 +17,7 @@ from cartwheel.operators import model as mdl
 from cartwheel.operators import model_checks as mc
 from cartwheel.operators import store
 from cartwheel.plans.store import latest_tables
-from cartwheel.runtime import checkpoint_root
+from cartwheel.runtime import checkpoint_root, materialize
 from cartwheel.sources.tables import read_named
 
 MAX_TREES = 250
@@ -61,7 +61,7 @@ def model_path(spark: SparkSession, tables_dir: str, max_trees: int = MAX_TREES,
     data always trains a new model.
     """
     fingerprint = training_fingerprint(_examples(spark, tables_dir))
-    tag = hashlib.sha1(f"{fingerprint}|{max_trees}|{learning_rate}|{SEED}|{VALIDATION_FRACTION}".encode()).hexdigest()
+    tag = hashlib.sha1(f"{fingerprint}|{max_trees}|{learning_rate}|{SEED}|{VALIDATION_FRACTION}|{mdl.RECIPE}".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/models/propensity-{tag[:16]}"
 
 
@@ -164,9 +164,9 @@ def run_model_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, info = trained_model(spark, tables_dir)
     holdout = _holdout(spark, tables_dir)
     scored = mdl.propensity(model, holdout)
-    checks = mc.combine_checks(ev.sliced_auc(scored, SLICES, "propensity", "target"),
-                               mc.invariance_test(_scorer(model), holdout),
-                               mc.directional_test(_scorer(model), holdout)).cache()
+    checks = materialize(mc.combine_checks(ev.sliced_auc(scored, SLICES, "propensity", "target", keep_empty=True),
+                                           mc.invariance_test(_scorer(model), holdout),
+                                           mc.directional_test(_scorer(model), holdout)))
     overall = checks.filter(F.col("check") == "overall").first()["passed"]
     stage = "Staging" if overall else "None"
     spark.createDataFrame([(info["version"], stage, datetime.now(timezone.utc))],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.time import utc_day
 from cartwheel.operators import ingest
-from cartwheel.sources.sinks import write_batch
+from cartwheel.sources.sinks import read_batch, write_batch
 
 
 def make_batch_writer(events_path: str, topic_path: str, quarantine_path: str, counts_path: str):
@@ -25,8 +25,7 @@ def make_batch_writer(events_path: str, topic_path: str, quarantine_path: str, c
             processed = ingest.processed_events(checked)
             write_batch(processed, events_path, batch_id)
             # Messages are built from the rows just written, so they carry the same ids and clock.
-            written = (batch.sparkSession.read.parquet(events_path)
-                       .filter(F.col("batch_id") == F.lit(int(batch_id))).drop("batch_id"))
+            written = read_batch(batch.sparkSession, events_path, batch_id, processed.schema)
             write_batch(ingest.to_messages(written), topic_path, batch_id)
             rejects = checked.filter(~F.col("is_valid")).select(
                 "sequence_number", "arrival_timestamp", "data", "reject_reason",

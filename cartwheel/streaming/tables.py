@@ -7,43 +7,31 @@ are hash-bucketed on the key, and only touched buckets are rewritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.store import replace_buckets
+from cartwheel.sources.update_log import UpdateLog
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 16):
-        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), keys, buckets
+    """One row per key, the last batch's values winning."""
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.keys = keys
+        self.log = UpdateLog(spark, path, self._newest)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        cols = [c for c in rows.columns if c not in self.keys]
+        return (rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
+                .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path).drop("bucket", "_batch")
-        except AnalysisException:
-            return None
+        stored = self.log.read()
+        return None if stored is None else stored.drop("_batch")
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``updates`` (one row per key) with the batch's values."""
-        keyed = updates.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")).withColumn("bucket", self._bucket())
-        touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
-        if not touched:
-            return
-        combined = keyed
-        try:
-            stored = self.spark.read.parquet(self.path).filter(F.col("bucket").isin(touched))
-            combined = stored.select(*keyed.columns).unionByName(keyed)
-        except AnalysisException:
-            pass
-        cols = [c for c in keyed.columns if c not in self.keys]
-        merged = (combined.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
-                  .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
-        replace_buckets(self.spark, merged, self.path)
+        self.log.add(updates.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")))
 
 
 def start_keyed_aggregate(aggregate: DataFrame, keys: list[str], table_path: str, checkpoint: str,

@@ -91,43 +91,19 @@ def auc_pairs(scores, labels):
     return total / (len(pos) * len(neg))
 
 
-def _betacf(a, b, x, itmax=500, eps=1e-15):
+def regularized_beta(x, a, b, steps=400_000):
+    """Share of the Beta(a, b) density below ``x``, by Simpson's rule over the angle whose squared sine is the value."""
     import math
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, itmax + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def regularized_beta(x, a, b):
-    import math
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x)
-    if x < (a + 1) / (a + b + 2):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1 - x) / b
+
+    import numpy as np
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    angle = np.linspace(1e-12, math.asin(math.sqrt(x)), steps + 1)
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    density = 2 * np.exp(scale + (2 * a - 1) * np.log(np.sin(angle)) + (2 * b - 1) * np.log(np.cos(angle)))
+    weights = np.ones(steps + 1)
+    weights[1:-1:2], weights[2:-1:2] = 4, 2
+    return float((density * weights).sum() * (angle[1] - angle[0]) / 3)
 
 
 def regularized_gamma_q(a, x, terms=2000):

@@ -105,7 +105,7 @@ def test_latest_value_table_merges_incrementally(spark, tmp_path):
     first = spark.createDataFrame([("s1", 10, 1, 0, t), ("s2", 5, 1, 1, t)], schema)
     second = spark.createDataFrame([("s1", 20, 2, 0, t + timedelta(hours=1)), ("s2", 1, 1, 0, t - timedelta(1))],
                                    schema)
-    table = store.LatestValueTable(spark, str(tmp_path / "latest"), store.SESSION_VIEW, first.schema, buckets=4)
+    table = store.LatestValueTable(spark, str(tmp_path / "latest"), store.SESSION_VIEW, first.schema)
     table.merge(first)
     table.merge(second)
     table.merge(second)  # a replayed batch changes nothing
