@@ -35,9 +35,10 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS = 56
 ROWS_PER_BAND = 6
 RING = 1 << 18
-#: Signatures are also kept with two bits for each coordinate.  Documents that are similar enough agree in fewer than
-#: this share of coordinates about once in 6,000 times, and 2 % more similar ones hardly ever.
-LEAST_AGREEMENT = 0.735
+#: Members of a bucket that is still open after its first leader get longer signatures, of which two bits a coordinate are
+#: kept.  A pair of just the least similarity agrees in less than this share of them about once in 12,000 times.
+LONG_SIGNATURE = 2048
+LEAST_AGREEMENT = 0.78
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -91,13 +92,19 @@ def _two_bits(coordinates: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(padded.reshape(-1, 32) << shifts, axis=1).view(np.int64)
 
 
-def _agreement(a: str, b: str, coordinates: int):
+def _agreement(a: str, b: str):
     """Share of coordinates in which two packed signatures agree."""
-    different = F.lit(0)
-    for i in range(-(-coordinates // 32)):
-        mixed = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        different += F.bit_count(mixed.bitwiseOR(F.shiftrightunsigned(mixed, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return 1 - different / coordinates
+    def different(x, y):
+        mixed = x.bitwiseXOR(y)
+        return F.bit_count(mixed.bitwiseOR(F.shiftrightunsigned(mixed, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return 1 - F.aggregate(F.zip_with(a, b, different), F.lit(0), lambda total, n: total + n) / LONG_SIGNATURE
+
+
+def _long_signatures(batches):
+    windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(LONG_SIGNATURE), LONG_SIGNATURE)
+    for batch in batches:
+        bits = [_two_bits(signature(row.values.to_numpy().view(np.uint64), windows)) for row in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64()))], ["class_id", "bits"])
 
 
 def _sketcher(bands: int, rows: int):
@@ -105,26 +112,23 @@ def _sketcher(bands: int, rows: int):
         windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(bands * rows), bands * rows)
         lane = np.arange(bands, dtype=np.uint64)
         for batch in batches:
-            sizes, low, high, keys, bits = [], [], [], [], []
+            sizes, low, high, keys = [], [], [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py())
                 sizes.append(len(hashes))
                 if not len(hashes):
-                    low.append(0), high.append(0), keys.append(None), bits.append(None)
+                    low.append(0), high.append(0), keys.append(None)
                     continue
                 whole = xxhash.xxh3_128_intdigest(hashes.tobytes())
                 low.append((whole & (2**64 - 1)) - 2**63)
                 high.append((whole >> 64) - 2**63)
                 key = scrambled(lane)
-                coordinates = signature(hashes, windows)
-                for column in coordinates.reshape(bands, rows).T:
+                for column in signature(hashes, windows).reshape(bands, rows).T:
                     key = scrambled(key + column)
-                bits.append(_two_bits(coordinates))
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_low", "set_high", "keys", "bits"])
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_low", "set_high", "keys"])
     return sketch
 
 
@@ -185,8 +189,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = stored(texts.mapInArrow(
-        _sketcher(bands, rows), "doc_id bigint, n_shingles bigint, set_low bigint, set_high bigint, keys array<bigint>, "
-                                "bits array<bigint>"))
+        _sketcher(bands, rows), "doc_id bigint, n_shingles bigint, set_low bigint, set_high bigint, keys array<bigint>"))
     present = sketches.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one class, known by its smallest document.
     of_set = present.groupBy("set_low", "set_high")
@@ -207,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
             F.max_by(F.struct(*own), F.struct("weight", "class_id")).alias("leader")).select("bucket", "leader"))
         close = F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * percent
         if "bits" in own:
-            close &= _agreement("bits", "leader.bits", bands * rows) >= LEAST_AGREEMENT
+            close &= _agreement("bits", "leader.bits") >= LEAST_AGREEMENT
         pairs = (open_members.alias("m").join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & close
                                               & (F.col("component") != F.col("leader.component")))
                  .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
@@ -222,7 +225,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         rest = rest.join(mixed.where("low < high").select("bucket"), "bucket")
         if "bits" not in own:
-            rest = rest.join(present.select(F.col("doc_id").alias("class_id"), "bits").dropDuplicates(["class_id"]), "class_id")
+            rest = stored(rest)
+            still = rest.select(F.col("class_id").alias("doc_id")).distinct()
+            longer = sets.join(still, "doc_id", "left_semi").mapInArrow(_long_signatures, "class_id bigint, bits array<bigint>")
+            rest = rest.join(longer.dropDuplicates(["class_id"]), "class_id")
         open_members = stored(rest)
         leaders_each *= 8
 

@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.contamination import word_shingles
 from cartwheel.llm.tables import stored
 
 TOXIC_AT = 0.3
 #: Most labelled documents that the weights are learned from, by label.
 MOST_TOXIC, MOST_CLEAN = 4000, 12000
+#: Share of the toxic documents that a word beginning must stand in.
+LEAST_SHARE = 0.01
 LETTERS = 27  # a-z, and one sign for everything else
 ORDER = 4
 STEM_LENGTHS = (6, 5, 4)
@@ -163,8 +166,10 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOS
     sample = (usable.where("toxic = 1").orderBy(order, "doc_id").limit(most_toxic)
               .unionByName(usable.where("toxic = 0").orderBy(order, "doc_id").limit(most_clean)))
     # At most most_toxic + most_clean rows of two numbers, so this side is safe to broadcast.
-    texts = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic").dropDuplicates(["text"])
-    rows = stored(texts.mapInArrow(_count_stems(model), "stem string, clean bigint, toxic bigint")
+    # Copies of one text are no new evidence; most of them share their lowest shingle.
+    lowest = F.coalesce(F.array_min(word_shingles(F.col("text"), 3)), F.xxhash64("text"))
+    texts = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic", lowest.alias("lowest")).dropDuplicates(["lowest"])
+    rows = stored(texts.select("text", "toxic").mapInArrow(_count_stems(model), "stem string, clean bigint, toxic bigint")
                   .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 0"))
     totals = rows.where("stem = ''").first()
     clean_docs, toxic_docs = (totals["clean"], totals["toxic"]) if totals else (0, 0)
@@ -176,10 +181,15 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOS
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - lean) / (1 - base))).otherwise(0.0))
     weight = (F.log((F.col("toxic") + 0.5) / (toxic_docs + 1.0)) - F.log((F.col("clean") + 0.5) / (clean_docs + 1.0)))
     tried = rows.count()
-    found = (rows.where((F.col("stem") != "") & (lean > base) & (seen >= 3) & (F.col("toxic") >= 2 * F.col("clean")))
-             .where(evidence > math.log(max(tried, 1)) + 2).select("stem", weight).collect())
+    found = (rows.where((F.col("stem") != "") & (lean > base) & (seen >= 3) & (F.col("toxic") >= 2 * F.col("clean"))
+                        & (F.col("toxic") >= LEAST_SHARE * toxic_docs))
+             .where(evidence > math.log(max(tried, 1)) + 2).select("stem", weight.alias("weight"), "toxic", "clean").collect())
+    pure = {r.stem: r.toxic for r in found if not r.clean}
+    # A beginning that clean texts use too gives way to a longer, pure one that explains it.
+    kept = {r.stem: r.weight for r in found if not r.clean or not any(
+        longer != r.stem and longer.startswith(r.stem) and 2 * toxic >= r.toxic for longer, toxic in pure.items())}
     odds = (share[0] + 0.5) / (share[1] - share[0] + 0.5)
-    return dict(map(tuple, found)), math.log(odds)
+    return kept, math.log(odds)
 
 
 def _score(model, stems):
