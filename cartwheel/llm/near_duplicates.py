@@ -24,10 +24,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import small_side, stored
+from cartwheel.llm.tables import discard, small_side, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
@@ -39,6 +39,9 @@ RING = 1 << 18
 #: kept.  A pair of just the least similarity agrees in less than this share of them about once in 12,000 times.
 LONG_SIGNATURE = 2048
 LEAST_AGREEMENT = 0.78
+#: The same for the signature's first coordinates alone: less than this once in 200,000 times.
+FIRST_PART = 512
+LEAST_AGREEMENT_FIRST = 0.735
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -92,12 +95,14 @@ def _two_bits(coordinates: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(padded.reshape(-1, 32) << shifts, axis=1).view(np.int64)
 
 
-def _agreement(a: str, b: str):
-    """Share of coordinates in which two packed signatures agree."""
+def _agree(a: Column, b: Column) -> Column:
+    """Whether two packed signatures agree well enough; most pairs fail on the first part, which is compiled code."""
     def different(x, y):
         mixed = x.bitwiseXOR(y)
         return F.bit_count(mixed.bitwiseOR(F.shiftrightunsigned(mixed, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return 1 - F.aggregate(F.zip_with(a, b, different), F.lit(0), lambda total, n: total + n) / LONG_SIGNATURE
+    first = sum((different(a[k], b[k]) for k in range(1, FIRST_PART // 32)), different(a[0], b[0]))
+    every = F.aggregate(F.zip_with(a, b, different), F.lit(0), lambda total, n: total + n)
+    return (first <= FIRST_PART * (1 - LEAST_AGREEMENT_FIRST)) & (every <= LONG_SIGNATURE * (1 - LEAST_AGREEMENT))
 
 
 def _long_signatures(batches):
@@ -146,34 +151,39 @@ def components(edges: DataFrame) -> DataFrame:
     Both are joins and partial aggregates, so a node with very many links is
     no single task's work.
     """
-    links = stored(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-                   .where("node <> to").distinct())
+    links = stored(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
+                   .where("node <> component").distinct())
     if links.isEmpty():
-        return links.select("node", F.col("to").alias("component"))
+        return links
     while True:
-        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        both = links.union(links.select("component", "node")).toDF("node", "to")
         lowest = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("root"))
-        hung = (both.where("to > node").join(lowest, "node")
-                .select(F.col("to").alias("node"), F.col("root").alias("to")).distinct())
+        hung = stored(both.where("to > node").join(lowest, "node")
+                      .select(F.col("to").alias("node"), F.col("root").alias("to")).distinct())
         near = hung.groupBy("node").agg(F.min("to").alias("root"))
         joined = (hung.join(near, "node").select(F.when(F.col("to") == F.col("root"), F.col("node"))
-                                                 .otherwise(F.col("to")).alias("node"), F.col("root").alias("to"))
-                  .where("node <> to").distinct())
-        links = stored(joined)
+                                                 .otherwise(F.col("to")).alias("node"), F.col("root").alias("component"))
+                  .where("node <> component").distinct())
+        links, last = stored(joined), links
+        discard(last, hung)
         # Done when every node has one link and no node that others hang on hangs itself.
-        crowded = links.groupBy("node").count().where("count > 1").limit(1)
-        chained = links.select("to").join(links.select(F.col("node").alias("to")), "to", "left_semi").limit(1)
-        if crowded.select("node").union(chained).isEmpty():
-            return links.select("node", F.col("to").alias("component"))
+        crowded = links.groupBy("node").count().where("count > 1").select("node").limit(1)
+        chained = links.select("component").join(links.select(F.col("node").alias("component")), "component", "left_semi").limit(1)
+        if crowded.union(chained).isEmpty():
+            return links
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    right = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    both = right.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    in_pairs = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed = sets.join(small_side(in_pairs), "doc_id", "left_semi")
+    right = pairs.join(needed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+    both = right.join(needed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-            .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
+    similar = stored(both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
+                     .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
+    discard(in_pairs)
+    return similar
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT, bands: int = BANDS,
@@ -199,9 +209,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     met = stored(members.join(company, "bucket"))
     met_by_class = stored(met.groupBy("class_id").agg(F.sum("company").alias("weight")))
     open_members = stored(met.drop("company").join(met_by_class, "class_id").withColumn("component", F.col("class_id")))
+    discard(met)
 
     candidates = met_by_class.select(F.col("class_id").alias("doc_id"))
     sets = stored(texts.join(small_side(candidates), "doc_id").mapInArrow(_hash_sets, "doc_id bigint, shingles array<bigint>"))
+    discard(met_by_class)
     roots, leaders_each = None, 1
     while not open_members.isEmpty():
         # One leader for each hash class of the bucket's members; the number of hash classes grows.
@@ -210,27 +222,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
             F.max_by(F.struct(*own), F.struct("weight", "class_id")).alias("leader")).select("bucket", "leader"))
         close = F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * percent
         if "bits" in own:
-            close &= _agreement("bits", "leader.bits") >= LEAST_AGREEMENT
-        pairs = (open_members.alias("m").join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & close
-                                              & (F.col("component") != F.col("leader.component")))
-                 .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
-                 .distinct())
-        found = _confirmed(pairs, sets, percent)
+            close &= _agree(F.col("bits"), F.col("leader.bits"))
+        pairs = stored(open_members.alias("m").join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & close
+                                                    & (F.col("component") != F.col("leader.component")))
+                       .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
+                       .distinct())
+        found, earlier = _confirmed(pairs, sets, percent), roots
         # Earlier components come in as one link for each of their members.
-        roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
+        roots = components(found if earlier is None else found.unionByName(earlier.toDF("a", "b")))
         rest = stored(open_members.join(leaders.select("bucket", F.col("leader.class_id").alias("class_id")),
                                         ["bucket", "class_id"], "left_anti").drop("component")
                       .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
                       .withColumn("component", F.coalesce("component", "class_id")))
+        discard(open_members, leaders, pairs, found, *([] if earlier is None else [earlier]))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        rest = rest.join(mixed.where("low < high").select("bucket"), "bucket")
+        open_members = stored(rest.join(mixed.where("low < high").select("bucket"), "bucket"))
+        discard(rest)
         if "bits" not in own:
-            rest = stored(rest)
-            still = rest.select(F.col("class_id").alias("doc_id")).distinct()
+            short = open_members
+            still = short.select(F.col("class_id").alias("doc_id")).distinct()
             longer = sets.join(still, "doc_id", "left_semi").mapInArrow(_long_signatures, "class_id bigint, bits array<bigint>")
-            rest = rest.join(longer.dropDuplicates(["class_id"]), "class_id")
-        open_members = stored(rest)
+            open_members = stored(short.join(longer.dropDuplicates(["class_id"]), "class_id"))
+            discard(short)
         leaders_each *= 8
+    discard(open_members, sets)
 
     class_of = of_set.agg(F.min("doc_id").alias("class_id"))
     if roots is not None:
@@ -239,8 +254,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
         class_of = class_of.withColumn("component", F.col("class_id"))
     grouped = sketches.join(class_of, ["set_low", "set_high"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class_id", "doc_id")).otherwise(F.col("doc_id"))
-    return (grouped.select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    groups = stored(grouped.select("doc_id", "n_shingles", component.alias("component_id"))
+                    .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    discard(sketches, *([] if roots is None else [roots]))
+    return groups
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.runtime import materialize
+from cartwheel.runtime import work_path
 
 #: Largest table, in rows, that is sent whole to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
+#: Spark removes a query's shuffle files when the query ends, not when the driver happens to collect garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder, where it survives lost executors."""
-    return materialize(df)
+    """``df`` computed once into a new table in the shared checkpoint folder, where it survives lost executors."""
+    spark = df.sparkSession
+    before, folder = spark.conf.get(FREE_SHUFFLES), work_path(spark, "corpus-table")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` made and nothing reads any more."""
+    for table in tables:
+        spark, folder = table.sparkSession, _folders.pop(table)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
