@@ -15,7 +15,7 @@ buckets, which for copies of one text is the text closest to all.  A bucket is
 done when its members are one component, so a group of thousands of copies costs
 one comparison for each copy and still no link between two members of a bucket
 is lost.  Documents that share a passage but little else may fill a bucket too;
-two bits of each signature coordinate tell them apart before any sets are
+one bit of each coordinate of longer signatures tells them apart before any sets are
 fetched.  Every link is confirmed on the full shingle sets.
 """
 
@@ -35,13 +35,10 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS = 56
 ROWS_PER_BAND = 6
 RING = 1 << 18
-#: Members of a bucket that is still open after its first leader get longer signatures, of which two bits a coordinate are
-#: kept.  A pair of just the least similarity agrees in less than this share of them about once in 12,000 times.
-LONG_SIGNATURE = 2048
-LEAST_AGREEMENT = 0.78
-#: The same for the signature's first coordinates alone: less than this once in 200,000 times.
-FIRST_PART = 512
-LEAST_AGREEMENT_FIRST = 0.735
+#: Members of a bucket that is still open after its first leader get longer signatures, of which one bit a coordinate is
+#: kept.  A pair of just the least similarity agrees in less than this share of them about once in 15,000 times.
+LONG_SIGNATURE = 4096
+LEAST_AGREEMENT = 0.855
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -87,28 +84,21 @@ def signature(hashes: np.ndarray, windows: np.ndarray, ring: int = RING) -> np.n
     return lowest
 
 
-def _two_bits(coordinates: np.ndarray) -> np.ndarray:
-    """The lowest two bits of every coordinate, 32 coordinates in each number."""
-    padded = np.zeros(-len(coordinates) % 32 + len(coordinates), np.uint64)
-    padded[:len(coordinates)] = coordinates & 3
-    shifts = np.arange(0, 64, 2, dtype=np.uint64)
-    return np.bitwise_or.reduce(padded.reshape(-1, 32) << shifts, axis=1).view(np.int64)
+def _lowest_bits(coordinates: np.ndarray) -> np.ndarray:
+    """The lowest bit of every coordinate, 64 coordinates in each number."""
+    return np.packbits((coordinates & 1).astype(np.uint8)).view(np.int64)
 
 
 def _agree(a: Column, b: Column) -> Column:
-    """Whether two packed signatures agree well enough; most pairs fail on the first part, which is compiled code."""
-    def different(x, y):
-        mixed = x.bitwiseXOR(y)
-        return F.bit_count(mixed.bitwiseOR(F.shiftrightunsigned(mixed, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    first = sum((different(a[k], b[k]) for k in range(1, FIRST_PART // 32)), different(a[0], b[0]))
-    every = F.aggregate(F.zip_with(a, b, different), F.lit(0), lambda total, n: total + n)
-    return (first <= FIRST_PART * (1 - LEAST_AGREEMENT_FIRST)) & (every <= LONG_SIGNATURE * (1 - LEAST_AGREEMENT))
+    """Whether two packed signatures agree well enough (written out term by term, so that Spark compiles it)."""
+    terms = [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(LONG_SIGNATURE // 64)]
+    return sum(terms[1:], terms[0]) <= int(LONG_SIGNATURE * (1 - LEAST_AGREEMENT))
 
 
 def _long_signatures(batches):
     windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(LONG_SIGNATURE), LONG_SIGNATURE)
     for batch in batches:
-        bits = [_two_bits(signature(row.values.to_numpy().view(np.uint64), windows)) for row in batch.column(1)]
+        bits = [_lowest_bits(signature(row.values.to_numpy().view(np.uint64), windows)) for row in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64()))], ["class_id", "bits"])
 
 

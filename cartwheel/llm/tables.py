@@ -13,8 +13,9 @@ from cartwheel.runtime import work_path
 BROADCAST_ROWS = 1_000_000
 
 
-#: Spark removes a query's shuffle files when the query ends, not when the driver happens to collect garbage.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files go when their query ends, not when the driver happens to collect garbage; and expressions too long for
+#: the JVM to compile as one method (8,000 bytes) are split.
+WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -22,12 +23,14 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once into a new table in the shared checkpoint folder, where it survives lost executors."""
     spark = df.sparkSession
-    before, folder = spark.conf.get(FREE_SHUFFLES), work_path(spark, "corpus-table")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before, folder = {name: spark.conf.get(name) for name in WRITE_SETTINGS}, work_path(spark, "corpus-table")
     try:
+        for name, value in WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         df.write.parquet(folder)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     table = spark.read.schema(df.schema).parquet(folder)
     _folders[table] = folder
     return table
