@@ -81,6 +81,22 @@ FROM prediction_log WHERE propensity IS NOT NULL AND converted IN (0, 1) GROUP B
 """
 
 
+FEATURE_NULL_RATES_DAILY_SQL = """
+WITH logged AS (
+  SELECT CAST(logged_at AS DATE) AS day, unnest([
+    {'feature': 'lifetime_purchase_count', 'missing': lifetime_purchase_count IS NULL},
+    {'feature': 'avg_order_value_90d', 'missing': avg_order_value_90d IS NULL},
+    {'feature': 'days_since_last_purchase', 'missing': days_since_last_purchase IS NULL},
+    {'feature': 'session_duration_seconds', 'missing': session_duration_seconds IS NULL},
+    {'feature': 'distinct_products_viewed_count', 'missing': distinct_products_viewed_count IS NULL},
+    {'feature': 'add_to_cart_count', 'missing': add_to_cart_count IS NULL}]) AS f
+  FROM prediction_log)
+SELECT day, f.feature AS feature, count(*) AS requests, count(*) FILTER (WHERE f.missing) AS null_requests,
+       count(*) FILTER (WHERE f.missing) / count(*) AS null_rate
+FROM logged GROUP BY ALL
+"""
+
+
 def _log(spark, tables_dir):
     return read_named(spark, tables_dir, "prediction_log")
 
@@ -129,3 +145,8 @@ def latency_by_variant_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calibration_by_score_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean logged score against observed conversion per score decile."""
     return serving.calibration_by_score_bin(_log(spark, tables_dir))
+
+
+def feature_null_rates_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of null values per feature and day, to catch broken online lookups."""
+    return serving.null_rates_daily(_log(spark, tables_dir))

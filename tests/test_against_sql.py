@@ -38,6 +38,7 @@ CASES = [
     (store.build_training_set, store.BUILD_TRAINING_SET_SQL),
     (store.feature_freshness, store.FEATURE_FRESHNESS_SQL),
     (monitoring.calibration_by_score_bin, monitoring.CALIBRATION_BY_SCORE_BIN_SQL),
+    (monitoring.feature_null_rates_daily, monitoring.FEATURE_NULL_RATES_DAILY_SQL),
     (reports.cart_abandonment_daily, reports.CART_ABANDONMENT_DAILY_SQL),
 ]
 
