@@ -54,6 +54,6 @@ LOGGED_FEATURES = ("lifetime_purchase_count", "avg_order_value_90d", "days_since
 def null_rates_daily(log: DataFrame, features: tuple[str, ...] = LOGGED_FEATURES) -> DataFrame:
     """Share of requests per UTC day in which a feature was null; zero and NaN are values."""
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in features]
-    days = log.groupBy(F.to_date("logged_at").alias("day")).agg(F.count("*").alias("requests"), *nulls)
+    days = log.groupBy(utc_day("logged_at").alias("day")).agg(F.count("*").alias("requests"), *nulls)
     return (days.unpivot(["day", "requests"], list(features), "feature", "null_requests")
             .select("day", "feature", "requests", "null_requests", (F.col("null_requests") / F.col("requests")).alias("null_rate")))
