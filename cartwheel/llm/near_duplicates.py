@@ -217,14 +217,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
                                                     & (F.col("component") != F.col("leader.component")))
                        .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
                        .distinct())
-        found, earlier = _confirmed(pairs, sets, percent), roots
-        # Earlier components come in as one link for each of their members.
-        roots = components(found if earlier is None else found.unionByName(earlier.toDF("a", "b")))
+        found = _confirmed(pairs, sets, percent)
+        if roots is None:
+            roots = components(found)
+        elif not found.isEmpty():
+            # Earlier components come in as one link for each of their members.
+            earlier, roots = roots, components(found.unionByName(roots.toDF("a", "b")))
+            discard(earlier)
         rest = stored(open_members.join(leaders.select("bucket", F.col("leader.class_id").alias("class_id")),
                                         ["bucket", "class_id"], "left_anti").drop("component")
                       .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
                       .withColumn("component", F.coalesce("component", "class_id")))
-        discard(open_members, leaders, pairs, found, *([] if earlier is None else [earlier]))
+        discard(open_members, leaders, pairs, found)
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         open_members = stored(rest.join(mixed.where("low < high").select("bucket"), "bucket"))
         discard(rest)
@@ -234,7 +238,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
             longer = sets.join(still, "doc_id", "left_semi").mapInArrow(_long_signatures, "class_id bigint, bits array<bigint>")
             open_members = stored(short.join(longer.dropDuplicates(["class_id"]), "class_id"))
             discard(short)
-        leaders_each *= 8
+        # What one leader leaves open is mostly texts that share a passage: few links are left, so fewer, wider rounds.
+        leaders_each *= 64
     discard(open_members, sets)
 
     class_of = of_set.agg(F.min("doc_id").alias("class_id"))
