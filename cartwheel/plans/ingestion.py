@@ -165,3 +165,33 @@ def parse_event_stream(spark: SparkSession, tables_dir: str, topic_path: str | N
     processed, _ = ingest.ingest(_raw(spark, tables_dir))
     publish(processed, topic_path)
     return ingest.parse_messages(read_topic(spark, topic_path))
+
+
+def append_silver_events(raw: DataFrame, products: DataFrame, path: str) -> DataFrame:
+    """Add the valid events of ``raw`` that the silver table at ``path`` lacks, and return the table.
+
+    Of records with one ``event_id`` the first to arrive counts (then the
+    smallest sequence number), so redelivered records change nothing and loads
+    cut by arrival time give the table of one load.  Purchases carry the list
+    price of their product.
+    """
+    spark = raw.sparkSession
+    fields = ["event_type", "user_id", "session_id", "product_id", "client_timestamp", "arrival_timestamp"]
+    first = (ingest.check_records(raw).where("is_valid").groupBy("event_id")
+             .agg(F.min_by(F.struct(*fields), F.struct("arrival_timestamp", "sequence_number")).alias("e"))
+             .select("event_id", "e.*"))
+    prices = products.groupBy("product_id").agg(F.max("list_price").alias("list_price"))
+    events = first.join(prices, "product_id", "left").select(
+        "event_id", "event_type", "user_id", "session_id", "product_id",
+        F.when(F.col("event_type") == "purchase", F.col("list_price")).alias("price"),
+        F.col("client_timestamp").alias("event_timestamp"), F.col("arrival_timestamp").alias("server_timestamp"))
+    stored = spark.read.schema(events.schema)
+    events.limit(0).write.mode("append").parquet(path)
+    events.join(stored.parquet(path).select("event_id"), "event_id", "left_anti").write.mode("append").parquet(path)
+    return stored.parquet(path)
+
+
+def build_silver_events(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The clean event table of the batch feature jobs: valid, one row per event, typed and priced."""
+    return append_silver_events(_raw(spark, tables_dir), read_named(spark, tables_dir, "products"),
+                                path or work_path(spark, "silver_events"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import quality, store
+from cartwheel.plans import user_features
 from cartwheel.runtime import work_path
 from cartwheel.sources.tables import read_named
 
@@ -152,3 +153,18 @@ def feature_freshness(spark: SparkSession, tables_dir: str, as_of=FRESHNESS_AS_O
     sessions = store.feature_freshness(read_named(spark, tables_dir, "session_feature_rows"),
                                        store.SESSION_VIEW, as_of)
     return users.unionByName(sessions)
+
+
+def refresh_and_serve_user_features(spark: SparkSession, tables_dir: str, as_of=user_features.AS_OF,
+                                    view_path: str | None = None, table_path: str | None = None) -> DataFrame:
+    """Daily run: publish validated user features, load them into a latest-value table, answer requests from it.
+
+    A failed quality rule stops the run before the view or the table changes.
+    Requests of users without a published row keep nulls.
+    """
+    published = user_features.build_user_features(spark, tables_dir, as_of, view_path)
+    table = store.LatestValueTable(spark, table_path or work_path(spark, "served_user_features"), store.USER_VIEW, published.schema)
+    table.merge(published)
+    requests = read_named(spark, tables_dir, "prediction_log").select("request_id", "user_id")
+    served = table.read().select("user_id", *store.USER_VIEW.features, "event_timestamp")
+    return requests.join(served, "user_id", "left").select("request_id", "user_id", *store.USER_VIEW.features, "event_timestamp")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwheel.plans import canary, experiments, monitoring, reports, sessions, store, user_features
+from cartwheel.plans import canary, experiments, monitoring, outcomes, reports, sessions, store, user_features
 from cartwheel.testing import diff
 
 CASES = [
@@ -40,6 +40,9 @@ CASES = [
     (monitoring.calibration_by_score_bin, monitoring.CALIBRATION_BY_SCORE_BIN_SQL),
     (monitoring.feature_null_rates_daily, monitoring.FEATURE_NULL_RATES_DAILY_SQL),
     (reports.cart_abandonment_daily, reports.CART_ABANDONMENT_DAILY_SQL),
+    (outcomes.segment_conversion_by_entry_product, outcomes.SEGMENT_CONVERSION_BY_ENTRY_PRODUCT_SQL),
+    (outcomes.build_session_labels, outcomes.BUILD_SESSION_LABELS_SQL),
+    (outcomes.label_served_predictions, outcomes.LABEL_SERVED_PREDICTIONS_SQL),
 ]
 
 
