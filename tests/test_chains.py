@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cartwheel.plans import ingestion, store, user_features
+from cartwheel.plans import ingestion, retraining, store, user_features
 from cartwheel.sources.tables import read_named
 
 
@@ -27,3 +27,15 @@ def test_served_features_are_the_published_ones(spark, sf001):
                 .join(published.select("user_id", *columns), "user_id", "left").select("request_id", "user_id", *columns))
     assert served.exceptAll(expected).isEmpty() and expected.exceptAll(served).isEmpty()
     assert not served.where("lifetime_purchase_count > 0").isEmpty()
+
+
+def test_retraining_covers_every_outcome_and_stages_a_useful_model(spark, sf001, tmp_path):
+    report = retraining.retrain_from_feature_store(spark, sf001, str(tmp_path / "run")).first()
+    outcomes = read_named(spark, sf001, "session_outcomes")
+    users = outcomes.alias("o").join(read_named(spark, sf001, "user_feature_rows").alias("f"), F.expr(
+        "o.user_id = f.user_id and f.event_timestamp <= o.event_timestamp "
+        "and f.event_timestamp >= o.event_timestamp - interval 90 days"), "left_semi")
+    assert (report.rows, report.rows_with_user_features) == (outcomes.count(), users.count())
+    assert 0 < report.validation_rows < report.rows
+    assert report.validation_auc > 0.6 and report.staged == (report.is_better and report.checks_passed)
+    assert spark.read.parquet(str(tmp_path / "run/model/stage")).first().stage == ("Staging" if report.staged else "None")
