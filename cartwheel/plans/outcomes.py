@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.time import instant, ts_lit
-from cartwheel.operators import sessions
+from cartwheel.operators import sessions, store
 from cartwheel.runtime import work_path
 from cartwheel.sources.tables import read_named
 
@@ -82,3 +83,60 @@ def label_served_predictions(spark: SparkSession, tables_dir: str, as_of=AS_OF,
      .select("request_id", "user_id", "variant_name", "propensity", converted.alias("converted"))
      .write.parquet(output_path))
     return spark.read.parquet(output_path)
+
+
+_USER_NUMBERS = ("lifetime_purchase_count", "avg_order_value_90d", "days_since_last_purchase")
+
+# For each feature: the logged value, the offline value, and whether equally new offline rows disagree.
+TRAINING_SERVING_SKEW_SQL = """
+WITH l AS (SELECT row_number() OVER () AS i, * REPLACE (avg_order_value_90d::FLOAT AS avg_order_value_90d) FROM prediction_log),
+u AS (SELECT l.i, f.* FROM l JOIN user_feature_rows f ON f.user_id = l.user_id AND f.event_timestamp <= l.logged_at
+        AND f.event_timestamp >= l.logged_at - INTERVAL 90 DAY
+      QUALIFY rank() OVER (PARTITION BY l.i ORDER BY f.event_timestamp DESC, f.created_timestamp DESC) = 1),
+s AS (SELECT l.i, f.* FROM l JOIN session_feature_rows f ON f.session_id = l.session_id AND f.event_timestamp <= l.logged_at
+        AND f.event_timestamp >= l.logged_at - INTERVAL 2 DAY
+      QUALIFY row_number() OVER (PARTITION BY l.i ORDER BY f.event_timestamp DESC, f.session_duration_seconds DESC,
+                                 f.distinct_products_viewed_count DESC, f.add_to_cart_count DESC) = 1),
+v AS (""" + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, l.i, any_value(l.{f})::DOUBLE AS online, min(o.{f})::DOUBLE AS offline, "
+    f"count(DISTINCT coalesce(o.{f}::VARCHAR, 'none')) > 1 AS tied FROM l LEFT JOIN {side} o USING (i) GROUP BY l.i"
+    for side, names in (("u", _USER_NUMBERS), ("s", store.SESSION_VIEW.features)) for f in names) + """)
+SELECT feature, count(*) AS requests, count(*) FILTER (WHERE online IS NOT DISTINCT FROM offline) AS same,
+       count(*) FILTER (WHERE online IS NULL AND offline IS NOT NULL) AS missing_online,
+       count(*) FILTER (WHERE online IS NOT NULL AND offline IS NULL) AS missing_offline,
+       count(*) FILTER (WHERE online <> offline) AS different
+FROM v WHERE NOT tied GROUP BY feature
+"""
+
+
+def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature, how often the value logged at serving time is the one the offline store gives for that moment.
+
+    Where equally new offline rows of a user disagree on a feature, the request
+    says nothing about that feature and is left out of its counts.
+    """
+    user_key = ["user_id", "event_timestamp", "created_timestamp"]
+    user_rows = read_named(spark, tables_dir, "user_feature_rows")
+    agreed = {f: F.min(f).eqNullSafe(F.max(f)) & F.count(f).isin(0, F.count("*")) for f in _USER_NUMBERS}
+    users = user_rows.groupBy(*user_key).agg(*[F.min(f).alias(f) for f in _USER_NUMBERS],
+                                             *[(~same).alias(f"{f}_tied") for f, same in agreed.items()])
+    user_view = replace(store.USER_VIEW, features=(*_USER_NUMBERS, *[f"{f}_tied" for f in _USER_NUMBERS]),
+                        order=("event_timestamp", "created_timestamp"))
+    compared = [*_USER_NUMBERS, *store.SESSION_VIEW.features]
+    logged = read_named(spark, tables_dir, "prediction_log").select(
+        "user_id", "session_id", "logged_at", *[F.col(f).alias(f"logged_{f}") for f in compared])
+    both = store.as_of_join(logged, users.select(*user_view.columns), user_view, "logged_at")
+    session_rows = read_named(spark, tables_dir, "session_feature_rows").select(*store.SESSION_VIEW.columns)
+    both = store.as_of_join(both, session_rows, store.SESSION_VIEW, "logged_at")
+
+    def counts(f: str):
+        kind = "float" if f == "avg_order_value_90d" else "bigint"
+        online, offline = F.col(f"logged_{f}").cast(kind), F.col(f).cast(kind)
+        known = ~F.coalesce(F.col(f"{f}_tied"), F.lit(False)) if f in _USER_NUMBERS else F.lit(True)
+        return F.struct(F.lit(f).alias("feature"), F.count_if(known).alias("requests"),
+                        F.count_if(known & online.eqNullSafe(offline)).alias("same"),
+                        F.count_if(known & online.isNull() & offline.isNotNull()).alias("missing_online"),
+                        F.count_if(known & online.isNotNull() & offline.isNull()).alias("missing_offline"),
+                        F.count_if(known & (online != offline)).alias("different"))
+
+    return both.agg(F.array(*[counts(f) for f in compared]).alias("features")).select(F.inline("features"))

@@ -43,6 +43,7 @@ CASES = [
     (outcomes.segment_conversion_by_entry_product, outcomes.SEGMENT_CONVERSION_BY_ENTRY_PRODUCT_SQL),
     (outcomes.build_session_labels, outcomes.BUILD_SESSION_LABELS_SQL),
     (outcomes.label_served_predictions, outcomes.LABEL_SERVED_PREDICTIONS_SQL),
+    (outcomes.training_serving_skew, outcomes.TRAINING_SERVING_SKEW_SQL),
 ]
 
 
