@@ -15,11 +15,12 @@ import sys
 
 from pyspark.sql import functions as F
 
-from cartwheel.plans import canary, drift, experiments, ingestion, model, monitoring, reports, sessions, store
-from cartwheel.plans import user_features
+from cartwheel.plans import canary, drift, experiments, ingestion, model, monitoring, outcomes, reports, retraining
+from cartwheel.plans import sessions, store, user_features
 from cartwheel.runtime import build_session
 
-MODULES = [user_features, reports, ingestion, sessions, store, model, monitoring, experiments, canary, drift]
+MODULES = [user_features, reports, ingestion, sessions, store, model, monitoring, experiments, canary, drift,
+           outcomes, retraining]
 
 
 def jobs() -> dict:
