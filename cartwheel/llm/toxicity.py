@@ -2,9 +2,9 @@
 
 Writers hide words by swapping letters for look-alikes, repeating them or
 spacing them out.  Each token that may be hidden becomes a lattice: every
-character has the letters that it can stand for, or can be dropped.  A Viterbi
-search picks the likeliest path under a character language model, whose counts
-come from every document of the corpus.  A token of plain letters has a single
+character has the letters that it can stand for, or can be dropped, and a new
+word can begin anywhere.  A Viterbi search picks the likeliest path under a
+character language model, whose counts come from every document of the corpus.  A token of plain letters has a single
 path and passes as it is.
 
 The restored words are scored by a naive Bayes model over word beginnings.
@@ -40,8 +40,14 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "*": "aeiou", "#": "aeiou"}
 EDGES = ".,;:?!\"'`~#%&*()[]{}<>/\\|-_=+^"
 SWAP_COST, DROP_COST, REPEAT_COST, KEEP_REPEAT_COST = 1.0, 5.0, 0.2, 2.5
+#: Cost of a new word at a sign, between two letters of a token, and at a gap of a spaced-out run, which invites one.
+GAP_COST, SPLIT_COST, SPACED_COST = 3.0, 5.0, -1.0
 BEAM = 12
+#: Longer tokens rarely come again, so their readings are not remembered.
+REMEMBERED_LENGTH = 40
 
+#: Signs that stand for no letter, so each part between them may be a hidden word of its own.
+_JOINTS = re.compile(r"[^\w@$!|+(*#]+|_+")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)(?:[a-z0-9@$!][ ._-]){3,}[a-z0-9@$!](?!\S)")
 
@@ -95,27 +101,43 @@ class Restorer:
         if char.isalpha():
             return [(char, KEEP_REPEAT_COST), ("", REPEAT_COST)] if char == before else [(char, 0.0)]
         dropped = REPEAT_COST if char == before else DROP_COST
-        return [(x, SWAP_COST) for x in LOOKALIKES.get(char, "")] + [("", dropped)]
+        return [(x, SWAP_COST) for x in LOOKALIKES.get(char, "")] + [("", dropped), (" ", GAP_COST)]
 
-    def _restored(self, token: str) -> str:
-        """The likeliest letters behind ``token``, by a Viterbi search over the last three letters."""
-        model, paths, before = self.model, {0: (0.0, "")}, ""
+    def _restored(self, token: str, split_cost: float = SPLIT_COST) -> tuple[str, ...]:
+        """The likeliest words behind ``token``, by a Viterbi search over the last three letters.
+
+        A path is a chain of letters, each with the one before it, so the time
+        grows with the length of the token only.
+        """
+        model, before, kept = self.model, "", LETTERS**(ORDER - 1)
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for char in token:
-            reached: dict[int, tuple[float, str]] = {}
+            for state, (score, chain) in list(paths.items()):
+                if state % LETTERS:
+                    cell = state * LETTERS
+                    score += model[cell] - split_cost
+                    if cell % kept not in paths or score > paths[cell % kept][0]:
+                        paths[cell % kept] = score, (" ", chain)
+            reached: dict[int, tuple[float, tuple | None]] = {}
             for letter, cost in self._readings(char, before):
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                for state, (score, word) in paths.items():
+                for state, (score, chain) in paths.items():
                     if letter:
                         cell = state * LETTERS + code
-                        score, word, state = score + model[cell], word + letter, cell % LETTERS**(ORDER - 1)
+                        score, chain, state = score + model[cell], (letter, chain), cell % kept
                     score -= cost
                     if state not in reached or score > reached[state][0]:
-                        reached[state] = score, word
+                        reached[state] = score, chain
             before = char
             if len(reached) > BEAM:
                 reached = dict(sorted(reached.items(), key=lambda x: -x[1][0])[:BEAM])
             paths = reached
-        return max((score + model[state * LETTERS], word) for state, (score, word) in paths.items())[1]
+        chain = max(((score + model[state * LETTERS], chain) for state, (score, chain) in paths.items()), key=lambda x: x[0])[1]
+        letters = []
+        while chain:
+            letter, chain = chain
+            letters.append(letter)
+        return tuple("".join(reversed(letters)).split())
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words of ``text`` in lower case, hidden ones restored."""
@@ -127,11 +149,12 @@ class Restorer:
             word = token.strip(EDGES)
             if word.isalpha() and not (repeats and _TRIPLE.search(word)):
                 words.add(word)
-            elif not word.isdigit() and len(word) <= 40 and any(map(str.isalpha, word)):
-                words.add(self.restored(word))
+            elif not word.isdigit() and any(map(str.isalpha, word)):
+                for part in {word, *_JOINTS.split(word)}:
+                    words.update((self.restored if len(part) <= REMEMBERED_LENGTH else self._restored)(part))
                 words.update(re.findall(r"[^\W\d_]+", word))
         for spaced in _SPACED.findall(text):
-            words.add(self.restored(re.sub(r"[ ._-]", "", spaced)[:200]))
+            words.update(self._restored(re.sub(r"[ ._-]", "", spaced), SPACED_COST))
         return words
 
 

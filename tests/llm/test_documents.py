@@ -92,6 +92,15 @@ def test_hidden_words_are_read(spark):
     assert {"idiot", "clown", "trash", "moron", "of"} <= words
 
 
+def test_every_word_of_a_long_hidden_run_is_read(spark):
+    corpus = spark.createDataFrame([("the idiot and the clown said that this trash is not for the moron in the street " * 20,)], "text string")
+    restorer = Restorer(letter_model(corpus))
+    assert "idiot" in restorer.words("the i d i o t")
+    assert {"street", "clown"} <= restorer.words(" ".join("thestreet" * 40 + "theclown"))
+    assert {"idiot", "moron"} <= restorer.words("this,street/this.street,this/street,this.street/1d10t,the;m0ron")
+    assert "moron" in restorer.words("m" + "o" * 70 + "ron")
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     scores = {r.doc_id: (r.score, r.held_out) for r in corpus_jobs.toxicity_scores(spark, sf001).collect()}
     labels = [(r.doc_id, r.toxic) for r in read_named(spark, sf001, "labels").collect() if scores[r.doc_id][1]]
