@@ -23,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.contamination import word_shingles
-from cartwheel.llm.tables import stored
+from cartwheel.llm.near_duplicates import ring_ranks, shingle_hashes, signature
+from cartwheel.llm.tables import discard, stored
 
 TOXIC_AT = 0.3
 #: Most labelled documents that the weights are learned from, by label.
 MOST_TOXIC, MOST_CLEAN = 4000, 12000
-#: Share of the toxic documents that a word beginning must stand in.
-LEAST_SHARE = 0.01
+#: Texts of one label count as copies from this similarity on, judged by one bit of so many signature coordinates.
+COPY_SIMILARITY, COPY_BITS = 0.75, 2048
 LETTERS = 27  # a-z, and one sign for everything else
 ORDER = 4
 STEM_LENGTHS = (6, 5, 4)
@@ -175,6 +175,43 @@ def _count_stems(model):
     return count
 
 
+def _copy_bits(batches):
+    windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(COPY_BITS), COPY_BITS)
+    for batch in batches:
+        bits = []
+        for text in batch.column(2):
+            hashes = shingle_hashes(text.as_py())
+            bits.append(np.packbits((signature(hashes, windows) & 1).astype(np.uint8)).tobytes() if len(hashes) else None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits, pa.binary())], ["text_hash", "toxic", "bits"])
+
+
+def first_of_copies(bits: list[bytes]) -> list[int]:
+    """Places of the signatures that are no copy of an earlier one in the result."""
+    kept, found = np.empty((len(bits), COPY_BITS // 64), np.uint64), []
+    most_apart = COPY_BITS * (1 - COPY_SIMILARITY) / 2  # coordinates that differ still agree in half of their bits
+    for at, packed in enumerate(bits):
+        own = np.frombuffer(packed, np.uint64)
+        apart = np.bitwise_count(kept[:len(found)] ^ own).sum(axis=1, dtype=np.int32)
+        if not len(found) or apart.min() > most_apart:
+            kept[len(found)] = own
+            found.append(at)
+    return found
+
+
+def without_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` (``text_hash, text, toxic``) with one text for each group of copies with the same label.
+
+    The signatures are compared here, so ``texts`` must have a bounded number of rows.
+    """
+    marks = texts.select("text_hash", "toxic", "text").mapInArrow(_copy_bits, "text_hash bigint, toxic int, bits binary")
+    rows = sorted(map(tuple, marks.where("bits is not null").collect()))
+    kept = []
+    for label in (0, 1):
+        own = [row for row in rows if row[1] == label]
+        kept += [own[at][:2] for at in first_of_copies([row[2] for row in own])]
+    return texts.join(F.broadcast(texts.sparkSession.createDataFrame(kept, "text_hash bigint, toxic int")), ["text_hash", "toxic"])
+
+
 def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOST_TOXIC,
                 most_clean: int = MOST_CLEAN) -> tuple[dict[str, float], float]:
     """Weights (log-odds) of word beginnings that mark toxic texts, and the log-odds of the label.
@@ -189,11 +226,12 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOS
     sample = (usable.where("toxic = 1").orderBy(order, "doc_id").limit(most_toxic)
               .unionByName(usable.where("toxic = 0").orderBy(order, "doc_id").limit(most_clean)))
     # At most most_toxic + most_clean rows of two numbers, so this side is safe to broadcast.
-    # Copies of one text are no new evidence; most of them share their lowest shingle.
-    lowest = F.coalesce(F.array_min(word_shingles(F.col("text"), 3)), F.xxhash64("text"))
-    texts = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic", lowest.alias("lowest")).dropDuplicates(["lowest"])
-    rows = stored(texts.select("text", "toxic").mapInArrow(_count_stems(model), "stem string, clean bigint, toxic bigint")
+    # Copies of one text are no new evidence.
+    texts = stored(docs.join(F.broadcast(sample), "doc_id").select(F.xxhash64("text").alias("text_hash"), "text", "toxic")
+                   .dropDuplicates(["text_hash", "toxic"]))
+    rows = stored(without_copies(texts).select("text", "toxic").mapInArrow(_count_stems(model), "stem string, clean bigint, toxic bigint")
                   .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 0"))
+    discard(texts)
     totals = rows.where("stem = ''").first()
     clean_docs, toxic_docs = (totals["clean"], totals["toxic"]) if totals else (0, 0)
     if not clean_docs or not toxic_docs:
@@ -204,8 +242,7 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOS
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - lean) / (1 - base))).otherwise(0.0))
     weight = (F.log((F.col("toxic") + 0.5) / (toxic_docs + 1.0)) - F.log((F.col("clean") + 0.5) / (clean_docs + 1.0)))
     tried = rows.count()
-    found = (rows.where((F.col("stem") != "") & (lean > base) & (seen >= 3) & (F.col("toxic") >= 2 * F.col("clean"))
-                        & (F.col("toxic") >= LEAST_SHARE * toxic_docs))
+    found = (rows.where((F.col("stem") != "") & (lean > base) & (seen >= 3) & (F.col("toxic") >= 2 * F.col("clean")))
              .where(evidence > math.log(max(tried, 1)) + 2).select("stem", weight.alias("weight"), "toxic", "clean").collect())
     pure = {r.stem: r.toxic for r in found if not r.clean}
     # A beginning that clean texts use too gives way to a longer, pure one that explains it.

@@ -15,7 +15,7 @@ from cartwheel.llm.contamination import contaminated_documents, drop_contaminate
 from cartwheel.llm.licenses import TEMPLATES, PassageAutomaton, find_licences
 from cartwheel.llm.near_duplicates import components, drop_near_duplicates, near_duplicate_groups
 from cartwheel.llm.packing import closest_fill, pack_documents
-from cartwheel.llm.toxicity import Restorer, drop_toxic, letter_model, toxicity_scores
+from cartwheel.llm.toxicity import Restorer, drop_toxic, letter_model, toxic_stems, toxicity_scores
 from cartwheel.sources.tables import read_named
 
 WHITE = " \t\n\x0b\f\r"
@@ -110,6 +110,24 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert np.mean([c >= 0.3 for c in clean]) < 0.02
 
 
+def test_rare_insults_count_and_copies_do_not(spark):
+    draw = random.Random(4)
+    common = ["".join(draw.choices("etaoinshr", k=6)) for _ in range(500)]
+
+    def text(*extra):
+        words = draw.choices(common, k=40) + list(extra)
+        draw.shuffle(words)
+        return " ".join(words)
+
+    rows = [(text("blockhead"), 1) for _ in range(1200)] + [(text("wazzock"), 1) for _ in range(11)] + [(text(), 0) for _ in range(2000)]
+    copied = " ".join(text() for _ in range(4)).split()
+    rows += [(" ".join(copied[:i] + ["new"] + copied[i:] + ["quibble"]), 1) for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id bigint, toxic int")
+    weights, _ = toxic_stems(docs, labels, spark.sparkContext.broadcast(letter_model(docs)))
+    assert {"blockh", "wazzoc"} <= set(weights) and not any(stem.startswith("quib") for stem in weights)
+
+
 def test_toxicity_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a word"), (2, "")], "doc_id int, text string")
     labels = spark.createDataFrame([], "doc_id int, toxic int")
