@@ -3,14 +3,17 @@
 The automaton holds every token sequence of all licence templates.  A document
 streams through it once, which gives its matching statistics: for each word, the
 length of the longest template passage that ends there.  Long passages of one
-template that follow each other are chained, and the share of the template that
-a chain covers decides on the label.
+template that follow each other are chained.  A chain counts if it covers most
+of its template or enough words of it, from whatever part.  Where chains of
+several templates lie over each other, the one that covers the most words wins,
+so a variant of a licence is not taken for the licence it is made from.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 #: Exact phrases and their labels, with the rarest word of each.
 PHRASES = [("under the mit license", "mit", "mit"), ("apache license version 2", "apache-2", "apache"), ("cc by nc", "cc-by-nc", "nc")]
 
-#: Openings of well-known licences and notices, by label.
+#: Openings of well-known licences and notices, by label.  Of templates that cover a passage equally well the first counts,
+#: so variants stand after what they vary.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files the software to deal in the software without restriction including without limitation the "
@@ -36,14 +40,32 @@ TEMPLATES = [
             "license as published by the free software foundation either version"),
     ("gpl", "licensed under the gnu general public license"),
     ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+             "public license as published by the free software foundation either version"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+             "public license as published by the free software foundation either version"),
+    ("lgpl", "licensed under the gnu lesser general public license"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+             "public license as published by the free software foundation either version"),
+    ("agpl", "licensed under the gnu affero general public license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
             "provided that the above copyright notice and this permission notice appear in all copies"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc-by", "this work is licensed under a creative commons attribution"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial"),
     ("cc-by-nc", "licensed under cc by nc"),
 ]
+#: Whole licences: label and name of the file in ``licence_texts``.
+WHOLE_TEXTS = [("mit", "mit"), ("isc", "isc"), ("bsd", "bsd-3"), ("apache-2", "apache-2"), ("mpl", "mpl-2"), ("gpl", "gpl-2"),
+               ("gpl", "gpl-3"), ("lgpl", "lgpl-2.1"), ("lgpl", "lgpl-3"), ("agpl", "agpl-3"), ("unlicense", "unlicense"),
+               ("cc-by", "cc-by-4"), ("cc-by-sa", "cc-by-sa-4"), ("cc-by-nc", "cc-by-nc-4")]
 MIN_PASSAGE, MOST_GAP, MIN_COVERED = 4, 12, 0.6
+#: Words that a chain must cover if they are a smaller share of the template.
+LONG_CHAIN = 30
+#: In templates of more words than this, short passages come again and again, so only those of ``MIN_LONG_PASSAGE`` words are chained.
+LONG_TEMPLATE, MIN_LONG_PASSAGE = 100, 8
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -121,18 +143,23 @@ class PassageAutomaton:
 
 
 def covered_spans(automaton: PassageAutomaton, words: list[bytes]) -> list[tuple[int, int, int, float]]:
-    """``(template, first word, end word, share covered)`` for each chain of passages that covers enough of a template."""
+    """``(template, first word, end word, share covered)`` for each chain of passages that covers enough of a template.
+
+    A chain is left out if another one over at least half of it covers more words.
+    """
     open_chains: dict[int, list] = {}
     found = []
 
     def close(number: int) -> None:
         start, end, _, covered = open_chains.pop(number)
         share = covered / automaton.lengths[number]
-        if share >= MIN_COVERED:
-            found.append((number, start, end, min(share, 1.0)))
+        if share >= MIN_COVERED or covered >= LONG_CHAIN:
+            found.append((start, end, number, covered, min(share, 1.0)))
 
     for end, length, state in automaton.passages(words):
         for number, stop in automaton.ends[state].items():
+            if length < MIN_LONG_PASSAGE and automaton.lengths[number] > LONG_TEMPLATE:
+                continue
             chain = open_chains.get(number)
             if chain and (end - length - chain[1] > MOST_GAP or stop <= chain[2]):
                 close(number)
@@ -144,12 +171,28 @@ def covered_spans(automaton: PassageAutomaton, words: list[bytes]) -> list[tuple
                 open_chains[number] = [end - length, end, stop, length]
     for number in list(open_chains):
         close(number)
-    return found
+    found.sort()
+    beaten = set()
+    for at, (start, end, number, covered, _) in enumerate(found):
+        for other in range(at + 1, len(found)):
+            start_2, end_2, number_2, covered_2, _ = found[other]
+            if start_2 >= end:
+                break
+            shared = min(end, end_2) - start_2
+            if (covered, -number) < (covered_2, -number_2):
+                if 2 * shared >= end - start:
+                    beaten.add(at)
+            elif 2 * shared >= end_2 - start_2:
+                beaten.add(other)
+    return [(number, start, end, share) for at, (start, end, number, _, share) in enumerate(found) if at not in beaten]
 
 
 @lru_cache(1)
-def _automaton() -> PassageAutomaton:
-    return PassageAutomaton([text.encode().split() for _, text in TEMPLATES])
+def _templates() -> tuple[list[str], PassageAutomaton]:
+    """The label of every template, and the automaton of all."""
+    folder = files("cartwheel.llm") / "licence_texts"
+    texts = TEMPLATES + [(label, (folder / f"{name}.txt").read_text("utf-8")) for label, name in WHOLE_TEXTS]
+    return [label for label, _ in texts], PassageAutomaton([_WORD.findall(text.encode().lower()) for _, text in texts])
 
 
 def licence_spans(text: str | None) -> tuple:
@@ -166,11 +209,12 @@ def licence_spans(text: str | None) -> tuple:
                 if at >= shift and words[at - shift:at - shift + len(phrase)] == phrase:
                     places.append(at - shift)
                     base.add(label)
-    spans = covered_spans(_automaton(), words)
-    labels = base | {TEMPLATES[number][0] for number, *_ in spans}
+    names, automaton = _templates()
+    spans = covered_spans(automaton, words)
+    labels = base | {names[number] for number, *_ in spans}
     score = 1.0 if base else max((share for *_, share in spans), default=0.0)
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
-            ",".join(sorted(labels)), score, [{"label": TEMPLATES[n][0], "start": s, "stop": e, "covered": c} for n, s, e, c in spans])
+            ",".join(sorted(labels)), score, [{"label": names[n], "start": s, "stop": e, "covered": c} for n, s, e, c in spans])
 
 
 def _scan(batches):

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from cartwheel.llm import corpus_jobs
 from cartwheel.llm.compression_quality import text_quality
 from cartwheel.llm.contamination import contaminated_documents, drop_contaminated
-from cartwheel.llm.licenses import TEMPLATES, PassageAutomaton, find_licences
+from cartwheel.llm.licenses import TEMPLATES, PassageAutomaton, find_licences, licence_spans
 from cartwheel.llm.near_duplicates import components, drop_near_duplicates, near_duplicate_groups
 from cartwheel.llm.packing import closest_fill, pack_documents
 from cartwheel.llm.toxicity import Restorer, drop_toxic, letter_model, toxic_stems, toxicity_scores
@@ -209,6 +210,24 @@ def test_licences(spark):
     assert rows[7].labels == rows[8].labels == "" and rows[0].score == 0
 
 
+def test_any_part_of_a_licence_and_its_variants():
+    def part(name, start, end):
+        text = (files("cartwheel.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8")
+        return "Some words before. " + text[text.index(start):text.index(end)] + " And some after."
+
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    expected = {
+        part("mit", "THE SOFTWARE IS PROVIDED", "DEALINGS IN"): "mit", part("apache-2", "2. Grant of Copyright", "5. Submission"): "apache-2",
+        part("gpl-3", "4. Conveying Verbatim", "7. Additional"): "gpl", part("gpl-2", "2. You may modify", "5. You are not"): "gpl",
+        part("agpl-3", "GNU AFFERO", "How to Apply"): "agpl", part("gpl-3", "GNU GENERAL", "How to Apply"): "gpl",
+        part("cc-by-nc-4", "Section 1", "Section 8"): "cc-by-nc", part("cc-by-4", "Section 1", "Section 8"): "cc-by",
+        part("cc-by-sa-4", "Section 1", "Section 8"): "cc-by-sa",
+        notice.format(""): "gpl", notice.format("Affero "): "agpl", notice.format("Lesser "): "lgpl",
+        work.format(""): "cc-by", work.format("-NonCommercial"): "cc-by-nc", work.format("-ShareAlike"): "cc-by-sa"}
+    assert [licence_spans(text)[5] for text in expected] == list(expected.values())
+
+
 def test_matching_statistics_match_brute_force():
     draw = random.Random(2)
     for _ in range(100):
