@@ -5,8 +5,8 @@ is not enough when other words still point to the same person.  Each personal
 value is a protected entity, and the corpus tells how strongly a term reveals
 it: the share of the term's documents in which it stands beside the entity.  A
 term above the disclosure threshold is treated as personal data itself,
-wherever it occurs.  Co-occurrence is counted over distinct surroundings, so copies of a
-document are no evidence.
+wherever it occurs.  It must stand beside the entity in several distinct surroundings, so
+copies of one passage alone are no evidence.
 """
 
 from __future__ import annotations
@@ -22,7 +22,13 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
+TERM = r"(?<![\p{L}\p{N}])\p{L}+(?![\p{L}\p{N}])"
+#: Short words of grammar, which name nobody when written like this.
+GRAMMAR = """I a an and are as at be but by can did do for get got had has he her him his how i if in is it its me my no nor not of off on
+or our out own per she so the to too up us via was we who why yes yet you ab am auf aus bei bin bis da das dem den der des die du ein er es
+für hat ich ihm ihn ihr im ist ja man mit nur ob sie um und uns vom von vor war was wie wir wo zu zum zur au aux ce ces car de dès du elle en
+est et eu il ils je la le les leur lui ma mes moi mon ne nos on ou où par pas pour qui que sa se ses si son sur ta te tes toi ton tu un une
+vos y à al con del dos el él eso fue ha han hay las lo los más mi mis muy ni o para por sin su sus tan te ti tus ya yo é e""".split()
 BASE = ["email", "ip", "card", "phone"]
 #: Characters on either side of an entity in which a term counts as beside it.
 REACH = 80
@@ -52,13 +58,15 @@ def revealing_terms(docs: DataFrame, min_surroundings: int = MIN_SURROUNDINGS,
 
     A term reveals an entity when at least ``min_disclosure`` of the texts that
     use it have it beside that entity, in ``min_surroundings`` distinct
-    surroundings or more.
+    surroundings or more.  Equal texts count once.
     """
-    beside = (docs.select(F.explode(_base_spans(REACH)).alias("span")).where("span.kept")
-              .select(F.xxhash64(F.lower("span.value")).alias("entity"), F.lower("span.near").alias("near")).distinct())
-    words = beside.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))).alias("term"))
-    joint = (words.groupBy("entity", "term").count().where(F.col("count") >= min_surroundings)
-             .groupBy("term").agg(F.max("count").alias("joint")))
+    beside = (docs.select(F.xxhash64("text").alias("text_hash"), F.explode(_base_spans(REACH)).alias("span")).where("span.kept")
+              .select("text_hash", F.xxhash64(F.lower("span.value")).alias("entity"), "span.near").distinct())
+    grammar = F.array(*map(F.lit, dict.fromkeys(GRAMMAR)))
+    terms = F.array_distinct(F.transform(F.array_except(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)), grammar), F.lower))
+    words = beside.select("text_hash", "entity", F.xxhash64(F.lower("near")).alias("near"), F.explode(terms).alias("term"))
+    joint = (words.groupBy("entity", "term").agg(F.count_distinct("near").alias("surroundings"), F.count_distinct("text_hash").alias("joint"))
+             .where(F.col("surroundings") >= min_surroundings).groupBy("term").agg(F.max("joint").alias("joint")))
     terms = stored(joint)
     used = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
     hits = stored(used.join(small_side(terms), "term").distinct())
