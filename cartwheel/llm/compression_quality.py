@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4096
 #: Sizes in bytes up to which a band holds, with the least and greatest ratio of raw to compressed size.
-BANDS = [(500, 0.0, 3.0), (1000, 1.15, 3.6), (2000, 1.2, 4.2), (4096, 1.25, 4.8), (16384, 1.3, 5.5), (65536, 1.35, 6.5),
-         (float("inf"), 1.4, 8.0)]
+#: Base64 of random bytes, in lines, shrinks 1.10, 1.18, 1.26, 1.30, 1.32 and 1.34 times at most up to 250, 500, 1000, 2000, 4096 and
+#: more bytes; English prose and markup at least 1.14, 1.26, 1.45, 1.61 and 1.82 times at 250, 500, 1000, 2000 and 4096 bytes.
+BANDS = [(250, 0.0, 3.0), (500, 1.19, 3.0), (1000, 1.27, 3.6), (2000, 1.35, 4.2), (4096, 1.42, 4.8), (16384, 1.5, 5.5), (65536, 1.5, 6.5),
+         (float("inf"), 1.5, 8.0)]
 #: Share of chunks that may lie outside the band of their length.
-MOST_BAD_CHUNKS = 0.5
+MOST_BAD_CHUNKS = 0.1
 MIN_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
 _SYMBOLS = re.compile(r"[#*$%&|<>]")

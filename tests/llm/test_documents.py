@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out labels.  All texts are made up for the tests."""
 
+import base64
 import random
 import re
 from collections import Counter, defaultdict
@@ -7,11 +8,12 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import corpus_jobs
-from cartwheel.llm.compression_quality import text_quality
+from cartwheel.llm.compression_quality import text_quality, text_statistics
 from cartwheel.llm.contamination import contaminated_documents, drop_contaminated
 from cartwheel.llm.licenses import TEMPLATES, PassageAutomaton, find_licences, licence_spans
 from cartwheel.llm.near_duplicates import components, drop_near_duplicates, near_duplicate_groups
@@ -197,6 +199,19 @@ def test_compression_verdicts(spark):
     assert {r.doc_id: r.kept for r in text_quality(docs).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_encoded_and_partly_repeated_texts_fail(spark):
+    draw = random.Random(6)
+    compressor = zstandard.ZstdCompressor(level=3)
+    for size in (300, 500, 900, 1800, 4000, 6000, 16000, 60000, 300000):
+        encoded = base64.b64encode(draw.randbytes(size)).decode()
+        for width in (19, 76):
+            lines = "\n".join(encoded[i:i + width] for i in range(0, len(encoded), width))[:size]
+            assert not text_statistics(lines, compressor)[-1], (size, width)
+    prose = " ".join("".join(draw.choices("etaoinshrdlu", k=draw.randrange(2, 9))) for _ in range(3700))
+    line = "This very line comes again and again.\n"
+    assert text_statistics(prose, compressor)[-1] and not text_statistics(prose + line * (len(prose) * 45 // 55 // len(line)), compressor)[-1]
+
+
 def test_licences(spark):
     mit, apache = TEMPLATES[0][1], TEMPLATES[2][1]
     texts = [None, "", "Released UNDER THE MIT-License, under the mit license", "(Apache License, Version 2.0)", "CC BY-NC 4.0 cc by nc",
