@@ -54,6 +54,13 @@ def test_main_text_keeps_the_article_only(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_formulas_stay_in_their_sentence(spark):
+    formula = "<math><mrow><msup><mi>r</mi><mn>2</mn></msup><mo>&lt;</mo><mn>9</mn></mrow></math>"
+    page = PAGE.format(main="article").replace("<b>bold</b>", formula)
+    text = extract_main_text(spark.createDataFrame([(1, "a", page)], "page_id int, url string, html string")).first().text
+    assert "First r2<9 text é! with enough words" in text
+
+
 def test_messages_give_exact_marginals(spark):
     """Sum-product on a small tree against the sum over all labellings."""
     import itertools
