@@ -6,7 +6,8 @@ shingles that the document has.  Items are partitioned by size.  Each partition
 takes as many MinHash minima of an item as it needs: with more minima than the
 shingles that may be missing, every document with enough of the item has at
 least one of them.  All documents are searched for the minima, and each hit is
-verified on the whole shingle sets.
+verified on the whole shingle sets.  Items too short for a shingle are searched
+as one whole word sequence.
 """
 
 from __future__ import annotations
@@ -46,27 +47,49 @@ def item_minima(items: DataFrame, percent: int) -> DataFrame:
         F.col("low.shingle").alias("minimum"), "item_id", "item")
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, percent: int = MIN_CONTAINMENT_PERCENT) -> DataFrame:
+def short_item_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """``doc_id, item_id`` for items of one to four words that stand in a document word for word; None without such items."""
+    text, widths = F.col("text"), range(SHINGLE_WORDS - 1, 0, -1)
+    whole = F.coalesce(*[F.when(word_shingles(text, n).isNotNull(), F.struct(F.lit(n).alias("width"), word_shingles(text, n)[0].alias("sequence")))
+                         for n in widths])
+    short = stored(benchmark.where(word_shingles(text).isNull() & F.regexp_like(text, F.lit(r"[^ \t-\r]")))
+                   .select("item_id", whole.alias("whole")).select("item_id", "whole.*").distinct())
+    found = [row.width for row in short.select("width").distinct().collect()]
+    if not found:
+        return None
+    sequences = F.flatten(F.array(*[F.coalesce(word_shingles(text, n), F.array().cast("array<bigint>")) for n in found]))
+    return docs.select("doc_id", F.explode(sequences).alias("sequence")).join(small_side(short), "sequence").select("doc_id", "item_id")
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, percent: int = MIN_CONTAINMENT_PERCENT,
+                           short_items: bool = True) -> DataFrame:
     """``doc_id, item_id, item_shingles, found_shingles`` for every item inside a document.
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other
     columns are ignored.  An item is inside when the document has at least
-    ``percent`` / 100 of its distinct shingles, in any place.  Texts with fewer
-    than five words, and null ones, contain nothing and are found nowhere.
-    Repeated rows give one result for each pair of ids.
+    ``percent`` / 100 of its distinct shingles, in any place.  An item with fewer
+    than five words counts as one shingle and must stand there as a whole, unless
+    ``short_items`` is off.  Null and blank items are found nowhere.  Repeated rows
+    give one result for each pair of ids.
     """
     items = benchmark.select("item_id", word_shingles(F.col("text")).alias("item")).where("item is not null").distinct()
     minima = stored(item_minima(items, percent))
     texts = docs.select("doc_id", word_shingles(F.col("text")).alias("shingles")).where("shingles is not null")
     hits = texts.select("doc_id", "shingles", F.explode("shingles").alias("minimum")).join(small_side(minima), "minimum")
     found = F.size(F.array_intersect("item", "shingles"))
-    return (hits.select("doc_id", "item_id", F.size("item").alias("item_shingles"), found.alias("found_shingles"))
-            .where(F.col("found_shingles") * 100 >= F.col("item_shingles") * percent)
-            .groupBy("doc_id", "item_id").agg(F.max("item_shingles").alias("item_shingles"),
-                                              F.max("found_shingles").alias("found_shingles")))
+    inside = (hits.select("doc_id", "item_id", F.size("item").alias("item_shingles"), found.alias("found_shingles"))
+              .where(F.col("found_shingles") * 100 >= F.col("item_shingles") * percent))
+    short = short_item_hits(docs, benchmark) if short_items else None
+    if short is not None:
+        inside = inside.unionByName(short.select("*", F.lit(1).alias("item_shingles"), F.lit(1).alias("found_shingles")))
+    return (inside.groupBy("doc_id", "item_id").agg(
+        F.max("item_shingles").alias("item_shingles"), F.max("found_shingles").alias("found_shingles")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that contain no test item, with all their columns."""
-    dirty = contaminated_documents(docs, benchmark, **options).select("doc_id").distinct()
+    """The documents that contain no test item, with all their columns.
+
+    Items of under five words are common phrases, so no document is dropped for them unless ``short_items`` is on.
+    """
+    dirty = contaminated_documents(docs, benchmark, **{"short_items": False, **options}).select("doc_id").distinct()
     return docs.join(dirty, "doc_id", "left_anti")

@@ -88,6 +88,14 @@ def test_contamination_matches_brute_force(spark, sf0001, documents):
     assert drop_contaminated(docs, items).where("doc_id = 802").isEmpty()
 
 
+def test_short_items_are_found_as_whole_sequences(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "in  New york"), (3, " "), (4, None), (5, "a b c d")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "paris"), (2, "once in new\nYork and Paris"), (3, "new in york"), (4, ""), (5, "x a b c d")], "doc_id bigint, text string")
+    got = sorted(map(tuple, contaminated_documents(docs, items).collect()))
+    assert got == [(1, 1, 1, 1), (2, 1, 1, 1), (2, 2, 1, 1), (5, 5, 1, 1)]
+    assert drop_contaminated(docs, items).count() == 5
+
+
 def test_hidden_words_are_read(spark):
     corpus = spark.createDataFrame([("the idiot and the clown said that this trash is not for the moron in the street " * 20,)], "text string")
     restorer = Restorer(letter_model(corpus))
