@@ -4,8 +4,9 @@ Strong patterns (an assignment to a password or token, an access key, a long
 hexadecimal string) always count.  Weaker parts of a credential - an account
 name, a random-looking string, the address of a service - mean little alone.
 An interval join links them: around each weak part lies a scope, and the part
-is reported only if the scope holds the parts that complete it.  The join runs
-as a range window over one text's parts, so no pairs are built.
+is reported only if the scope touches the parts that complete it.  The join runs
+as running extremes over one text's parts - the last end so far and the next
+start - so no pairs are built.
 """
 
 from __future__ import annotations
@@ -48,10 +49,15 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = numbered.select(*keys, F.explode_outer(spans).alias("span"))
     parts = placed(rows, keys)
-    around = Window.partitionBy(*keys).orderBy("start").rangeBetween(-scope, scope)
+    # The second window runs backwards, as Spark computes windows up to the last row anew for every row.
+    so_far = Window.partitionBy(*keys).orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = Window.partitionBy(*keys).orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
     def nearby(*kinds: str):
-        return F.coalesce(F.max(F.col("kept") & F.col("kind").isin(*kinds)).over(around), F.lit(False))
+        part = F.col("kept") & F.col("kind").isin(*kinds)
+        last_end, next_start = F.max(F.when(part, F.col("stop"))).over(so_far), F.min(F.when(part, F.col("start"))).over(from_here)
+        return (F.coalesce(last_end >= F.col("start") - scope, F.lit(False))
+                | F.coalesce(next_start <= F.col("stop") + scope, F.lit(False)))
 
     secret, user, service = nearby("assign", "hex", "random"), nearby("identifier", "access"), nearby("endpoint")
     complete = (F.when(F.col("kind") == "identifier", secret).when(F.col("kind") == "random", user)
