@@ -13,6 +13,9 @@ Each module holds one operator over a table of documents or web pages, as a
 * ``licenses``: licence text found with a generalised suffix automaton
 * ``html_content``: main text of web pages by belief propagation on the DOM
 * ``privacy``: personal data and the terms that reveal it
+* ``fingerprints``: SimHash fingerprints and all others within a Hamming radius
+* ``hard_negatives``: hard negatives from embeddings with an inverted multi-index
+* ``alignment``: where the tokens of two vocabularies end together
 
 ``corpus_jobs`` applies them to a folder of tables.
 """

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (compression_quality, contamination, html_content, licenses, near_duplicates, packing, privacy, secrets,
-                           toxicity, warc)
+from cartwheel.llm import (alignment, compression_quality, contamination, html_content, licenses, near_duplicates, packing, privacy,
+                           secrets, toxicity, warc)
 from cartwheel.runtime import checkpoint_root
 from cartwheel.sources.tables import read_named
 
@@ -73,3 +73,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of personal data, and of terms that reveal it, in every document."""
     found = privacy.find_personal_data(read_named(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    found = alignment.align_tokenizers(read_named(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

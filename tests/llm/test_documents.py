@@ -148,10 +148,9 @@ def test_toxicity_without_labels_or_rows(spark):
 
 def test_packing_is_an_exact_round_trip(spark, tmp_path, documents):
     import os
-    odd = [(900, None), (901, ""), (902, "  two  spaces \n \n x "), (903, "a <|endoftext|> b's"), (904, "word " * 5000), (904, "word"), (None, " x　y")]
+    odd = [(900, None), (901, ""), (902, "  two  spaces \n \n x "), (903, "a <|endoftext|> b's"), (904, "word " * 5000), (904, "word"), (905, "<|endoftext|> x <|endoftext|><|endoftext|>"), (None, " x　y")]
     docs = documents.select("doc_id", "text").unionByName(spark.createDataFrame(odd, "doc_id bigint, text string"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = Counter((r.doc_id, *tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1) for r in docs.collect())
     sequences, parts = defaultdict(list), defaultdict(list)
     for r in pack_documents(docs).collect():
