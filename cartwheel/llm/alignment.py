@@ -8,7 +8,7 @@ each range becomes a fragment in a task of its own, and a tree of joins reduces
 
 Both vocabularies keep a single space between two other characters as the start of
 a token.  A text can therefore be cut there without changing any token, and the
-fragment of each word is worked out once and remembered.
+groups of each word are worked out once and remembered.
 """
 
 from __future__ import annotations
@@ -99,40 +99,63 @@ def fragment(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> Fragment:
 
 
 class Aligner(dict):
-    """Complete groups of words with the space before them: ``(groups, links, n_a, n_b)``, or nothing if bytes differ."""
+    """Complete groups of words with the space before them: ``(groups, links, n_a, n_b)``, or nothing if the pieces spell another text."""
 
     def __init__(self, tokenizer_dir: str):
-        self.bytewise = byte_vocabulary(os.path.join(tokenizer_dir, VOCABULARY))
-        self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECES))
-        self.bytes_a = [self.bytewise.decode_single_token_bytes(i) for i in range(self.bytewise.n_vocab)]
-        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        self.bytes_b = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
-                        for i, name in enumerate(names)]
-
-    def __missing__(self, word: str):
-        if len(self) >= REMEMBERED_WORDS:
+        self.encode_a = byte_vocabulary(os.path.join(tokenizer_dir, VOCABULARY))
+        self.encode_b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECES))
+        pieces = [self.encode_b.id_to_piece(i) for i in range(self.encode_b.get_piece_size())]
+        self.spelled = [bytes([int(name[3:5], 16)]) if self.encode_b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(pieces)]
+        self.length_a = np.array([len(self.encode_a.decode_single_token_bytes(i)) for i in range(self.encode_a.n_vocab)])
+        self.length_b = np.array([len(text) for text in self.spelled])
+        self.decimal = np.array([str(i) for i in range(max(len(self.length_a), len(self.length_b)))], object)
+
+    def learn(self, words: set[str]) -> None:
+        """Remember words that are new."""
+        if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
-        ids = self.bytewise.encode_ordinary(" " + word), self.pieces.encode(word)
-        known, ends = (self.bytes_a, self.bytes_b), ([], [])
-        for side in (0, 1):
-            at = 0
-            for token in ids[side]:
-                at += len(known[side][token])
-                ends[side].append((token, at))
-        text = (" " + word).encode()
-        if any(b"".join([known[side][token] for token in ids[side]]) != text for side in (0, 1)):
-            self[word] = None
-            return None
-        whole = fragment(*ends)
-        self[word] = found = (_joined(b";", whole.head_a + b"|" + whole.head_b, whole.groups), whole.links, whole.n_a, whole.n_b)
-        return found
+        new = [word for word in words if word not in self]
+        if new:
+            self.update(zip(new, self.worked_out(new)))
+
+    def worked_out(self, words: list[str]) -> list:
+        """``(groups, links, n_a, n_b)`` of each word, all encoded as one text; nothing for words that are spelled differently."""
+        text = " ".join(words)
+        b = self.encode_b.encode(text)
+        if b"".join([self.spelled[token] for token in b]) != (" " + text).encode():
+            return [None] if len(words) == 1 else [found for word in words for found in self.worked_out([word])]
+        a, b = np.array(self.encode_a.encode_ordinary(" " + text)), np.array(b)
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        # Last tokens of each group in either sequence.
+        other = np.searchsorted(ends_b, ends_a)
+        last_a = np.flatnonzero(ends_b[other] == ends_a)
+        last_b = other[last_a]
+        # Group by group, a's tokens and then b's, each with the sign that follows it.
+        written, signs = np.empty((len(a) + len(b), 2), object), np.full(len(a) + len(b), ",", object)
+        group_a, group_b = np.searchsorted(last_a, np.arange(len(a))), np.searchsorted(last_b, np.arange(len(b)))
+        place_a = np.arange(len(a)) + np.concatenate([[0], last_b + 1])[group_a]
+        place_b = np.arange(len(b)) + last_a[group_b] + 1
+        signs[place_a[last_a]], signs[place_b[last_b]] = "|", ";"
+        groups_to = np.searchsorted(ends_a[last_a], word_ends, "right")
+        signs[place_b[last_b[groups_to - 1]]] = "\n"
+        written[place_a, 0], written[place_b, 0], written[:, 1] = self.decimal[a], self.decimal[b], signs
+        groups = "".join(written.ravel().tolist()).encode().split(b"\n")
+        links = (a[last_a] * PAIR + b[last_b]).astype("<i4").tobytes()
+        counts = [np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0).tolist() for ends in (ends_a, ends_b)]
+        stops = (groups_to * 4).tolist()
+        return list(zip(groups, [links[start:stop] for start, stop in zip([0, *stops], stops)], *counts))
 
     def range_of(self, text: str | None) -> Fragment:
         """The fragment of a text, or of a range of it that starts and ends at a cut."""
         if not text:
             return Fragment(valid=text is not None)
-        simple = not _WIDE_SPACE.search(text) and text[0] != " " and text[-1] != " "
-        words = [self[word] for word in (text.split(" ") if simple else _CUT.split(text))]
+        if _WIDE_SPACE.search(text) or text[0] == " " or text[-1] == " ":
+            words = self.worked_out([text])
+        else:
+            split = text.split(" ")
+            self.learn(set(split))
+            words = [self[word] for word in split]
         if None in words:
             return Fragment(valid=False)
         groups, links, n_a, n_b = zip(*words)
