@@ -44,6 +44,20 @@ def build_session(master: str = "local[*]", app_name: str = "cartwheel",
     return spark
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application for streams that keep state per key: same settings, state in RocksDB.
+
+    Streams read the setting when they start, so other jobs of ``spark`` are not affected.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
