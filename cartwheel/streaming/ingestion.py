@@ -4,8 +4,9 @@ One ``foreachBatch`` runs the batch operators of :mod:`cartwheel.operators.inges
 on each micro-batch and writes three outputs keyed by batch id: processed
 events (the table form of the downstream stream), quarantined rejects and
 per-batch counts.  A bad record only becomes a reject; a sink error fails the
-batch, which Spark retries from the checkpoint, and the retry replaces that
-batch's partitions, so nothing is published twice.
+batch, which Spark retries from the checkpoint.  Events and messages of a batch appear
+whole and only once; the retry replaces the batch's rejects and counts.  So another stream can
+read the messages without loss or repeats, such as the session features.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.time import utc_day
 from cartwheel.operators import ingest
-from cartwheel.sources.sinks import read_batch, write_batch
+from cartwheel.sources.sinks import publish_batch, read_batch, write_batch
 
 
 def make_batch_writer(events_path: str, topic_path: str, quarantine_path: str, counts_path: str):
@@ -23,10 +24,10 @@ def make_batch_writer(events_path: str, topic_path: str, quarantine_path: str, c
         checked = ingest.check_records(batch).persist()
         try:
             processed = ingest.processed_events(checked)
-            write_batch(processed, events_path, batch_id)
+            publish_batch(processed, events_path, batch_id)
             # Messages are built from the rows just written, so they carry the same ids and clock.
             written = read_batch(batch.sparkSession, events_path, batch_id, processed.schema)
-            write_batch(ingest.to_messages(written), topic_path, batch_id)
+            publish_batch(ingest.to_messages(written), topic_path, batch_id)
             rejects = checked.filter(~F.col("is_valid")).select(
                 "sequence_number", "arrival_timestamp", "data", "reject_reason",
                 ingest.reject_class(F.col("reject_reason")).alias("reject_class"))
