@@ -86,7 +86,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _latest_log(spark: SparkSession, path: str, view: FeatureView) -> UpdateLog:
-    return UpdateLog(spark, path, lambda rows: latest_per_key(rows, view, tie_break=("_batch",)))
+    return UpdateLog(spark, path, [view.key], lambda rows: latest_per_key(rows, view, tie_break=("_batch",)))
 
 
 def read_latest(spark: SparkSession, path: str, view: FeatureView) -> DataFrame:

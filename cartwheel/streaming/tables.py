@@ -18,7 +18,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.keys = keys
-        self.log = UpdateLog(spark, path, self._newest)
+        self.log = UpdateLog(spark, path, keys, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         cols = [c for c in rows.columns if c not in self.keys]

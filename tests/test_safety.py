@@ -55,12 +55,26 @@ def test_a_merge_that_stops_before_its_commit_loses_no_key(spark, tmp_path):
 
 
 def test_a_compacted_log_reads_the_same(spark, tmp_path):
-    log = UpdateLog(spark, str(tmp_path / "log"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), compact_after=3)
+    log = UpdateLog(spark, str(tmp_path / "log"), ["k"], lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), compact_after=3)
     assert log.read() is None
     for i in range(5):
         log.add(spark.createDataFrame([("a", i), (f"b{i}", i)], "k string, v int"))
     assert {r.k: r.v for r in log.read().collect()} == {"a": 4, **{f"b{i}": i for i in range(5)}}
-    assert len(log._current()) < 5
+    assert all(len(entries) <= 3 for entries in log.current().values())
+
+
+def test_untouched_parts_keep_their_files(spark, tmp_path):
+    def stored():
+        return {(part, entry.folder) for part, entries in log.current().items() for entry in entries}
+
+    log = UpdateLog(spark, str(tmp_path / "log"), ["k"], lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), compact_after=5)
+    log.add(spark.range(200).select(F.col("id").cast("string").alias("k"), F.lit(0).alias("v")))
+    before = stored()
+    assert len(before) == log.parts
+    for i in range(1, 13):
+        log.add(spark.createDataFrame([("7", i)], "k string, v int"))
+    assert len(before - stored()) == 1  # only the part of that one key has a new base
+    assert {r.k: r.v for r in log.read().collect()} == {str(i): 12 if i == 7 else 0 for i in range(200)}
 
 
 def test_one_extreme_value_is_part_of_the_distance(spark):
