@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.time import instant, utc_hour
@@ -55,12 +55,24 @@ def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
+def load_id(records: DataFrame) -> str:
+    """A name for a load that follows from its records, payloads aside: the same load has the same name when it runs again."""
+    columns = [c for c in records.columns if c != "data"]
+    rows, digest = records.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"{rows}-{digest or 0}"
+
+
+def _write_load(records: DataFrame, load: str, path: str, folders: list[str], fmt: str, **options) -> None:
+    """Write one load into a ``load=`` folder below each of its ``folders``; running it again replaces them."""
+    (records.withColumn("load", F.lit(load)).write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+     .partitionBy(*folders, "load").format(fmt).save(path))
+
+
 def quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected records partitioned by arrival hour and reject class."""
+    """Write rejected records partitioned by arrival hour and reject class.  The same rejects written again replace themselves."""
     hour_key = F.date_format(utc_hour("arrival_timestamp"), "yyyy-MM-dd'T'HH")
-    (rejects.withColumn("arrival_hour", hour_key)
-     .hint("rebalance", "arrival_hour", "reject_class")
-     .write.mode("append").partitionBy("arrival_hour", "reject_class").parquet(path))
+    _write_load(rejects.withColumn("arrival_hour", hour_key).hint("rebalance", "arrival_hour", "reject_class"), load_id(rejects), path,
+                ["arrival_hour", "reject_class"], "parquet")
 
 
 def reject_report_by_hour(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -100,21 +112,20 @@ def archive(raw: DataFrame, path: str) -> None:
 
     A record that cannot be stored as one text line (it holds a line break) is
     written instead to the ``_errors`` tree under the same hourly layout, as a
-    JSON line, so nothing is lost.
+    JSON line, so nothing is lost.  Each load has a folder of its own in every hour, and
+    archiving the same records again replaces those folders.
     """
+    hours, load, broken = ["year", "month", "day", "hour"], load_id(raw), Observation()
     parts = ingest.archive_columns(F.col("arrival_timestamp"))
     one_line = ~F.col("data").rlike("[\\r\\n]")
     # Rebalance on the hour folders: AQE packs small hours together and splits a
     # heavy hour over several tasks, so no single task writes a hot hour alone.
     laid_out = (raw.select(F.col("data"), one_line.alias("_ok"), *[c.alias(k) for k, c in parts.items()])
-                .hint("rebalance", "year", "month", "day", "hour"))
-    (laid_out.filter("_ok").select(F.col("data").alias("value"), "year", "month", "day", "hour")
-     .write.mode("append").option("compression", "gzip")
-     .partitionBy("year", "month", "day", "hour").text(path))
-    errors = laid_out.filter(~F.col("_ok"))
-    (errors.select(F.to_json(F.struct("data")).alias("value"), "year", "month", "day", "hour")
-     .write.mode("append").option("compression", "gzip")
-     .partitionBy("year", "month", "day", "hour").text(f"{path}/_errors"))
+                .observe(broken, F.count_if(~F.col("_ok")).alias("records")).hint("rebalance", *hours))
+    _write_load(laid_out.filter("_ok").select(F.col("data").alias("value"), *hours), load, path, hours, "text", compression="gzip")
+    if broken.get["records"]:
+        errors = laid_out.filter(~F.col("_ok")).select(F.to_json(F.struct("data")).alias("value"), *hours)
+        _write_load(errors, load, f"{path}/_errors", hours, "text", compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -145,9 +156,8 @@ def backfill(spark: SparkSession, archive_path: str, start, end, quarantine_path
         (key >= F.lit(_hour_key(start))) & (key < F.lit(_hour_key(end))))
     checked = ingest.check_records(lines, "value")
     if quarantine_path:
-        (checked.filter(~F.col("is_valid"))
-         .select(F.col("value").alias("data"), "reject_reason", "year", "month", "day", "hour")
-         .write.mode("append").partitionBy("year", "month", "day", "hour").parquet(quarantine_path))
+        rejects = checked.filter(~F.col("is_valid")).select(F.col("value").alias("data"), "reject_reason", "year", "month", "day", "hour")
+        _write_load(rejects, f"backfill-{_hour_key(start)}-{_hour_key(end)}", quarantine_path, ["year", "month", "day", "hour"], "parquet")
     return ingest.processed_events(checked, clock)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import backfill, drift, evaluation, ingest, model, store, user_features
+from cartwheel.plans import ingestion
 from cartwheel.sources.update_log import UpdateLog
 from cartwheel.streaming.ingestion import make_batch_writer
 
@@ -122,3 +123,18 @@ def test_many_categories_can_be_trained_on(spark):
                                    *[F.lit(1.0).alias(c) for c in model.NUMERIC_FEATURES])
     result, *_ = model.train(rows, F.col("id") % 5 == 0, max_trees=2)
     assert result.trees >= 1
+
+
+def test_archive_and_quarantine_can_run_again(spark, tmp_path):
+    raw = records(spark, [json.dumps(EVENT), "nonsense", "{}"]).unionByName(
+        spark.createDataFrame([("9", datetime(2026, 1, 1, 5, tzinfo=UTC), "two\nlines")], "sequence_number string, arrival_timestamp timestamp, data string"))
+    archived, rejected = str(tmp_path / "archive"), str(tmp_path / "quarantine")
+    _, rejects = ingest.ingest(raw)
+    for _ in range(2):
+        ingestion.archive(raw, archived)
+        ingestion.quarantine(rejects, rejected)
+    assert ingestion.read_archive(spark, archived).count() == 3 and spark.read.text(f"{archived}/_errors").count() == 1
+    assert spark.read.parquet(rejected).count() == 3
+    # Another load of the same hour adds to it.
+    ingestion.archive(raw.where("sequence_number = '0'").withColumn("sequence_number", F.lit("10")), archived)
+    assert ingestion.read_archive(spark, archived).count() == 4
