@@ -8,15 +8,15 @@ therefore one contiguous slice of the table, and a signature is the minimum of
 the document's slices.
 
 Signatures are cut into bands.  Documents that agree on a band share a bucket.
-Buckets are searched by rounds of leaders instead of all pairs: a leader is
-compared with the members that are not yet connected with it, and then leaves
-the bucket.  Leaders are the documents with the most company in all their
-buckets, which for copies of one text is the text closest to all.  A bucket is
-done when its members are one component, so a group of thousands of copies costs
-one comparison for each copy and still no link between two members of a bucket
-is lost.  Documents that share a passage but little else may fill a bucket too;
-one bit of each coordinate of longer signatures tells them apart before any sets are
-fetched.  Every link is confirmed on the full shingle sets.
+Instead of all pairs, a bucket is searched in turns.  In each turn every component in it
+sends one member, drawn anew, which meets two others: the member of the
+largest component and one drawn at random.  So a turn makes two pairs for each component in a
+bucket at most, a group of thousands of copies soon counts as one, and two similar
+documents, which share about ten buckets, meet again and again.  One bit of each coordinate tells most
+unlike pairs apart before any sets are fetched, and every link is confirmed on the full shingle sets.
+
+Where many documents share a passage but little else, buckets stay full of separate
+components.  Their members go through longer bands, which such documents rarely share.
 """
 
 from __future__ import annotations
@@ -27,18 +27,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import discard, small_side, stored
+from cartwheel.llm.tables import discard, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
-#: A pair of just that similarity shares no band once in 60,000 times; long bands keep chance partners out.
-BANDS = 56
-ROWS_PER_BAND = 6
-RING = 1 << 18
-#: Members of a bucket that is still open after its first leader get longer signatures, of which one bit a coordinate is
-#: kept.  A pair of just the least similarity agrees in less than this share of them about once in 15,000 times.
-LONG_SIGNATURE = 4096
-LEAST_AGREEMENT = 0.855
+#: A pair of just that similarity shares no band once in 60,000 times.
+BANDS, ROWS_PER_BAND = 56, 6
+#: Bands for members of buckets that stay open.  Documents with half of that similarity share one in 100,000 times.
+LONG_BANDS, ROWS_PER_LONG_BAND = 112, 12
+#: Turns without a new link after which a search ends, and components that two pairs each cover anyway.
+IDLE_TURNS, FEW_COMPONENTS = 2, 3
+#: Places of the first permutation.  Texts with more shingles than a tenth of it get chance partners, which the later tests remove.
+RING = 1 << 22
+#: Coordinates whose lowest bits are compared first.  A pair of just the least similarity differs in more of them once in 1,000 times.
+COMPARED_BITS, MOST_DIFFERENT = 320, 60
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -84,22 +86,10 @@ def signature(hashes: np.ndarray, windows: np.ndarray, ring: int = RING) -> np.n
     return lowest
 
 
-def _lowest_bits(coordinates: np.ndarray) -> np.ndarray:
-    """The lowest bit of every coordinate, 64 coordinates in each number."""
-    return np.packbits((coordinates & 1).astype(np.uint8)).view(np.int64)
-
-
-def _agree(a: Column, b: Column) -> Column:
-    """Whether two packed signatures agree well enough (written out term by term, so that Spark compiles it)."""
-    terms = [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(LONG_SIGNATURE // 64)]
-    return sum(terms[1:], terms[0]) <= int(LONG_SIGNATURE * (1 - LEAST_AGREEMENT))
-
-
-def _long_signatures(batches):
-    windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(LONG_SIGNATURE), LONG_SIGNATURE)
-    for batch in batches:
-        bits = [_lowest_bits(signature(row.values.to_numpy().view(np.uint64), windows)) for row in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64()))], ["class_id", "bits"])
+def _alike(a: Column, b: Column) -> Column:
+    """Whether the lowest bits of two signatures agree well enough."""
+    different = [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(COMPARED_BITS // 64)]
+    return sum(different[1:], different[0]) <= MOST_DIFFERENT
 
 
 def _sketcher(bands: int, rows: int):
@@ -107,23 +97,25 @@ def _sketcher(bands: int, rows: int):
         windows = np.lib.stride_tricks.sliding_window_view(ring_ranks(bands * rows), bands * rows)
         lane = np.arange(bands, dtype=np.uint64)
         for batch in batches:
-            sizes, low, high, keys = [], [], [], []
+            sizes, low, high, keys, bits = [], [], [], [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py())
                 sizes.append(len(hashes))
                 if not len(hashes):
-                    low.append(0), high.append(0), keys.append(None)
+                    low.append(0), high.append(0), keys.append(None), bits.append(None)
                     continue
                 whole = xxhash.xxh3_128_intdigest(hashes.tobytes())
                 low.append((whole & (2**64 - 1)) - 2**63)
                 high.append((whole >> 64) - 2**63)
-                key = scrambled(lane)
-                for column in signature(hashes, windows).reshape(bands, rows).T:
+                key, coordinates = scrambled(lane), signature(hashes, windows)
+                for column in coordinates.reshape(bands, rows).T:
                     key = scrambled(key + column)
                 keys.append(key.view(np.int64))
+                bits.append(np.packbits((coordinates[:COMPARED_BITS] & 1).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_low", "set_high", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_low", "set_high", "keys", "bits"])
     return sketch
 
 
@@ -164,18 +156,69 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """The rows of ``pairs`` (``a, b`` and more) whose full shingle sets are similar enough."""
     in_pairs = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    needed = sets.join(small_side(in_pairs), "doc_id", "left_semi")
-    right = pairs.join(needed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    both = right.join(needed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    similar = stored(both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-                     .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
+    needed = sets.join(in_pairs, "doc_id", "left_semi")
+    right = pairs.join(needed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+    both = right.join(needed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    similar = stored(both.select(*pairs.columns, shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
+                     .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select(*pairs.columns))
     discard(in_pairs)
     return similar
 
 
+def _meetings(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one turn with their components ``of_a, of_b``: two at most for each component in a bucket."""
+    member = F.struct("class_id", "size", "bits", "component")
+    drawn = members.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.max("weight").alias("weight"),
+                                                       F.max_by(member, F.xxhash64("class_id", F.lit(turn))).alias("member"))
+    # At first, the member with the most company leads, for copies of one text the text closest to all.
+    leaders = drawn.groupBy("bucket").agg(
+        F.max_by("member", F.struct("members", "weight", "component")).alias("first"),
+        F.max_by("member", F.xxhash64("component", "bucket", F.lit(turn))).alias("second"))
+    met = drawn.select("bucket", "member").join(leaders, "bucket")
+    pairs = []
+    for leader in ("first", "second"):
+        sizes = F.col("member.size"), F.col(f"{leader}.size")
+        fit = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & _alike(F.col("member.bits"), F.col(f"{leader}.bits"))
+        ends = F.array_sort(F.array(*[F.struct(f"{side}.class_id", f"{side}.component") for side in ("member", leader)]))
+        pairs.append(F.when((F.col("member.component") != F.col(f"{leader}.component")) & fit, ends))
+    return (met.select(F.explode(F.array_compact(F.array(*pairs))).alias("ends"))
+            .select(F.col("ends")[0].class_id.alias("a"), F.col("ends")[1].class_id.alias("b"), F.col("ends")[0].component.alias("of_a"),
+                    F.col("ends")[1].component.alias("of_b")).distinct())
+
+
+def _moved(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with components that merged into another replaced by it."""
+    moves = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return rows.join(moves, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+
+
+def _open(members: DataFrame, few: int = 1) -> DataFrame:
+    """Members of buckets with more than ``few`` components."""
+    crowded = members.groupBy("bucket", "component").count().groupBy("bucket").count().where(F.col("count") > few).select("bucket")
+    return members.join(crowded, "bucket", "left_semi")
+
+
+def _searched(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Search all buckets in turns; returns what is left open and the new ``class_id, component`` table."""
+    turn = idle = 0
+    while idle < IDLE_TURNS and not members.isEmpty():
+        pairs = stored(_meetings(members, turn, percent))
+        found = _confirmed(pairs, sets, percent)
+        merged = components(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+        discard(pairs, found)
+        turn, idle = turn + 1, idle + 1
+        if not merged.isEmpty():
+            idle = 0
+            earlier = members, roots
+            members, roots = stored(_open(_moved(members, merged))), stored(_moved(roots, merged))
+            discard(*earlier)
+        discard(merged)
+    return members, roots
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT, bands: int = BANDS,
                           rows: int = ROWS_PER_BAND) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
@@ -188,70 +231,44 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     separate rows of one document.  A null id is linked with nothing and kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = stored(texts.mapInArrow(
-        _sketcher(bands, rows), "doc_id bigint, n_shingles bigint, set_low bigint, set_high bigint, keys array<bigint>"))
+    sketch = "doc_id bigint, n_shingles bigint, set_low bigint, set_high bigint, keys array<bigint>, bits array<bigint>"
+    sketches = stored(texts.mapInArrow(_sketcher(bands, rows), sketch))
     present = sketches.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one class, known by its smallest document.
     of_set = present.groupBy("set_low", "set_high")
-    members = of_set.agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")).select(
-        "class_id", "size", F.explode("keys").alias("bucket"))
-    company = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
-    met = stored(members.join(company, "bucket"))
-    met_by_class = stored(met.groupBy("class_id").agg(F.sum("company").alias("weight")))
-    open_members = stored(met.drop("company").join(met_by_class, "class_id").withColumn("component", F.col("class_id")))
-    discard(met)
-
-    candidates = met_by_class.select(F.col("class_id").alias("doc_id"))
-    sets = stored(texts.join(small_side(candidates), "doc_id").mapInArrow(_hash_sets, "doc_id bigint, shingles array<bigint>"))
-    discard(met_by_class)
-    roots, leaders_each = None, 1
-    while not open_members.isEmpty():
-        # One leader for each hash class of the bucket's members; the number of hash classes grows.
-        own = [c for c in ("class_id", "size", "component", "bits") if c in open_members.columns]
-        leaders = stored(open_members.groupBy("bucket", F.pmod(F.xxhash64("class_id"), F.lit(leaders_each)).alias("part")).agg(
-            F.max_by(F.struct(*own), F.struct("weight", "class_id")).alias("leader")).select("bucket", "leader"))
-        close = F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * percent
-        if "bits" in own:
-            close &= _agree(F.col("bits"), F.col("leader.bits"))
-        pairs = stored(open_members.alias("m").join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & close
-                                                    & (F.col("component") != F.col("leader.component")))
-                       .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
-                       .distinct())
-        found = _confirmed(pairs, sets, percent)
-        if roots is None:
-            roots = components(found)
-        elif not found.isEmpty():
-            # Earlier components come in as one link for each of their members.
-            earlier, roots = roots, components(found.unionByName(roots.toDF("a", "b")))
-            discard(earlier)
-        rest = stored(open_members.join(leaders.select("bucket", F.col("leader.class_id").alias("class_id")),
-                                        ["bucket", "class_id"], "left_anti").drop("component")
-                      .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
-                      .withColumn("component", F.coalesce("component", "class_id")))
-        discard(open_members, leaders, pairs, found)
-        mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_members = stored(rest.join(mixed.where("low < high").select("bucket"), "bucket"))
-        discard(rest)
-        if "bits" not in own:
-            short = open_members
-            still = short.select(F.col("class_id").alias("doc_id")).distinct()
-            longer = sets.join(still, "doc_id", "left_semi").mapInArrow(_long_signatures, "class_id bigint, bits array<bigint>")
-            open_members = stored(short.join(longer.dropDuplicates(["class_id"]), "class_id"))
-            discard(short)
-        # What one leader leaves open is mostly texts that share a passage: few links are left, so fewer, wider rounds.
-        leaders_each *= 64
-    discard(open_members, sets)
-
-    class_of = of_set.agg(F.min("doc_id").alias("class_id"))
-    if roots is not None:
-        class_of = class_of.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
-    else:
-        class_of = class_of.withColumn("component", F.col("class_id"))
+    classes = of_set.agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"),
+                         F.first("bits").alias("bits"))
+
+    def in_buckets(table: DataFrame) -> DataFrame:
+        """One row for each class and bucket that it shares with others; ``weight`` is its company in all of them."""
+        placed = table.select("class_id", "component", F.explode("keys").alias("bucket"))
+        company = placed.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+        met = stored(placed.join(company, "bucket"))
+        about = table.select("class_id", "size", "bits").join(met.groupBy("class_id").agg(F.sum("company").alias("weight")), "class_id")
+        members = stored(met.drop("company").join(about, "class_id"))
+        discard(met)
+        return members
+
+    members = in_buckets(classes.withColumn("component", F.col("class_id")))
+    roots = stored(members.select("class_id", "component").distinct())
+    sets = stored(texts.join(roots.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+                  .mapInArrow(_hash_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]))
+    members, roots = _searched(members, roots, sets, percent)
+    crowded = stored(_open(members, FEW_COMPONENTS).select("class_id").distinct())
+    discard(members)
+    if not crowded.isEmpty():
+        again = texts.join(crowded.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+            _sketcher(LONG_BANDS, ROWS_PER_LONG_BAND), sketch).withColumnsRenamed({"doc_id": "class_id", "n_shingles": "size"})
+        members, roots = _searched(in_buckets(again.join(roots, "class_id")), roots, sets, percent)
+        discard(members)
+    discard(crowded, sets)
+
+    class_of = of_set.agg(F.min("doc_id").alias("class_id")).join(roots, "class_id", "left")
     grouped = sketches.join(class_of, ["set_low", "set_high"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class_id", "doc_id")).otherwise(F.col("doc_id"))
     groups = stored(grouped.select("doc_id", "n_shingles", component.alias("component_id"))
                     .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
-    discard(sketches, *([] if roots is None else [roots]))
+    discard(sketches, roots)
     return groups
 
 
