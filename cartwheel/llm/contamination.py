@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import lower_ascii, small_side, stored
+from cartwheel.llm.tables import lower_ascii, stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT_PERCENT = 75
@@ -34,7 +34,7 @@ def word_shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
 
 
 def item_minima(items: DataFrame, percent: int) -> DataFrame:
-    """``minimum, item_id, item`` rows: the lowest shingles of each item under a random order.
+    """``minimum, item_id`` rows: the lowest shingles of each item under a random order.
 
     An item of ``n`` shingles may lack ``n - ceil(n * percent / 100)`` of them.
     The partition of items with up to ``n`` shingles takes one more than that,
@@ -43,8 +43,8 @@ def item_minima(items: DataFrame, percent: int) -> DataFrame:
     sized = items.withColumn("partition_size", F.pow(F.lit(2), F.ceil(F.log2(F.size("item")))).cast("int"))
     missing = F.col("partition_size") - F.ceil(F.col("partition_size") * percent / 100)
     ordered = F.array_sort(F.transform("item", lambda s: F.struct(F.xxhash64(s).alias("rank"), s.alias("shingle"))))
-    return sized.select("item_id", "item", F.explode(F.slice(ordered, F.lit(1), (missing + 1).cast("int"))).alias("low")).select(
-        F.col("low.shingle").alias("minimum"), "item_id", "item")
+    return sized.select("item_id", F.explode(F.slice(ordered, F.lit(1), (missing + 1).cast("int"))).alias("low")).select(
+        F.col("low.shingle").alias("minimum"), "item_id").distinct()
 
 
 def short_item_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
@@ -58,7 +58,7 @@ def short_item_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
     if not found:
         return None
     sequences = F.flatten(F.array(*[F.coalesce(word_shingles(text, n), F.array().cast("array<bigint>")) for n in found]))
-    return docs.select("doc_id", F.explode(sequences).alias("sequence")).join(small_side(short), "sequence").select("doc_id", "item_id")
+    return docs.select("doc_id", F.explode(sequences).alias("sequence")).join(short, "sequence").select("doc_id", "item_id")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, percent: int = MIN_CONTAINMENT_PERCENT,
@@ -72,10 +72,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, percent: int =
     ``short_items`` is off.  Null and blank items are found nowhere.  Repeated rows
     give one result for each pair of ids.
     """
-    items = benchmark.select("item_id", word_shingles(F.col("text")).alias("item")).where("item is not null").distinct()
+    # Both stored tables have a known size in bytes, by which Spark decides whether to broadcast them.
+    items = stored(benchmark.select("item_id", word_shingles(F.col("text")).alias("item")).where("item is not null").distinct())
     minima = stored(item_minima(items, percent))
     texts = docs.select("doc_id", word_shingles(F.col("text")).alias("shingles")).where("shingles is not null")
-    hits = texts.select("doc_id", "shingles", F.explode("shingles").alias("minimum")).join(small_side(minima), "minimum")
+    hits = texts.select("doc_id", "shingles", F.explode("shingles").alias("minimum")).join(minima, "minimum").join(items, "item_id")
     found = F.size(F.array_intersect("item", "shingles"))
     inside = (hits.select("doc_id", "item_id", F.size("item").alias("item_shingles"), found.alias("found_shingles"))
               .where(F.col("found_shingles") * 100 >= F.col("item_shingles") * percent))

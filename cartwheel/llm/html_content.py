@@ -6,6 +6,7 @@ other, and a child tends to be what its parent is, unless it is a part of the ki
 articles, such as a menu or an advert.  On a tree the sum-product
 algorithm is exact: one pass from the leaves up and one back down give the
 probability of content for each node, given the whole page.
+What lies inside a menu, form or comment has potentials of its own: it is hardly ever content unless the whole part is.
 
 The potentials are counts over labelled pages.  Pages that mark their article
 label themselves; a few hand-labelled pages cover parts that such pages may lack.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -38,6 +40,8 @@ UNSEEN = {"script", "style", "head", "title", "noscript", "template", "svg", "if
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "tbody", "thead", "div", "section", "article"}
+#: Nodes that are a menu, form, comment or the like, nodes anywhere inside one, and all others.
+KINDS = ("aside", "inside", "plain")
 MAIN_TAGS = {"article", "main"}
 #: Elements and class names that never belong to an article, for labelling pages.
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
@@ -60,8 +64,8 @@ SAMPLE_TEXT = "A sentence of the kind that an article is made of, with a few cla
 SAMPLE_WEIGHT = 50
 
 
-#: A comment, a tag with its attributes, or another declaration.
-MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>?)""", re.S)
+#: A comment, a tag with its attributes, or another declaration.  An unclosed tag ends at the next one, so broken pages take linear time.
+MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([A-Za-z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>?)""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 RAW = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "title", "textarea", "noscript", "iframe")}
 
@@ -75,6 +79,7 @@ class PageTree:
 
     def __init__(self, html: str):
         self.parents, self.features, self.blocks, self.marked, self.kinds = [-1], [("tag page",)], {}, [False], ["plain"]
+        self.open_names = Counter()
         self.open = [("", 0, False)]  # element name, its block node, whether it lies in something never shown
         self.barred = [False]
         self.pieces, self.linked, self.links = [], 0, 0
@@ -107,8 +112,8 @@ class PageTree:
             self.blocks[len(self.parents) - 1] = text
         self.pieces, self.linked = [], 0
 
-    def _node(self, parent: int, features: tuple, marked: bool, barred: bool, kind: str = "plain") -> None:
-        self.kinds.append(kind)
+    def _node(self, parent: int, features: tuple, marked: bool, barred: bool, aside: bool = False) -> None:
+        self.kinds.append("aside" if aside else "inside" if self.barred[parent] else "plain")
         self.parents.append(parent)
         self.features.append(features)
         self.marked.append(marked)
@@ -119,6 +124,7 @@ class PageTree:
         if any(name not in INLINE for name, *_ in self.open[depth:]):
             self._flush()
         self.links -= sum(name == "a" for name, *_ in self.open[depth:])
+        self.open_names.subtract(name for name, *_ in self.open[depth:])
         del self.open[depth:]
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -131,7 +137,7 @@ class PageTree:
             return
         if tag in INLINE:
             self.links += tag == "a"
-            self.open.append((tag, parent, hidden))
+            self._push(tag, parent, hidden)
             return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
@@ -149,10 +155,16 @@ class PageTree:
         aside = tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
         barred = self.barred[parent] or aside
         self._node(parent, (f"tag {tag}", *(f"name {n}" for n in sorted(names))), (self.marked[parent] or main) and not barred, barred,
-                   "aside" if aside else "plain")
-        self.open.append((tag, len(self.parents) - 1, hidden or tag in UNSEEN))
+                   aside)
+        self._push(tag, len(self.parents) - 1, hidden or tag in UNSEEN)
+
+    def _push(self, tag: str, node: int, hidden: bool) -> None:
+        self.open.append((tag, node, hidden))
+        self.open_names[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
+        if not self.open_names[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name == tag:
@@ -183,7 +195,7 @@ def count_potentials(tree: PageTree, counts: dict, weight: int = 1) -> None:
 
 def content_probabilities(tree: PageTree, potentials: dict) -> list[float]:
     """Probability of content for every node, by sum-product message passing."""
-    chances = {kind: (potentials[f"{kind} below 1"], potentials[f"{kind} below 0"]) for kind in ("plain", "aside")}
+    chances = {kind: (potentials[f"{kind} below 1"], potentials[f"{kind} below 0"]) for kind in KINDS}
     own = [math.exp(max(-25.0, min(25.0, sum(potentials.get(f, 0.0) for f in features)))) for features in tree.features]
     # Messages are odds of content to not content; up[i] is what node i tells its parent.
     inside, up = own[:], [1.0] * len(own)
@@ -234,9 +246,11 @@ def learn_potentials(pages: DataFrame, most_pages: int = MOST_LABELLED_PAGES) ->
         counts.setdefault(f"tag {tag}", [0, 0])[1] += SAMPLE_WEIGHT
     other, content = counts["all"]
     potentials = {f: math.log((c + 0.5) / (content + 1)) - math.log((o + 0.5) / (other + 1)) for f, (o, c) in counts.items()}
-    for above in ("plain below 0", "plain below 1", "aside below 0", "aside below 1"):
+    for above in [f"{kind} below {label}" for kind in KINDS for label in (0, 1)]:
         o, c = counts.get(above, (0, 0))
         potentials[above] = (c + 0.5) / (o + c + 1)
+    # No labelled page has content inside a menu or form.  An article whose wrapper is only named like one holds together all the same.
+    potentials["inside below 1"] = potentials["plain below 1"]
     return potentials
 
 

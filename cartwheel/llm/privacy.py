@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.spans import matches, placed, summary, with_masks
-from cartwheel.llm.tables import small_side, stored
+from cartwheel.llm.tables import stored
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -34,6 +34,8 @@ BASE = ["email", "ip", "card", "phone"]
 REACH = 80
 #: Distinct surroundings that a term must share with one entity, and the least share of its documents.
 MIN_SURROUNDINGS, MIN_DISCLOSURE = 3, 0.5
+#: Parts into which text hashes fall; one of them shows which terms are too common.
+PARTS = 16
 
 
 def _base_spans(near: int = 0):
@@ -68,8 +70,16 @@ def revealing_terms(docs: DataFrame, min_surroundings: int = MIN_SURROUNDINGS,
     joint = (words.groupBy("entity", "term").agg(F.count_distinct("near").alias("surroundings"), F.count_distinct("text_hash").alias("joint"))
              .where(F.col("surroundings") >= min_surroundings).groupBy("term").agg(F.max("joint").alias("joint")))
     terms = stored(joint)
-    used = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-    hits = stored(used.join(small_side(terms), "term").distinct())
+
+    def words_in(texts: DataFrame) -> DataFrame:
+        return texts.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
+
+    # A term that stands in too many texts of one part of all hashes stands in too many texts.  Most terms beside an entity
+    # are common words, and this removes them before their texts are looked up.
+    part = docs.where(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == 0).select("text").distinct()
+    seen = words_in(part).groupBy("term").agg(F.count("*").alias("seen"))
+    likely = stored(terms.join(seen, "term", "left").where(F.col("joint") >= F.coalesce("seen", F.lit(0)) * min_disclosure).drop("seen"))
+    hits = stored(words_in(docs).join(likely, "term").distinct())
     strong = hits.groupBy("term").agg(F.count("*").alias("texts"), F.first("joint").alias("joint")).where(
         F.col("joint") >= F.col("texts") * min_disclosure)
     return stored(hits.join(strong.select("term"), "term").groupBy("text_hash").agg(F.collect_set("term").alias("terms")))
@@ -85,7 +95,7 @@ def find_personal_data(docs: DataFrame, **thresholds) -> DataFrame:
     """
     reveals = revealing_terms(docs, **thresholds)
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    known = texts.join(small_side(reveals), "text_hash", "left")
+    known = texts.join(reveals, "text_hash", "left")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     terms = matches(F.col("text"), "term", 4, pattern, guard=F.col("terms").isNotNull())
     keys = ["row_id", "doc_id", "text_hash"]

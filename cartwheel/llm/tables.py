@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.runtime import work_path
 
-#: Largest table, in rows, that is sent whole to every executor.
-BROADCAST_ROWS = 1_000_000
-
-
 #: Shuffle files go when their query ends, not when the driver happens to collect garbage; and expressions too long for
 #: the JVM to compile as one method (8,000 bytes) are split.
 WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -21,7 +17,10 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once into a new table in the shared checkpoint folder, where it survives lost executors."""
+    """``df`` computed once into a new table in the shared checkpoint folder, where it survives lost executors.
+
+    Spark knows the table's size in bytes, so it broadcasts it in a join only if that is small.
+    """
     spark = df.sparkSession
     before, folder = {name: spark.conf.get(name) for name in WRITE_SETTINGS}, work_path(spark, "corpus-table")
     try:
@@ -44,11 +43,6 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored table with a broadcast hint if it has at most ``most`` rows, else as it is (a shuffled join)."""
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
-
-
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case; every other character stays."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -82,3 +82,20 @@ def test_messages_give_exact_marginals(spark):
             content[node] += weight * label
     for got, sum_over_all in zip(content_probabilities(tree, potentials), content):
         assert abs(got - sum_over_all / total) < 1e-9
+
+
+def test_pages_without_an_article_element(spark):
+    """Potentials come from pages that mark their article; this one does not, and its footer and comments are only named so."""
+    page = PAGE.format(main="article")
+    plain = page.replace("article>", "div>").replace("<footer>&copy; me</footer>", '<div class="footer"><p>All rights reserved here</p></div>')
+    rows = [(i, "a", page) for i in range(30)] + [(99, "b", plain)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert texts[99] == texts[0] and texts[0].endswith("Third.")
+
+
+def test_broken_markup_takes_linear_time():
+    import time
+    begun = time.process_time()
+    for broken in ("<a ", '<a x="', "<b>", "</b>", "<div><b></i>", "<!-", "</", "<p <p '"):
+        PageTree(broken * (600_000 // len(broken)))
+    assert time.process_time() - begun < 60
