@@ -37,8 +37,10 @@ BANDS, ROWS_PER_BAND = 56, 6
 LONG_BANDS, ROWS_PER_LONG_BAND = 112, 12
 #: Turns without a new link after which a search ends, and components that two pairs each cover anyway.
 IDLE_TURNS, FEW_COMPONENTS = 2, 3
-#: Places of the first permutation.  Texts with more shingles than a tenth of it get chance partners, which the later tests remove.
-RING = 1 << 22
+#: Members of one component that stay in a bucket after a turn.
+DRAWS = 4
+#: Places of the first permutation.  Unrelated texts of half as many shingles share a band about once in a hundred pairs.
+RING = 1 << 20
 #: Coordinates whose lowest bits are compared first.  A pair of just the least similarity differs in more of them once in 1,000 times.
 COMPARED_BITS, MOST_DIFFERENT = 320, 60
 
@@ -171,11 +173,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _meetings(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of one turn with their components ``of_a, of_b``: two at most for each component in a bucket."""
     member = F.struct("class_id", "size", "bits", "component")
-    drawn = members.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.max("weight").alias("weight"),
-                                                       F.max_by(member, F.xxhash64("class_id", F.lit(turn))).alias("member"))
+    drawn = members.groupBy("bucket", "component").agg(F.max("weight").alias("weight"), F.max_by(member, F.xxhash64("class_id", F.lit(turn))).alias("member"))
     # At first, the member with the most company leads, for copies of one text the text closest to all.
     leaders = drawn.groupBy("bucket").agg(
-        F.max_by("member", F.struct("members", "weight", "component")).alias("first"),
+        F.max_by("member", F.struct("weight", "component")).alias("first"),
         F.max_by("member", F.xxhash64("component", "bucket", F.lit(turn))).alias("second"))
     met = drawn.select("bucket", "member").join(leaders, "bucket")
     pairs = []
@@ -195,9 +196,16 @@ def _moved(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return rows.join(moves, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
 
 
+def _drawn(members: DataFrame) -> DataFrame:
+    """Members that each component keeps in each bucket for later turns; the others are linked with them already."""
+    member = F.struct("class_id", "size", "bits", "weight")
+    draws = F.array(*[F.max_by(member, F.xxhash64("class_id", F.lit(f"draw {k}"))) for k in range(DRAWS)])
+    return members.groupBy("bucket", "component").agg(F.array_distinct(draws).alias("draws")).select("bucket", "component", F.inline("draws"))
+
+
 def _open(members: DataFrame, few: int = 1) -> DataFrame:
     """Members of buckets with more than ``few`` components."""
-    crowded = members.groupBy("bucket", "component").count().groupBy("bucket").count().where(F.col("count") > few).select("bucket")
+    crowded = members.groupBy("bucket").agg(F.count_distinct("component").alias("components")).where(F.col("components") > few).select("bucket")
     return members.join(crowded, "bucket", "left_semi")
 
 
@@ -213,8 +221,9 @@ def _searched(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
         if not merged.isEmpty():
             idle = 0
             earlier = members, roots
-            members, roots = stored(_open(_moved(members, merged))), stored(_moved(roots, merged))
-            discard(*earlier)
+            drawn = stored(_drawn(_moved(members, merged)))
+            members, roots = stored(_open(drawn)), stored(_moved(roots, merged))
+            discard(drawn, *earlier)
         discard(merged)
     return members, roots
 
