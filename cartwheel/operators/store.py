@@ -29,6 +29,9 @@ from cartwheel.functions.time import MICROS_PER_HOUR, epoch_micros, instant, ts_
 from cartwheel.sources.update_log import UpdateLog
 
 
+NULL_KEY_BUCKETS = 4096
+
+
 @dataclass(frozen=True)
 class FeatureView:
     name: str
@@ -179,7 +182,9 @@ def as_of_join(entities: DataFrame, features: DataFrame, view: FeatureView, enti
     o_type, p_type, e_type = f.schema["_o"].dataType, f.schema["_p"].dataType, e.schema["_e"].dataType
     f = f.withColumn("_e", F.lit(None).cast(e_type))
     e = e.withColumn("_o", F.lit(None).cast(o_type)).withColumn("_p", F.lit(None).cast(p_type))
-    both = f.unionByName(e).withColumn("_b", F.floor(epoch_micros("_t") / width))
+    # Rows without a key match nothing, so they are spread over many buckets instead of filling one.
+    bucket = F.when(F.col("_k").isNull(), F.pmod(F.xxhash64("_t", "_e"), F.lit(NULL_KEY_BUCKETS))).otherwise(F.floor(epoch_micros("_t") / width))
+    both = f.unionByName(e).withColumn("_b", bucket)
     # Newest feature row of each (key, bucket), carried forward to every later bucket of the key.
     best_type = F.struct(F.col("_o"), F.col("_p"))
     per_bucket = both.groupBy("_k", "_b").agg(

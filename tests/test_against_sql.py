@@ -32,6 +32,8 @@ CASES = [
     (canary.canary_verdict, canary.CANARY_VERDICT_SQL),
     (sessions.session_features_batch, sessions.SESSION_FEATURES_BATCH_SQL),
     (sessions.session_feature_history, sessions.SESSION_FEATURE_HISTORY_SQL),
+    (sessions.repair_late_sessions, sessions.REPAIR_LATE_SESSIONS_SQL),
+    (sessions.attribute_anonymous_events, sessions.ATTRIBUTE_ANONYMOUS_EVENTS_SQL),
     (store.materialize_user_features, store.MATERIALIZE_USER_FEATURES_SQL),
     (store.materialize_session_features, store.MATERIALIZE_SESSION_FEATURES_SQL),
     (store.lookup_online_features, store.LOOKUP_ONLINE_FEATURES_SQL),
