@@ -24,18 +24,22 @@ week) runs all groups in the same pass.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.stats import chi_square_sf, kolmogorov_p, normal_two_sided_p
-from cartwheel.operators.prefix import cumulative
-from cartwheel.runtime import materialize
+from cartwheel.operators.prefix import cumulative, in_ranges
 
 SMALL_REFERENCE = 1000
 P_THRESHOLD = 0.05
 DISTANCE_THRESHOLD = 0.1
+#: Up to so many distinct values a column counts as categories.
+FEW_VALUES = 5
+#: Bins of a column in the first histogram, and about as many more in each finer one.
+BINS = 1024
 RESULT_COLUMNS = ["column", "method", "statistic", "threshold", "drifted"]
 
 
@@ -58,12 +62,8 @@ def value_counts(reference: DataFrame, current: DataFrame, columns: list[str], g
     else:
         cur = cur.withColumnRenamed(group, "_g")
     cur = cur.groupBy("_g", "column", "value").agg(F.count(F.lit(1)).alias("n_cur"))
-    # Reference counts are repeated once per current group.  Groups are few (weeks of a log),
-    # so their list is read as values and the repetition is an explode over that list.
-    groups = [r[0] for r in cur.select("_g").distinct().collect()]
-    group_type = cur.schema["_g"].dataType
-    ref_g = ref.withColumn("_g", F.explode(F.array(*[F.lit(g).cast(group_type) for g in groups])
-                                           if groups else F.array().cast(f"array<{group_type.simpleString()}>")))
+    # Reference counts are repeated for each current group that has values of the column.
+    ref_g = ref.join(cur.select("_g", "column").distinct(), "column")
     return (ref_g.join(cur, ["_g", "column", "value"], "full")
             .fillna(0, ["n_ref", "n_cur"]))
 
@@ -75,7 +75,7 @@ def column_drift(reference: DataFrame, current: DataFrame, columns: list[str] |
         columns = [c for c in reference.columns if c in current.columns]
     columns = [c for c in columns if c in reference.columns and c in current.columns]
     # The count table (one row per distinct value) feeds every statistic: compute it once.
-    counts = materialize(value_counts(reference, current, columns, group))
+    counts = in_ranges(value_counts(reference, current, columns, group), ["_g", "column"], "value")
     sizes = counts.groupBy("_g", "column").agg(
         F.sum("n_ref").alias("n"), F.sum("n_cur").alias("m"),
         F.count_if((F.col("n_ref") + F.col("n_cur")) > 0).alias("d"))
@@ -122,8 +122,8 @@ def _finish(stats: DataFrame, sizes: DataFrame, std: DataFrame, counts: DataFram
     se = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
     z = F.when(se > 0, F.try_divide(F.try_divide(x1, n) - F.try_divide(x2, m), se)).otherwise(F.lit(0.0))
     small = n <= SMALL_REFERENCE
-    method = (F.when(small & (d > 5), "ks").when(small & (d > 2), "chisquare").when(small, "z")
-              .when(d > 5, "wasserstein").otherwise("jensenshannon"))
+    method = (F.when(small & (d > FEW_VALUES), "ks").when(small & (d > 2), "chisquare").when(small, "z")
+              .when(d > FEW_VALUES, "wasserstein").otherwise("jensenshannon"))
     ks_p = kolmogorov_p(F.col("ks_d"), n.cast("double"), m.cast("double"))
     chi_p = F.when(d > 1, chi_square_sf(F.col("chi2"), (d - 1).cast("double"))).otherwise(F.lit(1.0))
     statistic = (F.when(F.col("method") == "ks", ks_p)
@@ -161,88 +161,90 @@ def target_drift(reference: DataFrame, current: DataFrame, target: str = "target
     return column_drift(ref, current, cols).drop("_g")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _histogram(both: DataFrame, edges: dict[str, list[float]]) -> dict[str, np.ndarray]:
+    """For each column the rows ``n0, n1, s0, s1, low, high`` of its non-empty bins, in order.
 
-
-LOW_CARDINALITY = 50
-
-
-def _binned_distance(reference: DataFrame, current: DataFrame, columns: list[str], quantiles: int, accuracy: int) -> DataFrame:
-    """``column, distance``: Wasserstein-1 distance from counts and sums in bins shared by both sides.
-
-    Bins are cut at the quantiles of either side and at both extremes.  A bin's
-    count and sum give the exact area between the two distribution functions over
-    it, however far its values lie apart; only curves that cross inside a bin,
-    which holds about ``1 / quantiles`` of the rows, leave an error.
+    ``n`` and ``s`` are counts and sums of the two sides, ``low`` and ``high`` the
+    least and greatest value found in the bin.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    sides = [df.select(F.lit(side).alias("_side"), *[F.col(c).cast("double").alias(c) for c in columns])
-             for side, df in enumerate((reference, current))]
-    levels = [i / quantiles for i in range(quantiles + 1)]
-    cuts = [df.agg(*[F.array_append(F.array_append(F.percentile_approx(c, levels, accuracy), F.min(c)), F.max(c)).alias(c)
-                     for c in columns]).first() for df in sides]
-    # At most 2 * (quantiles + 3) edges of each column reach the driver.
-    edges = {c: sorted({float(x) for row in cuts for x in row[c] if x is not None and math.isfinite(x)}) for c in columns}
+    columns = list(edges)
     binner = Bucketizer(inputCols=columns, outputCols=[f"{c}__bin" for c in columns], handleInvalid="keep",
                         splitsArray=[[-math.inf, *edges[c], math.inf] for c in columns])
-    both = binner.transform(sides[0].unionByName(sides[1]))
-    values = both.select("_side", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__bin").cast("int").alias("bin"),
-                                                              F.col(c).alias("value")) for c in columns]))).filter("value is not null")
-    counted = values.groupBy("column", "bin").agg(*[f(F.when(F.col("_side") == side, v)).alias(f"{name}{side}") for side in (0, 1)
-                                                    for f, v, name in ((F.count, F.col("value"), "n"), (F.sum, F.col("value"), "s"))])
-    bins = reference.sparkSession.createDataFrame(
-        [(c, i + 1, low, high) for c in columns for i, (low, high) in enumerate(zip(edges[c], [*edges[c][1:], edges[c][-1]]))],
-        "column string, bin int, low double, high double")
-    rows = bins.join(counted, ["column", "bin"], "left").na.fill(0)
-    below = Window.partitionBy("column").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("column")
-
-    def area(side: int):
-        inside = F.col(f"n{side}") * F.col("high") - F.col(f"s{side}")
-        before = F.coalesce(F.sum(f"n{side}").over(below), F.lit(0)) * (F.col("high") - F.col("low"))
-        return (before + F.when(F.col("high") > F.col("low"), inside).otherwise(0.0)) / F.sum(f"n{side}").over(whole)
-
-    return rows.select("column", F.abs(area(0) - area(1)).alias("area")).groupBy("column").agg(F.sum("area").alias("distance"))
-
-
-def approx_column_drift(reference: DataFrame, current: DataFrame, columns: list[str],
-                        quantiles: int = 2000, accuracy: int = 50000) -> DataFrame:
-    """Column drift from compact summaries, for very large current sides.
-
-    One aggregate per column gives sizes, an HLL distinct estimate and the
-    reference standard deviation.  Columns whose exact method is a p-value test
-    (small reference) or a Jensen-Shannon distance (few distinct values) run
-    the exact path, whose count table is small for them.  The Wasserstein
-    distance of the remaining columns comes from counts and sums in shared bins.
+    values = binner.transform(both).select("_side", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"{c}__bin").alias("bin"), F.col(c).alias("value")) for c in columns])))
+    on_side = [F.when(F.col("_side") == side, F.col("value")) for side in (0, 1)]
+    counted = values.where("value is not null").groupBy("column", "bin").agg(
+        *[F.count(v) for v in on_side], *[F.coalesce(F.sum(v), F.lit(0.0)) for v in on_side], F.min("value"), F.max("value"))
+    bins: dict[str, list] = {c: [] for c in columns}
+    for column, _, *measures in sorted(map(tuple, counted.collect()), key=lambda row: row[1]):
+        bins[column].append(measures)
+    return {c: np.array(rows, float) for c, rows in bins.items()}
+
+
+def _distances(bins: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """Wasserstein-1 and Jensen-Shannon distance of two binned samples, and each bin's share in the doubt about the first.
+
+    Between bins the area between the two distribution functions is known, and
+    inside a bin it follows from the sums, unless the functions may cross there.
+    Then at most half of the bin's rows times its width is missing.
+    """
+    n0, n1, s0, s1, low, high = bins.T
+    p, q, width = n0 / n0.sum(), n1 / n1.sum(), high - low
+    after = np.cumsum(p) - np.cumsum(q)
+    before = after - p + q
+    inside = np.abs(before * width + (n0 * high - s0) / n0.sum() - (n1 * high - s1) / n1.sum())
+    between = np.abs(after[:-1]) * (low[1:] - high[:-1])
+    doubt = np.where((before < q) & (before > -p), width * (p + q) / 2, 0.0)
+    middle = (p + q) / 2
+    divergence = sum((x[x > 0] * np.log(x[x > 0] / middle[x > 0])).sum() for x in (p, q)) / 2
+    return inside.sum() + between.sum(), math.sqrt(max(divergence, 0.0)), doubt
+
+
+def _finer(bins: np.ndarray, weight: np.ndarray) -> set[float]:
+    """Edges that cut the bins with a weight into equal parts, the heaviest ones into most parts."""
+    parts = np.where(weight > 0, 1 + np.ceil(BINS * weight / weight.sum()), 0).astype(int)
+    # A bin's greatest value is an edge as well, so any two values part in the end.
+    return {float(low + (high - low) * (i / n)) for (low, high), n in zip(bins[:, 4:], parts) for i in range(1, n)} | set(
+        bins[parts > 0, 5].tolist())
+
+
+def approx_column_drift(reference: DataFrame, current: DataFrame, columns: list[str], error: float = 0.01) -> DataFrame:
+    """Column drift from histograms, for very large current sides.
+
+    Distances are within ``error`` of those of :func:`column_drift`.  All columns
+    share each pass over the rows: the first one finds sizes and ranges, the
+    second one counts values in equally wide bins.  Only columns whose bins leave
+    more doubt than ``error`` (or leave open whether there are more than five
+    distinct values) get finer bins there and another pass.  Columns with a small
+    reference take the exact path, because their methods are tests.
     """
-    spark = reference.sparkSession
-    ref = _long(reference, columns, []).withColumn("_side", F.lit(0))
-    cur = _long(current, columns, []).withColumn("_side", F.lit(1))
-    both = ref.unionByName(cur)
-    summary = both.groupBy("column").agg(
-        F.count_if(F.col("_side") == 0).alias("n"), F.count_if(F.col("_side") == 1).alias("m"),
-        F.approx_count_distinct("value", 0.01).alias("d_approx"),
-        F.stddev_pop(F.when(F.col("_side") == 0, F.col("value"))).alias("ref_std"))
-    # One small row per column reaches the driver to route the columns.
-    rows = {r["column"]: r for r in summary.collect()}
-    exact_cols = [c for c, r in rows.items()
-                  if r["n"] > 0 and r["m"] > 0 and (r["n"] <= SMALL_REFERENCE or r["d_approx"] <= LOW_CARDINALITY)]
-    sketch_cols = [c for c, r in rows.items()
-                   if r["n"] > 0 and r["m"] > 0 and c not in exact_cols]
-    parts = []
-    if exact_cols:
-        parts.append(column_drift(reference, current, exact_cols).drop("_g"))
-    if sketch_cols:
-        q = _binned_distance(reference, current, sketch_cols, quantiles, accuracy)
-        w1 = F.col("distance")
-        dist = q.join(summary.select("column", "ref_std"), "column").select(
-            "column", F.lit("wasserstein").alias("method"),
-            (w1 / F.greatest(F.coalesce(F.col("ref_std"), F.lit(0.0)), F.lit(0.001))).alias("statistic"),
-            F.lit(DISTANCE_THRESHOLD).alias("threshold"))
-        parts.append(dist.withColumn("drifted", F.col("statistic") >= F.col("threshold")))
-    if not parts:
-        return spark.createDataFrame([], "column string, method string, statistic double, "
-                                         "threshold double, drifted boolean")
-    return union_all([p.select(*RESULT_COLUMNS) for p in parts])
+    sides = [df.select(F.lit(side).alias("_side"), *[F.when(F.abs(F.col(c).cast("double")) < math.inf, F.col(c).cast("double")).alias(c)
+                                                     for c in columns]) for side, df in enumerate((reference, current))]
+    both = sides[0].unionByName(sides[1])
+    on_reference = F.col("_side") == 0
+    ranges = both.agg(*[F.struct(F.count(F.when(on_reference, F.col(c))), F.count(F.when(~on_reference, F.col(c))), F.min(c), F.max(c),
+                                 F.stddev_pop(F.when(on_reference, F.col(c)))).alias(c) for c in columns]).first()
+    usable = {c: tuple(ranges[c]) for c in columns if ranges[c][0] and ranges[c][1]}
+    small = [c for c, (n, *_) in usable.items() if n <= SMALL_REFERENCE]
+    edges = {c: {low + (high - low) * (i / BINS) for i in range(BINS + 1)} for c, (_, _, low, high, _) in usable.items() if c not in small}
+    found = []
+    while edges:
+        # At most a few thousand bins of each column reach the driver, whatever the number of rows.
+        for column, bins in _histogram(both, {c: sorted(cuts) for c, cuts in edges.items()}).items():
+            wasserstein, jensen_shannon, doubt = _distances(bins)
+            width, scale = bins[:, 5] - bins[:, 4], max(usable[column][4], 0.001)
+            if len(bins) + (width > 0).sum() <= FEW_VALUES:  # each wide bin holds at least two values
+                if width.any():
+                    edges[column] |= _finer(bins, width)
+                    continue
+                found.append((column, "jensenshannon", jensen_shannon))
+            elif doubt.sum() > error * scale:
+                edges[column] |= _finer(bins, doubt)
+                continue
+            else:
+                found.append((column, "wasserstein", float(wasserstein / scale)))
+            del edges[column]
+    distances = reference.sparkSession.createDataFrame(
+        [(*row, DISTANCE_THRESHOLD, row[2] >= DISTANCE_THRESHOLD) for row in found],
+        "column string, method string, statistic double, threshold double, drifted boolean")
+    return distances.unionByName(column_drift(reference, current, small).drop("_g")) if small else distances

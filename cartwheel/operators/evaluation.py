@@ -1,11 +1,9 @@
 """Classifier evaluation on scored rows: exact and sketched ROC AUC, log loss, slices.
 
 Exact AUC (ties count half) is computed without a global sort.  Rows are first
-counted per distinct score (partial aggregation), scores are cut into
-equal-width range buckets, a running sum of negatives runs inside each
-``(group, bucket)`` partition, and the per-bucket totals (a table of at most
-``groups x buckets`` rows) give each bucket's offset.  No window ever holds all
-rows, and the only join is with that bounded offset table.
+counted per distinct score (partial aggregation); the negatives below each score
+are a running sum over ranges of equally many scores (``cartwheel.operators.prefix``),
+so no window ever holds all rows.
 """
 
 from __future__ import annotations
@@ -15,10 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.runtime import materialize
-
-
-AUC_BUCKETS = 1024
+from cartwheel.operators.prefix import cumulative, in_ranges
 
 
 def usable_scores(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -30,8 +25,7 @@ def _group_cols(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by or [])
 
 
-def roc_auc(df: DataFrame, score: str = "propensity", label: str = "converted", by=(),
-            buckets: int = AUC_BUCKETS) -> DataFrame:
+def roc_auc(df: DataFrame, score: str = "propensity", label: str = "converted", by=()) -> DataFrame:
     """Exact ROC AUC per group: ``by..., auc, positives, negatives``.
 
     ``auc`` is null for a group without positives or without negatives.
@@ -39,33 +33,11 @@ def roc_auc(df: DataFrame, score: str = "propensity", label: str = "converted",
     keys = _group_cols(by)
     rows = usable_scores(df, score, label)
     y = F.col(label).cast("long")
-    # One row per distinct score (and group): read by every later step, so computed once.
-    per_score = materialize(rows.groupBy(*keys, F.col(score).cast("double").alias("s"))
-                            .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
-    span = per_score.groupBy(*keys).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    if keys:
-        scored = per_score.join(span, keys, "inner")
-    else:
-        # Without groups the span is one row: read it as two numbers.
-        lo, hi = span.first() or (0.0, 0.0)
-        scored = per_score.withColumns({"lo": F.lit(lo).cast("double"), "hi": F.lit(hi).cast("double")})
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * buckets),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    scored = scored.withColumn("b", bucket).drop("lo", "hi")
-    in_bucket = Window.partitionBy(*keys, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    scored = scored.withColumn("neg_before_in_bucket", F.coalesce(F.sum("neg").over(in_bucket), F.lit(0)))
-    totals = scored.groupBy(*keys, "b").agg(F.sum("neg").alias("bucket_neg"))
-    offsets = totals.withColumn(
-        "neg_before_bucket",
-        F.coalesce(F.sum("bucket_neg").over(Window.partitionBy(*keys).orderBy("b")
-                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("bucket_neg")
-    contrib = (scored.join(offsets, keys + ["b"])
-               .withColumn("c", F.col("pos") * (F.col("neg_before_bucket") + F.col("neg_before_in_bucket")
-                                                 + F.col("neg") / 2.0)))
-    out = contrib.groupBy(*keys).agg(F.sum("c").alias("c"), F.sum("pos").alias("positives"),
-                                     F.sum("neg").alias("negatives"))
+    per_score = in_ranges(rows.groupBy(*keys, F.col(score).cast("double").alias("s"))
+                          .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")), keys, "s")
+    ranked = cumulative(per_score, keys, "s", ["neg"])
+    out = ranked.groupBy(*keys).agg(F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2.0)).alias("c"),
+                                    F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     return out.select(*keys, F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                                     F.col("c") / (F.col("positives") * F.col("negatives"))).alias("auc"),
                       F.col("positives").cast("bigint").alias("positives"),

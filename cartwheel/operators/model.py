@@ -6,9 +6,7 @@ filled with a sentinel and paired with a missing flag, and the text category
 is indexed with an explicit "missing" level.  Early stopping keeps the round
 with the lowest validation log loss, stopping 10 rounds after it: the per-round
 validation losses come from ``evaluateEachIteration`` on the validation rows,
-and the kept model is refitted with exactly that many trees (boosting is
-deterministic here - no row or feature subsampling - so a shorter fit equals
-the first rounds of a longer one).
+and the kept model is the fitted one without its later trees.
 """
 
 from __future__ import annotations
@@ -18,9 +16,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +98,17 @@ def round_curve(model: PipelineModel, validation: DataFrame) -> list[float]:
     return [v / 2.0 for v in gbt.evaluateEachIteration(prepared)]
 
 
+def first_rounds(model: PipelineModel, trees: int) -> PipelineModel:
+    """``model`` with the first ``trees`` trees of its ensemble only, as boosting for so many rounds leaves it."""
+    gbt = model.stages[-1]
+    jvm = SparkSession.getActiveSession()._jvm
+    ml = jvm.org.apache.spark.ml
+    kept = JavaWrapper._new_java_array(list(gbt._java_obj.trees())[:trees], ml.regression.DecisionTreeRegressionModel)
+    weights = JavaWrapper._new_java_array(gbt.treeWeights[:trees], jvm.double)
+    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(gbt.uid, kept, weights, gbt.numFeatures, gbt.numClasses))
+    return PipelineModel(stages=[*model.stages[:-1], gbt._copyValues(cut)])
+
+
 def best_round(curve: list[float], patience: int = 10) -> tuple[int, int]:
     """(kept round, last round fitted): the earliest minimum, stopping ``patience`` rounds after it."""
     kept, last, _ = early_stop(curve, patience)
@@ -123,8 +133,8 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
 
     Rounds are fitted in growing stages (32, 48, 72, ... up to ``max_trees``)
     until the stopping rule fires, so a model that stops early never pays for
-    all ``max_trees`` rounds.  The kept model is then the fit with exactly the
-    best number of trees.
+    all ``max_trees`` rounds.  The kept model is the last fit, cut to the best
+    number of trees.
     """
     data = training_frame(df, label).withColumn("_is_validation", is_validation)
     train_rows = data.filter(~F.col("_is_validation")).persist()
@@ -140,7 +150,7 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
             break
         # Grow by half, and at least far enough to see the rounds the rule still needs.
         stage = min(max(stage + stage // 2, kept + patience), max_trees)
-    model = fit if kept == stage else _pipeline(kept, learning_rate, seed, max_depth, categories).fit(train_rows)
+    model = fit if kept == stage else first_rounds(fit, kept)
     return (TrainingResult(model, kept, curve[:last], version or DEFAULT_VERSION), train_rows, valid_rows)
 
 

@@ -1,11 +1,11 @@
 """Ordered running sums without a global sort.
 
-Rows (one per distinct ordering value within a group) are cut into
-equal-width range buckets of the ordering value.  Running sums run inside each
-``(group, bucket)`` partition; the per-bucket totals - a table of at most
-``groups x buckets`` rows - give each bucket's offset.  The same bucket table
-supplies the next bucket's first value, so "next value" lookups also stay
-inside one bucket.
+Rows (one per distinct ordering value within a group) are first cut into ranges
+of about equally many rows, whose edges Spark samples from the values.  Running
+sums run inside each ``(group, range)`` partition; the totals of the ranges - at
+most one row for each range and group - give each range's offset.  The same
+table supplies the next range's first value, so "next value" lookups also stay
+inside one range.
 """
 
 from __future__ import annotations
@@ -13,42 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+from cartwheel.runtime import materialize
 
 
-def cumulative(df: DataFrame, keys: list[str], order: str, sums: list[str],
-               buckets: int = DEFAULT_BUCKETS, with_next: bool = False) -> DataFrame:
+def in_ranges(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``df``, computed once, with the number of each row's range of ``keys`` and ``order`` as ``_range``.
+
+    However unevenly the values lie, no range holds much more than its share of
+    the rows, and a large group takes many ranges.  Spark's shuffle settings
+    decide how many there are.
+    """
+    return materialize(df.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+
+
+def cumulative(ranged: DataFrame, keys: list[str], order: str, sums: list[str], with_next: bool = False) -> DataFrame:
     """Add ``cum_<c>`` (sum of ``c`` over rows with ``order`` <= this row's) for each ``c``.
 
-    ``order`` must be unique within a group.  With ``with_next``, also add
-    ``next_<order>``: the following ordering value in the group, or null.
+    ``ranged`` comes from :func:`in_ranges` with the same keys; ``order`` must be
+    unique within a group.  With ``with_next``, also add ``next_<order>``: the
+    following ordering value in the group, or null.
     """
-    span = df.groupBy(*keys).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col(order) - F.col("_lo")) / width * buckets),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    if keys:
-        joined = df.join(span, keys)
-    else:
-        # Without groups the span is one row: read it as two numbers.
-        lo, hi = span.first() or (0, 0)
-        joined = df.withColumns({"_lo": F.lit(lo), "_hi": F.lit(hi)})
-    rows = joined.withColumn("_bk", bucket).drop("_lo", "_hi")
-    inner = Window.partitionBy(*keys, "_bk").orderBy(order)
-    for c in sums:
-        rows = rows.withColumn(f"_in_{c}", F.sum(c).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = rows.groupBy(*keys, "_bk").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums],
-                                           F.min(order).alias("_first"))
-    across = Window.partitionBy(*keys).orderBy("_bk")
-    offsets = totals.select(
-        *keys, "_bk",
-        *[F.coalesce(F.sum(f"_tot_{c}").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-          .alias(f"_off_{c}") for c in sums],
-        F.lead("_first").over(across).alias("_next_bucket_first"))
-    out = rows.join(offsets, [*keys, "_bk"])
-    for c in sums:
-        out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
+    inner = Window.partitionBy(*keys, "_range").orderBy(order)
+    rows = ranged.withColumns({f"_in_{c}": F.sum(c).over(inner.rowsBetween(Window.unboundedPreceding, 0)) for c in sums})
+    totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums], F.min(order).alias("_first"))
+    across = Window.partitionBy(*keys).orderBy("_range")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_range", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
+                            F.lead("_first").over(across).alias("_next_range_first"))
+    out = rows.join(offsets, [*keys, "_range"]).withColumns({f"cum_{c}": F.col(f"_off_{c}") + F.col(f"_in_{c}") for c in sums})
     if with_next:
-        out = out.withColumn(f"next_{order}", F.coalesce(F.lead(order).over(inner), F.col("_next_bucket_first")))
-    drop = ["_bk", "_next_bucket_first", *[f"_in_{c}" for c in sums], *[f"_off_{c}" for c in sums]]
-    return out.drop(*drop)
+        out = out.withColumn(f"next_{order}", F.coalesce(F.lead(order).over(inner), F.col("_next_range_first")))
+    return out.drop("_range", "_next_range_first", *[f"_in_{c}" for c in sums], *[f"_off_{c}" for c in sums])

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cartwheel.operators import evaluation
@@ -68,6 +69,16 @@ def test_training_learns_planted_signal_and_round_trips(spark, tmp_path):
     assert mc.invariance_test(lambda d: mdl.propensity(loaded, d), holdout).first()["violations"] == 0
 
 
+def test_a_cut_model_equals_a_shorter_fit(spark, tmp_path):
+    rows = mdl.training_frame(planted(spark, 800))
+    long, short = (mdl._pipeline(trees, 0.1, 42, 3, 3).fit(rows) for trees in (8, 3))
+    cut = mdl.first_rounds(long, 3)
+    cut.write().save(str(tmp_path / "cut"))
+    expected = mdl.propensity(short, rows).select("example_id", "propensity").orderBy("example_id").collect()
+    for model in (cut, PipelineModel.load(str(tmp_path / "cut"))):
+        assert mdl.propensity(model, rows).select("example_id", "propensity").orderBy("example_id").collect() == expected
+
+
 def test_best_round_rule():
     # Nine flat rounds then an improvement: training goes on and keeps the later round.
     assert mdl.best_round([5, 4, 3] + [3.5] * 9 + [2.0]) == (13, 13)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import backfill, drift, evaluation, ingest, model, store, user_features
+from cartwheel.operators.prefix import cumulative, in_ranges
 from cartwheel.plans import ingestion
 from cartwheel.sources.update_log import UpdateLog
 from cartwheel.streaming.ingestion import make_batch_writer
@@ -86,6 +87,42 @@ def test_one_extreme_value_is_part_of_the_distance(spark):
     assert abs(exact.statistic - rough.statistic) <= 0.01 and exact.drifted == rough.drifted
 
 
+def test_curves_that_cross_far_out_stay_within_the_error(spark):
+    body = spark.range(20000).select((F.col("id") % 1000).cast("double").alias("x"))
+    reference = body.unionByName(spark.createDataFrame([(1e4,)] * 5 + [(9e4,)] * 4, "x double"))
+    current = body.unionByName(spark.createDataFrame([(5e4,)] * 9, "x double"))
+    exact = drift.column_drift(reference, current, ["x"]).first()
+    rough = drift.approx_column_drift(reference, current, ["x"]).first()
+    assert exact.statistic > 0.012 and abs(exact.statistic - rough.statistic) <= 0.01
+
+
+@pytest.mark.parametrize("rare, method", [(4.0, "jensenshannon"), (4.0 + 1e-15, "wasserstein"), (1e12, "wasserstein")])
+def test_one_rare_value_decides_the_method(spark, rare, method):
+    reference = spark.range(5000).select((F.col("id") % 5).cast("double").alias("x"), F.lit(7).alias("same"))
+    current = reference.where("x != 3").unionByName(spark.createDataFrame([(rare, 7), (None, None), (float("nan"), 7)], "x double, same int"))
+    exact = {r.column: r for r in drift.column_drift(reference, current, ["x", "same"]).collect()}
+    rough = {r.column: r for r in drift.approx_column_drift(reference, current, ["x", "same"]).collect()}
+    assert rough["x"].method == exact["x"].method == method and rough["same"].statistic == exact["same"].statistic == 0
+    assert abs(exact["x"].statistic - rough["x"].statistic) <= (0.01 if method == "wasserstein" else 1e-12)
+
+
+def test_ranges_hold_equal_shares_beside_an_extreme_value(spark):
+    values = spark.range(20000).select(F.lit("a").alias("k"), F.col("id").cast("double").alias("v"), F.lit(1).alias("n"))
+    rows = values.unionByName(spark.createDataFrame([("a", 1e15, 1), ("b", 5.0, 3), ("b", 6.0, 4)], "k string, v double, n int"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        ranged = in_ranges(rows, ["k"], "v")
+    finally:
+        spark.conf.set(setting, before)
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 0.5 * sum(sizes)
+    sums = {(r.k, r.v): (r.cum_n, r.next_v) for r in cumulative(ranged, ["k"], "v", ["n"], with_next=True).collect()}
+    assert all(sums["a", float(i)] == (i + 1, i + 1.0 if i < 19999 else 1e15) for i in range(20000))
+    assert (sums["a", 1e15], sums["b", 5.0], sums["b", 6.0]) == ((20001, None), (3, 6.0), (7, None))
+
+
 def test_an_empty_log_has_no_auc(spark):
     row = evaluation.approx_roc_auc(spark.createDataFrame([], "propensity double, converted int")).first()
     assert tuple(row) == (None, 0, 0)
