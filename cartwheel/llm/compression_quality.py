@@ -56,8 +56,9 @@ def text_statistics(text: str | None, compressor) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\n\x0b\f\r")] if "\n" in text else []
     white = sum(map(text.count, " \t\n\x0b\f\r"))
     whole = len(compressor.compress(data)) if data else 0
-    chunks = [data[at:at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)] if len(data) > CHUNK_BYTES else []
-    chunks = [chunk for chunk in chunks if len(chunk) >= CHUNK_BYTES // 4]
+    # The last chunk reaches back to full length, so every byte is judged in a chunk of the same size.
+    starts = [min(at, len(data) - CHUNK_BYTES) for at in range(0, len(data), CHUNK_BYTES)] if len(data) > CHUNK_BYTES else []
+    chunks = [data[at:at + CHUNK_BYTES] for at in starts]
     bad = sum(not within_band(len(chunk), len(compressor.compress(chunk))) for chunk in chunks)
     in_band = bool(data) and within_band(len(data), whole) and bad <= MOST_BAD_CHUNKS * len(chunks)
     return (len(words), len(text) - white, len(_SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated_words(words),

@@ -8,8 +8,9 @@ character language model, whose counts come from every document of the corpus.
 path and passes as it is.
 
 The restored words are scored by a naive Bayes model over word beginnings.
-Beginnings cover inflected forms, and only those with strong evidence in the
-labelled documents have a weight, so long clean documents gather no noise.
+Beginnings cover inflected forms; words of up to three letters count as a whole.
+Only those with strong evidence in the labelled documents have a weight, so long
+clean documents gather no noise.
 """
 
 from __future__ import annotations
@@ -29,11 +30,15 @@ from cartwheel.llm.tables import discard, stored
 TOXIC_AT = 0.3
 #: Most labelled documents that the weights are learned from, by label.
 MOST_TOXIC, MOST_CLEAN = 4000, 12000
-#: Texts of one label count as copies from this similarity on, judged by one bit of so many signature coordinates.
-COPY_SIMILARITY, COPY_BITS = 0.75, 2048
+#: Texts of one label that share this much of their word sequences are one piece of evidence, or else every rare word of an often
+#: edited text would look like an insult.  Judged by one bit of so many signature coordinates; unrelated texts come to 0.1 at most.
+SHARED_TEXT, COPY_BITS = 0.25, 2048
 LETTERS = 27  # a-z, and one sign for everything else
 ORDER = 4
 STEM_LENGTHS = (6, 5, 4)
+#: Toxic texts for each clean one that a beginning, or a whole word shorter than those, must stand in to count.  Words of two or three
+#: letters mean something else in the next language, so nearly all of their texts must be toxic.
+LEAST_LEAN, SHORT_LEAN = 2, 20
 
 #: Letters that a character can stand for in a hidden word.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -158,8 +163,9 @@ class Restorer:
         return words
 
 
-def _stems(words: set[str]) -> set[str]:
-    return {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= 4}
+def _beginnings(word: str) -> list[str]:
+    """What ``word`` is judged by: its beginnings, or all of it with a closing space if it is shorter than those."""
+    return [word[:n] for n in STEM_LENGTHS] if len(word) >= min(STEM_LENGTHS) else [word + " "]
 
 
 def _count_stems(model):
@@ -167,7 +173,8 @@ def _count_stems(model):
         restorer, seen = Restorer(model.value), {}
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1)):
-                for stem in _stems(restorer.words(text.as_py())) | {""}:  # the empty one counts the documents
+                stems = {stem for word in restorer.words(text.as_py()) for stem in _beginnings(word)}
+                for stem in stems | {""}:  # the empty one counts the documents
                     seen.setdefault(stem, [0, 0])[toxic.as_py()] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(seen), pa.string()), pa.array([x[0] for x in seen.values()], pa.int64()),
@@ -188,7 +195,7 @@ def _copy_bits(batches):
 def first_of_copies(bits: list[bytes]) -> list[int]:
     """Places of the signatures that are no copy of an earlier one in the result."""
     kept, found = np.empty((len(bits), COPY_BITS // 64), np.uint64), []
-    most_apart = COPY_BITS * (1 - COPY_SIMILARITY) / 2  # coordinates that differ still agree in half of their bits
+    most_apart = COPY_BITS * (1 - SHARED_TEXT) / 2  # coordinates that differ still agree in half of their bits
     for at, packed in enumerate(bits):
         own = np.frombuffer(packed, np.uint64)
         apart = np.bitwise_count(kept[:len(found)] ^ own).sum(axis=1, dtype=np.int32)
@@ -242,7 +249,8 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOS
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - lean) / (1 - base))).otherwise(0.0))
     weight = (F.log((F.col("toxic") + 0.5) / (toxic_docs + 1.0)) - F.log((F.col("clean") + 0.5) / (clean_docs + 1.0)))
     tried = rows.count()
-    found = (rows.where((F.col("stem") != "") & (lean > base) & (seen >= 3) & (F.col("toxic") >= 2 * F.col("clean")))
+    least = F.when(F.col("stem").endswith(" "), SHORT_LEAN).otherwise(LEAST_LEAN)
+    found = (rows.where((F.col("stem") != "") & (lean > base) & (seen >= 3) & (F.col("toxic") >= least * F.col("clean")))
              .where(evidence > math.log(max(tried, 1)) + 2).select("stem", weight.alias("weight"), "toxic", "clean").collect())
     pure = {r.stem: r.toxic for r in found if not r.clean}
     # A beginning that clean texts use too gives way to a longer, pure one that explains it.
@@ -260,7 +268,7 @@ def _score(model, stems):
             for text in batch.column(1):
                 total = prior
                 for word in restorer.words(text.as_py()):
-                    found = [weights[word[:n]] for n in STEM_LENGTHS if word[:n] in weights]
+                    found = [weights[stem] for stem in _beginnings(word) if stem in weights]
                     if found:
                         total += max(found)
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, total)))))

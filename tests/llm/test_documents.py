@@ -131,12 +131,22 @@ def test_rare_insults_count_and_copies_do_not(spark):
         return " ".join(words)
 
     rows = [(text("blockhead"), 1) for _ in range(1200)] + [(text("wazzock"), 1) for _ in range(11)] + [(text(), 0) for _ in range(2000)]
+    rows += [(text("git"), 1) for _ in range(30)] + [(text("ass"), 1) for _ in range(60)] + [(text("ass"), 0) for _ in range(20)]
     copied = " ".join(text() for _ in range(4)).split()
     rows += [(" ".join(copied[:i] + ["new"] + copied[i:] + ["quibble"]), 1) for i in range(40)]
+    edited = " ".join(text() for _ in range(4)).split()
+    for _ in range(40):  # every version has new words in a dozen places, so no two are near copies
+        version = edited + ["gaberlunzie"]
+        for at in draw.sample(range(len(edited)), 12):
+            version[at] = draw.choice(common)
+        rows.append((" ".join(version), 1))
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id bigint, toxic int")
     weights, _ = toxic_stems(docs, labels, spark.sparkContext.broadcast(letter_model(docs)))
-    assert {"blockh", "wazzoc"} <= set(weights) and not any(stem.startswith("quib") for stem in weights)
+    assert {"blockh", "wazzoc", "git "} <= set(weights) and not any(stem.startswith(("quib", "gabe", "ass")) for stem in weights)
+    new = spark.createDataFrame([(-1, "What a git!"), (-2, "A digit of the gitter"), (-3, "")], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in toxicity_scores(docs.unionByName(new), labels).where("doc_id < 0").collect()}
+    assert scores[-1] > 0.9 > scores[-2] == scores[-3]
 
 
 def test_toxicity_without_labels_or_rows(spark):
@@ -219,6 +229,15 @@ def test_encoded_and_partly_repeated_texts_fail(spark):
     assert text_statistics(prose, compressor)[-1] and not text_statistics(prose + line * (len(prose) * 45 // 55 // len(line)), compressor)[-1]
 
 
+def test_the_end_of_a_text_is_judged_as_well():
+    draw = random.Random(6)
+    prose = " ".join("".join(draw.choices("etaoinshrdlu", k=draw.randrange(2, 9))) for _ in range(1500))
+    encoded = base64.b64encode(draw.randbytes(3000)).decode()  # made-up data; its last 1,000 signs are a short rest behind two chunks
+    compressor = zstandard.ZstdCompressor(level=3)
+    assert text_statistics(prose[:6192] + encoded[:2000], compressor)[-2:] == (0, True)
+    assert text_statistics(prose[:6192] + encoded[:3000], compressor)[-2:] == (1, False)
+
+
 def test_licences(spark):
     mit, apache = TEMPLATES[0][1], TEMPLATES[2][1]
     texts = [None, "", "Released UNDER THE MIT-License, under the mit license", "(Apache License, Version 2.0)", "CC BY-NC 4.0 cc by nc",
