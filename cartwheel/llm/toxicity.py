@@ -262,12 +262,13 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model, most_toxic: int = MOS
 
 def _score(model, stems):
     def score(batches):
-        restorer, (weights, prior) = Restorer(model.value), stems.value
+        restorer, (weights, prior), least = Restorer(model.value), stems.value, min(STEM_LENGTHS)
+        heads = {stem[:least] for stem in weights}  # one look here rules out nearly every word
         for batch in batches:
             scores = []
             for text in batch.column(1):
                 total = prior
-                for word in restorer.words(text.as_py()):
+                for word in [word for word in restorer.words(text.as_py()) if (word + " ")[:least] in heads]:
                     found = [weights[stem] for stem in _beginnings(word) if stem in weights]
                     if found:
                         total += max(found)
