@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.tables import stored
+
 CODEWORDS = 16
 #: Rows that the codebooks are fitted on, the ones with the lowest hashes.
 SAMPLE_ROWS = 4096
 #: Numbers in a shard's vectors and in a block's; shards are smaller if there are too few for all cores.
 SHARD_NUMBERS, BLOCK_NUMBERS = 1 << 24, 1 << 22
-LEAST_SHARD_ROWS = 1 << 13
-#: Queries that walk the cells together.
-BATCH = 64
+LEAST_SHARD_ROWS = 1 << 12
+#: Queries that walk the cells together, and rows that they meet at once: few at first, to learn which scores matter.
+BATCH, FIRST_ROWS, MOST_ROWS = 128, 1 << 10, 1 << 13
 
 POSITIVES, NEGATIVES = 5, 3
 #: A negative's score lies between these percentages of the positive's.
@@ -89,45 +91,59 @@ class MultiIndex:
             reach = np.sqrt((x ** 2).sum(axis=1))[:, None] * np.where(np.isfinite(radii), radii, 0)
             yield np.where(np.isfinite(radii), (x @ words.T + reach).max(axis=0), -np.inf)
 
-    def best(self, queries: np.ndarray, query_ids, labels, low, high, same_label: bool, count: int):
-        """Best ``count`` rows of every query with a score from ``low`` to ``high``: ``(query, row id, score)``.
+    def best(self, queries: np.ndarray, query_ids, labels, windows, same_label: bool, count: int):
+        """The best ``count`` rows in every window of scores: arrays of windows, row ids and scores.
 
-        Rows of the query's own label are wanted, or those of all others.  Higher scores
-        come first, then smaller ids.
+        ``windows`` are arrays ``(owner, low, high)``, sorted by ``owner``, a place in ``queries``.  All windows of a query share
+        its scores, and after the first rows only scores that can still change a result are looked at.  Rows of the
+        query's own label are wanted, or those of all others.  Higher scores come first, then smaller ids.
         """
-        places, scores, rows, check_at = [], [], 0, 1024
+        owner, low, high = windows
+        first, n_windows = np.searchsorted(owner, np.arange(len(queries))), np.bincount(owner, minlength=len(queries))
+        least, found = low.copy(), (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        waiting, rows, chunk = [], 0, FIRST_ROWS
         walk = cells_by_bound(*self._bounds(queries))
         cell = next(walk, None)
-        while cell is not None:
+        while cell is not None and cell[0] > -np.inf:
             _, i, j = cell
             start, stop = self.starts[i * len(self.codebooks[1]) + j:][:2]
-            if stop > start:
-                places.append(np.arange(start, stop))
-                scores.append(queries @ self.vectors[start:stop].T)
-                rows += stop - start
+            for at in range(start, stop, MOST_ROWS):
+                waiting.append(np.arange(at, min(at + MOST_ROWS, stop)))
+                rows += len(waiting[-1])
+                if rows >= chunk:
+                    found, least = self._better(found, waiting, queries, query_ids, labels, windows, first, n_windows, least, same_label, count)
+                    waiting, rows, chunk = [], 0, min(chunk * 4, MOST_ROWS)
             cell = next(walk, None)
-            unseen = -np.inf if cell is None or cell[0] == -np.inf else cell[0] + abs(cell[0]) * 1e-9 + 1e-6
-            if rows and (unseen == -np.inf or rows >= check_at):
-                check_at = rows * 4
-                places, scores = [np.concatenate(places)], [np.concatenate(scores, axis=1)]
-                kth, fit = self._kth_best(places[0], scores[0], query_ids, labels, low, high, same_label, count)
-                if unseen == -np.inf or np.all((kth > unseen) | (low > unseen)):
-                    return self._first(places[0], fit, kth, count)
-        return []
-
-    def _kth_best(self, places, scores, query_ids, labels, low, high, same_label, count):
-        wanted = (self.labels[places] == labels[:, None]) == same_label
-        wanted &= (scores >= low[:, None]) & (scores <= high[:, None]) & (self.ids[places] != query_ids[:, None])
-        fit = np.where(wanted, scores, -np.inf)
-        if fit.shape[1] <= count:
-            return np.full(len(fit), -np.inf), fit
-        return np.partition(fit, -count, axis=1)[:, -count], fit
-
-    def _first(self, places, fit, kth, count):
-        for query, (row, least) in enumerate(zip(fit, kth)):
-            found = np.flatnonzero((row >= least) & (row > -np.inf))
-            for at in found[np.lexsort((self.ids[places[found]], -row[found]))][:count]:
-                yield query, self.ids[places[at]], int(row[at])
+            if cell is not None and np.all(least > cell[0] + abs(cell[0]) * 1e-9 + 1e-6):
+                break
+        if waiting:
+            found, _ = self._better(found, waiting, queries, query_ids, labels, windows, first, n_windows, least, same_label, count)
+        return found
+
+    def _better(self, found, waiting, queries, query_ids, labels, windows, first, n_windows, least, same_label, count):
+        """``found`` with the waiting rows taken in, and the least score that still counts in each window."""
+        _, low, high = windows
+        places = np.concatenate(waiting)
+        scores = queries @ self.vectors[places].T
+        # The lowest bar of each query's windows leaves few rows to look at.
+        bar = np.full(len(queries), np.inf)
+        np.minimum.at(bar, windows[0], least)
+        query, at = np.nonzero(scores >= bar[:, None])
+        value, place = scores[query, at], places[at]
+        wanted = ((self.labels[place] == labels[query]) == same_label) & (self.ids[place] != query_ids[query])
+        query, value, place = query[wanted], value[wanted], place[wanted]
+        parts = [found]
+        for k in range(n_windows.max(initial=0)):
+            window = np.minimum(first[query] + k, len(low) - 1)
+            fit = (k < n_windows[query]) & (value >= least[window]) & (value <= high[window])
+            parts.append((window[fit], self.ids[place[fit]], value[fit]))
+        window, ids, value = (np.concatenate(part) for part in zip(*parts))
+        order = np.lexsort((ids, -value, window))
+        window, ids, value = window[order], ids[order], value[order]
+        rank = np.arange(len(window)) - np.searchsorted(window, window)
+        least = low.copy()
+        least[window[rank == count - 1]] = value[rank == count - 1]
+        return (window[rank < count], ids[rank < count], value[rank < count]), least
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -144,21 +160,22 @@ def _meet(codebooks, width: int, same_label: bool, count: int):
         found = []
         if rows.num_rows and queries.num_rows:
             index = MultiIndex(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["vector"], width), codebooks)
-            vectors = _matrix(queries["query"], width)
+            vectors, ids, labels = _matrix(queries["query"], width), queries["anchor_id"].to_numpy(), queries["own_label"].to_numpy()
             windows = queries["windows"].combine_chunks()
-            owner = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())
+            sizes = windows.value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
             low, high, score = (windows.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("low", "high", "score"))
             # Queries of one cell walk together, since their bounds are alike.
             cell = [nearest_word(x, words) for x, words in zip(index._halves(vectors), codebooks)]
-            order = np.lexsort((owner, cell[1][owner], cell[0][owner]))
-            ids, labels = queries["anchor_id"].to_numpy(), queries["own_label"].to_numpy()
+            order = np.lexsort((cell[1], cell[0]))
             for at in range(0, len(order), BATCH):
                 some = order[at:at + BATCH]
-                of = owner[some]
-                for query, row_id, value in index.best(vectors[of], ids[of], labels[of], low[some], high[some], same_label, count):
-                    found.append((ids[of[query]], score[some[query]], row_id, value))
-        columns = zip(*found) if found else [[]] * 4
-        return pa.table([pa.array(np.array(x, np.int64)) for x in columns], ["anchor_id", "window", "vec_id", "score"])
+                owner = np.repeat(np.arange(len(some)), sizes[some])
+                of = np.concatenate([np.arange(starts[k], starts[k] + sizes[k]) for k in some])
+                window, row_ids, values = index.best(vectors[some], ids[some], labels[some], (owner, low[of], high[of]), same_label, count)
+                found.append((ids[some][owner[window]], score[of[window]], row_ids, values))
+        columns = [np.concatenate(x) for x in zip(*found)] if found else [[]] * 4
+        return pa.table([pa.array(np.asarray(x).astype(np.int64)) for x in columns], ["anchor_id", "window", "vec_id", "score"])
     return search
 
 
@@ -190,7 +207,7 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
     codebooks = [half_codebook(half) for half in (sample[:, :width // 2], sample[:, width // 2:])] if total else None
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, -(-total * width // SHARD_NUMBERS), min(cores, total // LEAST_SHARD_ROWS))
+    shards = max(1, -(-total * width // SHARD_NUMBERS), min(2 * cores, total // LEAST_SHARD_ROWS))
     blocks = max(1, -(-anchors * width // BLOCK_NUMBERS))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     dealt = usable.select("vec_id", "label", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), everywhere)
@@ -198,7 +215,10 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
     def meet(queries: DataFrame, same_label: bool, count: int) -> DataFrame:
         sent = queries.select("*", F.pmod(F.xxhash64("anchor_id"), F.lit(blocks)).cast("int").alias("to_block"),
                               F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("to_shard"))
-        found = dealt.groupBy("shard", "block").cogroup(sent.groupBy("to_shard", "to_block")).applyInArrow(
+        # Counted partitions stay apart: the work is in the meetings, not in the bytes that are read.
+        tasks = shards * blocks
+        found = dealt.repartition(tasks, "shard", "block").groupBy("shard", "block").cogroup(
+            sent.repartition(tasks, "to_shard", "to_block").groupBy("to_shard", "to_block")).applyInArrow(
             _meet(codebooks, width, same_label, count), "anchor_id bigint, window bigint, vec_id bigint, score bigint")
         return _ranked(found, count)
 
@@ -206,8 +226,8 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
     anything = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"), F.lit(0).cast("bigint").alias("score"))
     near = meet(queries.withColumn("windows", F.array(anything)), True, positives).select(
         "anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
-    # At most ``positives`` windows for each anchor.
-    near = near.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("near"))
+    # At most ``positives`` windows for each anchor.  Stored, since two steps below read them and the search is the costly part.
+    near = stored(near.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("near")))
     windows = F.transform(F.array_distinct(F.transform("near", lambda x: x.positive_score)), lambda p: F.struct(
         F.ceil(p * low_percent / 100).cast("double").alias("low"), F.floor(p * high_percent / 100).cast("double").alias("high"), p.alias("score")))
     with_windows = queries.join(near, "anchor_id")

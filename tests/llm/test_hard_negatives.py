@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwheel.llm.hard_negatives import cells_by_bound, mine_hard_negatives
+from cartwheel.llm.hard_negatives import MultiIndex, cells_by_bound, half_codebook, mine_hard_negatives
 
 
 def brute_force(rows, is_anchor):
@@ -43,6 +43,28 @@ def test_hard_negatives_equal_brute_force(spark):
     assert len(check(spark, rows, 100)) > 100
 
 
+def test_windows_of_a_query_share_its_scores():
+    """Five windows of one query cost no more inner products than one."""
+    draw = np.random.default_rng(3)
+    vectors = np.floor(draw.normal(size=(5000, 8)) * 100)
+    index = MultiIndex(np.arange(5000), np.arange(5000) % 3, vectors, [half_codebook(vectors[:, :4]), half_codebook(vectors[:, 4:])])
+    met = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            met.append(other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    high = np.array([9e4, 7e4, 5e4, 3e4, 1e4])
+    scores = vectors @ vectors[7]
+    index._bounds = lambda queries: MultiIndex._bounds(index, np.asarray(queries))
+    window, ids, values = index.best(vectors[7:8].view(Counted), np.array([7]), np.array([1]), (np.zeros(5, int), high / 2, high), False, 3)
+    expected = [(w, i, scores[i]) for w, h in enumerate(high)
+                for i in sorted((i for i in range(5000) if i % 3 != 1 and h / 2 <= scores[i] <= h), key=lambda i: (-scores[i], i))[:3]]
+    assert list(zip(window, ids, values)) == expected
+    assert sum(met) <= 5000
+
+
 def test_few_rows(spark):
     check(spark, [(0, [0.5, 0.5], 1), (1, [0.4, 0.4], 1), (2, [0.3, 0.3], 2)], 1)
     check(spark, [(0, [0.5, 0.5], 1)], 1)
