@@ -8,15 +8,14 @@ therefore one contiguous slice of the table, and a signature is the minimum of
 the document's slices.
 
 Signatures are cut into bands.  Documents that agree on a band share a bucket.
-Instead of all pairs, a bucket is searched in turns.  In each turn every component in it
+A bucket is first searched in turns.  In each turn every component in it
 sends one member, drawn anew, which meets two others: the member of the
 largest component and one drawn at random.  So a turn makes two pairs for each component in a
-bucket at most, a group of thousands of copies soon counts as one, and two similar
-documents, which share about ten buckets, meet again and again.  One bit of each coordinate tells most
-unlike pairs apart before any sets are fetched, and every link is confirmed on the full shingle sets.
+bucket at most, and a group of thousands of copies soon counts as one.
 
-Where many documents share a passage but little else, buckets stay full of separate
-components.  Their members go through longer bands, which such documents rarely share.
+Turns save pairs, but may miss some.  So in the end every member of every bucket meets all members
+of other components in it.  Two bits of each coordinate tell most
+unlike pairs apart before any sets are fetched, and every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,16 +32,16 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 #: A pair of just that similarity shares no band once in 60,000 times.
 BANDS, ROWS_PER_BAND = 56, 6
-#: Bands for members of buckets that stay open.  Documents with half of that similarity share one in 100,000 times.
-LONG_BANDS, ROWS_PER_LONG_BAND = 112, 12
-#: Turns without a new link after which a search ends, and components that two pairs each cover anyway.
-IDLE_TURNS, FEW_COMPONENTS = 2, 3
-#: Members of one component that stay in a bucket after a turn.
+#: Turns without a new link after which they end.
+IDLE_TURNS = 2
+#: Members of one component that take part in a bucket's later turns.
 DRAWS = 4
+#: Members of a bucket that others meet in one task.
+PART_MEMBERS = 1024
 #: Places of the first permutation.  Unrelated texts of half as many shingles share a band about once in a hundred pairs.
 RING = 1 << 20
-#: Coordinates whose lowest bits are compared first.  A pair of just the least similarity differs in more of them once in 1,000 times.
-COMPARED_BITS, MOST_DIFFERENT = 320, 60
+#: Coordinates whose two lowest bits are compared first.  A pair of just the least similarity differs in more of them once in 3,000 times.
+COMPARED, MOST_DIFFERENT = 320, 84
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -89,8 +88,10 @@ def signature(hashes: np.ndarray, windows: np.ndarray, ring: int = RING) -> np.n
 
 
 def _alike(a: Column, b: Column) -> Column:
-    """Whether the lowest bits of two signatures agree well enough."""
-    different = [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(COMPARED_BITS // 64)]
+    """Whether the two lowest bits of enough coordinates agree."""
+    words = COMPARED // 64
+    apart = [F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k))) for k in range(2 * words)]
+    different = [F.bit_count(low.bitwiseOR(high)) for low, high in zip(apart[:words], apart[words:])]
     return sum(different[1:], different[0]) <= MOST_DIFFERENT
 
 
@@ -113,7 +114,8 @@ def _sketcher(bands: int, rows: int):
                 for column in coordinates.reshape(bands, rows).T:
                     key = scrambled(key + column)
                 keys.append(key.view(np.int64))
-                bits.append(np.packbits((coordinates[:COMPARED_BITS] & 1).astype(np.uint8)).view(np.int64))
+                compared = coordinates[:COMPARED]
+                bits.append(np.packbits(np.concatenate([compared & 1, compared >> 1 & 1]).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -197,35 +199,72 @@ def _moved(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _drawn(members: DataFrame) -> DataFrame:
-    """Members that each component keeps in each bucket for later turns; the others are linked with them already."""
+    """Members that each component keeps in each bucket for later turns."""
     member = F.struct("class_id", "size", "bits", "weight")
     draws = F.array(*[F.max_by(member, F.xxhash64("class_id", F.lit(f"draw {k}"))) for k in range(DRAWS)])
     return members.groupBy("bucket", "component").agg(F.array_distinct(draws).alias("draws")).select("bucket", "component", F.inline("draws"))
 
 
-def _open(members: DataFrame, few: int = 1) -> DataFrame:
-    """Members of buckets with more than ``few`` components."""
-    crowded = members.groupBy("bucket").agg(F.count_distinct("component").alias("components")).where(F.col("components") > few).select("bucket")
+def _open(members: DataFrame) -> DataFrame:
+    """Members of buckets with more than one component."""
+    crowded = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     return members.join(crowded, "bucket", "left_semi")
 
 
-def _searched(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Search all buckets in turns; returns what is left open and the new ``class_id, component`` table."""
+def _linked_in_turns(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``class_id, component`` table after turns in all buckets."""
     turn = idle = 0
-    while idle < IDLE_TURNS and not members.isEmpty():
-        pairs = stored(_meetings(members, turn, percent))
+    shown = members
+    while idle < IDLE_TURNS and not shown.isEmpty():
+        pairs = stored(_meetings(shown, turn, percent))
         found = _confirmed(pairs, sets, percent)
         merged = components(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
         discard(pairs, found)
         turn, idle = turn + 1, idle + 1
         if not merged.isEmpty():
             idle = 0
-            earlier = members, roots
-            drawn = stored(_drawn(_moved(members, merged)))
-            members, roots = stored(_open(drawn)), stored(_moved(roots, merged))
+            earlier = [roots] if shown is members else [roots, shown]
+            drawn = stored(_drawn(_moved(shown, merged)))
+            shown, roots = stored(_open(drawn)), stored(_moved(roots, merged))
             discard(drawn, *earlier)
         discard(merged)
-    return members, roots
+    if shown is not members:
+        discard(shown)
+    return roots
+
+
+def _all_meetings(members: DataFrame, percent: int) -> DataFrame:
+    """All likely pairs ``a, b`` of one bucket whose components ``of_a, of_b`` differ.
+
+    Only members outside a bucket's largest component go looking, so a large group and a few others
+    make few pairs.  Large buckets are cut into parts, each of which meets all who look.
+    """
+    companies = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    about = companies.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                            F.ceil(F.sum("n") / PART_MEMBERS).cast("int").alias("parts"), F.count("*").alias("components"))
+    placed = members.join(about.where("components > 1"), "bucket")
+    seeker, other = F.struct("class_id", "component", "size", "bits").alias("seeker"), F.struct("class_id", "component", "size", "bits").alias("other")
+    seekers = placed.where("component <> largest").select("bucket", seeker, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    others = placed.select("bucket", other, (F.col("component") == F.col("largest")).alias("in_largest"),
+                           F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int").alias("part"))
+    a, b = F.col("seeker"), F.col("other")
+    likely = ((a.component != b.component) & (F.col("in_largest") | (a.class_id < b.class_id)) & _alike(a.bits, b.bits)
+              & (F.least(a.size, b.size) * 100 >= F.greatest(a.size, b.size) * percent))
+    return seekers.join(others, ["bucket", "part"]).where(likely).select(
+        F.least(a.class_id, b.class_id).alias("a"), F.greatest(a.class_id, b.class_id).alias("b"),
+        F.when(a.class_id < b.class_id, a.component).otherwise(b.component).alias("of_a"),
+        F.when(a.class_id < b.class_id, b.component).otherwise(a.component).alias("of_b")).distinct()
+
+
+def _searched(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``class_id, component`` table after all members of each bucket have met, or are linked anyway."""
+    roots = _linked_in_turns(members, roots, sets, percent)
+    pairs = stored(_all_meetings(members.drop("component").join(roots, "class_id"), percent))
+    found = _confirmed(pairs, sets, percent)
+    merged = components(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    complete = stored(_moved(roots, merged))
+    discard(pairs, found, merged, roots)
+    return complete
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT, bands: int = BANDS,
@@ -248,29 +287,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     classes = of_set.agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"),
                          F.first("bits").alias("bits"))
 
-    def in_buckets(table: DataFrame) -> DataFrame:
-        """One row for each class and bucket that it shares with others; ``weight`` is its company in all of them."""
-        placed = table.select("class_id", "component", F.explode("keys").alias("bucket"))
-        company = placed.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
-        met = stored(placed.join(company, "bucket"))
-        about = table.select("class_id", "size", "bits").join(met.groupBy("class_id").agg(F.sum("company").alias("weight")), "class_id")
-        members = stored(met.drop("company").join(about, "class_id"))
-        discard(met)
-        return members
-
-    members = in_buckets(classes.withColumn("component", F.col("class_id")))
+    # One row for each class and bucket that it shares with others; ``weight`` is its company in all of them.
+    placed = classes.select("class_id", F.explode("keys").alias("bucket"))
+    company = placed.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    met = stored(placed.join(company, "bucket"))
+    about = classes.select("class_id", "size", "bits").join(met.groupBy("class_id").agg(F.sum("company").alias("weight")), "class_id")
+    members = stored(met.drop("company").join(about, "class_id").withColumn("component", F.col("class_id")))
+    discard(met)
     roots = stored(members.select("class_id", "component").distinct())
     sets = stored(texts.join(roots.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                   .mapInArrow(_hash_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]))
-    members, roots = _searched(members, roots, sets, percent)
-    crowded = stored(_open(members, FEW_COMPONENTS).select("class_id").distinct())
-    discard(members)
-    if not crowded.isEmpty():
-        again = texts.join(crowded.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-            _sketcher(LONG_BANDS, ROWS_PER_LONG_BAND), sketch).withColumnsRenamed({"doc_id": "class_id", "n_shingles": "size"})
-        members, roots = _searched(in_buckets(again.join(roots, "class_id")), roots, sets, percent)
-        discard(members)
-    discard(crowded, sets)
+    roots = _searched(members, roots, sets, percent)
+    discard(members, sets)
 
     class_of = of_set.agg(F.min("doc_id").alias("class_id")).join(roots, "class_id", "left")
     grouped = sketches.join(class_of, ["set_low", "set_high"], "left")

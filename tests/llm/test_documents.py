@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwheel.llm import corpus_jobs
+from cartwheel.llm import corpus_jobs, near_duplicates
 from cartwheel.llm.compression_quality import text_quality, text_statistics
 from cartwheel.llm.contamination import contaminated_documents, drop_contaminated
 from cartwheel.llm.licenses import TEMPLATES, PassageAutomaton, find_licences, licence_spans
@@ -68,6 +68,24 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in got.items() if i == c}
 
 
+def chain_of_copies(count=60):
+    """Copies in a chain, each with one more word changed, and one text unlike them."""
+    draw, texts = random.Random(8), {}
+    words = [f"w{draw.randrange(10**6)}" for _ in range(60)]
+    for i in range(count):
+        words[draw.randrange(60)] = f"x{i}"
+        texts[i] = " ".join(words)
+    return texts | {count: "nothing like the others in any of its words"}
+
+
+def test_no_link_depends_on_the_members_drawn(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "IDLE_TURNS", 0)  # so no turn is held
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 8, raising=False)
+    texts = chain_of_copies()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == groups(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7), (9, 8), (8, 9)]
     found = dict(components(spark.createDataFrame(chain, "a bigint, b bigint")).collect())
