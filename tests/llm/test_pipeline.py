@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 
 import corpus_pipeline
+from cartwheel.llm import near_duplicates
 
 COLUMNS = "doc_id int, text string, lang string, source string, n_chars bigint, component bigint, item_id string"
 
@@ -37,6 +38,14 @@ def test_stages_take_effect_one_after_the_other(spark, tmp_path):
     assert tokens[60] == tokens[61] == 1 and tokens[62] > 2048
 
 
+def test_copies_are_dropped_whoever_is_drawn(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_duplicates, "IDLE_TURNS", 0)  # so no turn is held
+    words = [f"word{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:90], *[f"{w}x{i}" for w in words[90:93]], *words[93:]])) for i in range(12)]
+    docs = spark.createDataFrame([*rows, (20, "another text of more than five words")], "doc_id int, text string")
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path)).collect()} == {0, 20}
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
