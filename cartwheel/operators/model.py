@@ -31,6 +31,8 @@ LABEL = "target"
 MISSING = -1.0
 MISSING_CATEGORY = "__missing__"
 DEFAULT_VERSION = "v0.0.0"
+#: Rows for each task in training, if there are cores for it.
+TASK_ROWS = 50_000
 
 
 def model_input_matrix(df: DataFrame, label: str = LABEL, id_col: str = "example_id") -> DataFrame:
@@ -131,12 +133,16 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
           version: str | None = None, first_stage: int = 32) -> tuple[TrainingResult, DataFrame, DataFrame]:
     """Fit with early stopping; returns the result and the (train, validation) frames used.
 
-    Rounds are fitted in growing stages (32, 48, 72, ... up to ``max_trees``)
+    Rounds are fitted in growing stages (32, 96, ... up to ``max_trees``)
     until the stopping rule fires, so a model that stops early never pays for
-    all ``max_trees`` rounds.  The kept model is the last fit, cut to the best
+    all ``max_trees`` rounds, and one that does not pays for them about one and a half times.  The kept model is the last fit, cut to the best
     number of trees.
     """
     data = training_frame(df, label).withColumn("_is_validation", is_validation)
+    # A table may come in few files, and every tree goes through all rows.
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS)
+    if tasks > 1:
+        data = data.repartition(tasks)
     train_rows = data.filter(~F.col("_is_validation")).persist()
     valid_rows = data.filter(F.col("_is_validation")).persist()
     # The trees need a bin for every category, and one for unseen ones.
@@ -148,8 +154,8 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
         kept, last, stopped = early_stop(curve, patience)
         if stopped or stage == max_trees:
             break
-        # Grow by half, and at least far enough to see the rounds the rule still needs.
-        stage = min(max(stage + stage // 2, kept + patience), max_trees)
+        # Each stage starts anew, so few long ones cost less than many short ones.
+        stage = min(max(3 * stage, kept + patience), max_trees)
     model = fit if kept == stage else first_rounds(fit, kept)
     return (TrainingResult(model, kept, curve[:last], version or DEFAULT_VERSION), train_rows, valid_rows)
 

@@ -69,6 +69,26 @@ def test_training_learns_planted_signal_and_round_trips(spark, tmp_path):
     assert mc.invariance_test(lambda d: mdl.propensity(loaded, d), holdout).first()["violations"] == 0
 
 
+def test_late_stopping_fits_few_more_trees_than_it_keeps(spark, monkeypatch):
+    fitted = []
+
+    class Stage:
+        def __init__(self, trees, *_):
+            fitted.append(trees)
+
+        def fit(self, rows):
+            return self
+
+    monkeypatch.setattr(mdl, "_pipeline", Stage)
+    monkeypatch.setattr(mdl, "round_curve", lambda *_: [1 / i for i in range(1, fitted[-1] + 1)])  # every round is better
+    monkeypatch.setattr(mdl, "TASK_ROWS", 100, raising=False)
+    result, *cached = mdl.train(planted(spark, 800).coalesce(1), mdl.split_flag(F.col("example_id")))
+    assert result.trees == 250 and sum(fitted) < 2 * 250
+    assert cached[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    for rows in cached:
+        rows.unpersist()
+
+
 def test_a_cut_model_equals_a_shorter_fit(spark, tmp_path):
     rows = mdl.training_frame(planted(spark, 800))
     long, short = (mdl._pipeline(trees, 0.1, 42, 3, 3).fit(rows) for trees in (8, 3))
