@@ -14,8 +14,8 @@ largest component and one drawn at random.  So a turn makes two pairs for each c
 bucket at most, and a group of thousands of copies soon counts as one.
 
 Turns save pairs, but may miss some.  So in the end every member of every bucket meets all members
-of other components in it.  Two bits of each coordinate tell most
-unlike pairs apart before any sets are fetched, and every link is confirmed on the full shingle sets.
+of other components in it.  Two bits of each coordinate and the parities of
+a set's hashes tell most unlike pairs apart before any sets are fetched, and every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ PART_MEMBERS = 1024
 RING = 1 << 20
 #: Coordinates whose two lowest bits are compared first.  A pair of just the least similarity differs in more of them once in 3,000 times.
 COMPARED, MOST_DIFFERENT = 320, 84
+#: Bins of a set's parity bits.  Up to about so many shingles, they tell pairs just below the least similarity from those above it.
+PARITY_BINS = 512
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -87,12 +89,24 @@ def signature(hashes: np.ndarray, windows: np.ndarray, ring: int = RING) -> np.n
     return lowest
 
 
-def _alike(a: Column, b: Column) -> Column:
-    """Whether the two lowest bits of enough coordinates agree."""
-    words = COMPARED // 64
-    apart = [F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k))) for k in range(2 * words)]
-    different = [F.bit_count(low.bitwiseOR(high)) for low, high in zip(apart[:words], apart[words:])]
-    return sum(different[1:], different[0]) <= MOST_DIFFERENT
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each bin of hashes, whether it holds an odd number of them.
+
+    A bin in which two sets differ holds a shingle that only one of them has.  So two sets have
+    at least as many such shingles as their parities differ in bins.
+    """
+    return np.bincount((hashes % np.uint64(PARITY_BINS)).astype(np.int64), minlength=PARITY_BINS) & 1
+
+
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two members may be similar enough, by their sizes, their parities and the two lowest bits of their coordinates."""
+    words, total = COMPARED // 64, a.size + b.size
+    apart = [F.get(a.bits, F.lit(k)).bitwiseXOR(F.get(b.bits, F.lit(k))) for k in range(2 * words + PARITY_BINS // 64)]
+    unequal = [F.bit_count(low.bitwiseOR(high)) for low, high in zip(apart[:words], apart[words:])]
+    odd = [F.bit_count(word) for word in apart[2 * words:]]
+    return ((F.least(a.size, b.size) * 100 >= F.greatest(a.size, b.size) * percent)
+            & (sum(odd[1:], odd[0]) * (100 + percent) <= total * (100 - percent))
+            & (sum(unequal[1:], unequal[0]) <= MOST_DIFFERENT))
 
 
 def _sketcher(bands: int, rows: int):
@@ -115,7 +129,7 @@ def _sketcher(bands: int, rows: int):
                     key = scrambled(key + column)
                 keys.append(key.view(np.int64))
                 compared = coordinates[:COMPARED]
-                bits.append(np.packbits(np.concatenate([compared & 1, compared >> 1 & 1]).astype(np.uint8)).view(np.int64))
+                bits.append(np.packbits(np.concatenate([compared & 1, compared >> 1 & 1, parities(hashes)]).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -183,8 +197,7 @@ def _meetings(members: DataFrame, turn: int, percent: int) -> DataFrame:
     met = drawn.select("bucket", "member").join(leaders, "bucket")
     pairs = []
     for leader in ("first", "second"):
-        sizes = F.col("member.size"), F.col(f"{leader}.size")
-        fit = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & _alike(F.col("member.bits"), F.col(f"{leader}.bits"))
+        fit = _alike(F.col("member"), F.col(leader), percent)
         ends = F.array_sort(F.array(*[F.struct(f"{side}.class_id", f"{side}.component") for side in ("member", leader)]))
         pairs.append(F.when((F.col("member.component") != F.col(f"{leader}.component")) & fit, ends))
     return (met.select(F.explode(F.array_compact(F.array(*pairs))).alias("ends"))
@@ -248,8 +261,7 @@ def _all_meetings(members: DataFrame, percent: int) -> DataFrame:
     others = placed.select("bucket", other, (F.col("component") == F.col("largest")).alias("in_largest"),
                            F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int").alias("part"))
     a, b = F.col("seeker"), F.col("other")
-    likely = ((a.component != b.component) & (F.col("in_largest") | (a.class_id < b.class_id)) & _alike(a.bits, b.bits)
-              & (F.least(a.size, b.size) * 100 >= F.greatest(a.size, b.size) * percent))
+    likely = (a.component != b.component) & (F.col("in_largest") | (a.class_id < b.class_id)) & _alike(a, b, percent)
     return seekers.join(others, ["bucket", "part"]).where(likely).select(
         F.least(a.class_id, b.class_id).alias("a"), F.greatest(a.class_id, b.class_id).alias("b"),
         F.when(a.class_id < b.class_id, a.component).otherwise(b.component).alias("of_a"),

@@ -86,6 +86,25 @@ def test_no_link_depends_on_the_members_drawn(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == groups(texts)
 
 
+def test_versions_that_are_just_not_near_copies_make_few_pairs(spark, monkeypatch):
+    """Texts with a common start and a similarity of about two thirds: no links, and hardly a pair whose sets must be compared."""
+    monkeypatch.setattr(near_duplicates, "IDLE_TURNS", 0)  # so all members meet
+    start = [f"w{k}" for k in range(150)]
+    versions = [(i, " ".join(start + [f"new{i}x{k}" for k in range(36)])) for i in range(60)]
+    confirmed, compared = near_duplicates._confirmed, []
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    found = near_duplicate_groups(spark.createDataFrame(versions, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in found} == set(range(60))
+    assert sum(compared) < len(versions)
+
+
+def test_parities_differ_in_no_more_bins_than_sets_in_shingles():
+    for size in (1, 40, 900):
+        one, other = ({random.Random(f"{size} {k}").getrandbits(64) for k in range(start, start + size)} for start in (0, size // 5))
+        unequal = [near_duplicates.parities(np.array(sorted(x), np.uint64)) for x in (one, other)]
+        assert (unequal[0] != unequal[1]).sum() <= len(one ^ other)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7), (9, 8), (8, 9)]
     found = dict(components(spark.createDataFrame(chain, "a bigint, b bigint")).collect())
