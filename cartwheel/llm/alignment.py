@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ PIECES = "piece_bpe_32k.model"
 RANGE_CHARS = 1 << 16
 #: Fragments that one step of the tree composes.
 FAN_IN = 8
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Text that is aligned before its fragments are handed on.
+SLICE_BYTES = 1 << 20
 #: An id pair is one number: the byte vocabulary's id times this, plus the other id.
 PAIR = 1 << 15
 
@@ -40,6 +43,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r" \s|[^\S ] ")
 FRAGMENT = ("row_id bigint, doc_id bigint, part int, parts int, n_a bigint, n_b bigint, n_groups bigint, head_a binary, head_b binary, "
             "groups binary, tail_a binary, tail_b binary, links binary, valid boolean")
+ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<int>"
 
 
 class Fragment(NamedTuple):
@@ -183,11 +187,23 @@ _KINDS = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
 _NAMES = [column.split()[0] for column in FRAGMENT.split(", ")]
 
 
+def _in_slices(batches):
+    """The same rows in batches of few characters, since fragments are several times as large as their texts."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(4)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _fragments(tokenizer_dir: str):
     def fragments(batches):
         aligner = Aligner(tokenizer_dir)
-        for batch in batches:
-            found = zip(*[aligner.range_of(text.as_py()) for text in batch.column(4)]) if batch.num_rows else [[]] * len(Fragment._fields)
+        for batch in _in_slices(batches):
+            found = zip(*[aligner.range_of(text.as_py()) for text in batch.column(4)])
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], *[pa.array(x, kind) for x, kind in zip(found, _KINDS[4:])]], _NAMES)
     return fragments
 
@@ -239,8 +255,9 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str | None = None, range_c
     while most > 1:
         level = level.groupBy("row_id", F.floor(F.col("part") / FAN_IN)).applyInArrow(_compose_group, FRAGMENT)
         most = -(-most // FAN_IN)
-    return short.mapInArrow(_fragments(folder), FRAGMENT).union(level).mapInArrow(
-        _finished, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<int>")
+    whole = _fragments(folder)
+    # Texts in one range are finished where they are aligned, so their groups never leave the task.
+    return short.mapInArrow(lambda batches: _finished(whole(batches)), ALIGNED).union(level.mapInArrow(_finished, ALIGNED))
 
 
 def _count_pairs(batches):

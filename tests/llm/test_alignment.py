@@ -4,11 +4,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cartwheel.llm import alignment
 from cartwheel.llm.alignment import Fragment, align_tokenizers, compose, fragment
 
 TEXTS = [None, "", " ", "a", "plain words, twice: plain words", "  two  spaces \n and\ttabs  ", "a <|endoftext|> b <s> </s>", "▁ is no space",
@@ -67,6 +69,15 @@ def test_alignment_equals_brute_force(spark):
     assert align_tokenizers(docs.limit(0)).count() == 0
 
 
+def test_fragments_of_a_large_batch_come_in_slices():
+    texts = ["some plain words " * 10_000 + "end"] * 20 + [None, ""] * 5
+    columns = [pa.array(range(30)), pa.array(range(30)), pa.array([0] * 30, pa.int32()), pa.array([1] * 30, pa.int32()), pa.array(texts)]
+    batch = pa.RecordBatch.from_arrays(columns, ["row_id", "doc_id", "part", "parts", "text"])
+    found = list(alignment._fragments(os.environ["TOKENIZER_DIR"])(iter([batch])))
+    assert [row for slice in found for row in slice.column(0).to_pylist()] == list(range(30))
+    assert max(slice.num_rows for slice in found[:-1]) <= 6
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 4), max_size=12), st.lists(st.integers(1, 4), max_size=12), st.lists(st.integers(0, 40), max_size=4))
 def test_fragments_compose_in_any_order(lengths_a, lengths_b, cuts):
