@@ -128,7 +128,7 @@ def validate_events(decoded: DataFrame) -> DataFrame:
     Extra fields are ignored.
     """
     v = F.col("_v")
-    ts_ok, ts = parse_client_timestamp(v)
+    decoded = computed_once(decoded, {"_instant": parse_client_timestamp(v)[1]})
     event_type = F.try_variant_get(v, "$.event_type", "string")
     reason = (F.when(~F.col("_is_base64"), F.lit("not_base64"))
               .when(F.col("payload").isNull(), F.lit("not_utf8"))
@@ -139,13 +139,13 @@ def validate_events(decoded: DataFrame) -> DataFrame:
                                F.lit(True)), F.lit("bad_event_type"))
               .when(~_optional_string_ok(v, "product_id"), F.lit("bad_product_id"))
               .when(~_optional_string_ok(v, "user_id"), F.lit("bad_user_id"))
-              .when(~ts_ok, F.lit("bad_client_timestamp")))
+              .when(F.col("_instant").isNull(), F.lit("bad_client_timestamp")))
     typed = {name: F.try_variant_get(v, f"$.{name}", "string")
              for name in ("event_id", "event_type", "product_id", "user_id", "session_id")}
-    typed["client_timestamp"] = ts
+    typed["client_timestamp"] = F.col("_instant")
     checked = computed_once(decoded, {"reject_reason": reason})
     valid = F.col("reject_reason").isNull()
-    return computed_once(checked, {"is_valid": valid, **{k: F.when(valid, c) for k, c in typed.items()}})
+    return computed_once(checked, {"is_valid": valid, **{k: F.when(valid, c) for k, c in typed.items()}}).drop("_instant")
 
 
 def reject_class(reason: Column) -> Column:

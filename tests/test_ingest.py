@@ -141,3 +141,9 @@ def test_decoded_text_and_object_flag_match_plain_python(spark, sf001):
     got = Counter(tuple(r) for r in ingestion.decode_records(spark, sf001)
                   .select("sequence_number", "payload", "is_json_object").collect())
     assert got == expected
+
+
+def test_the_client_timestamp_is_parsed_once(spark):
+    raw = spark.createDataFrame([("e30=",)], "data string")
+    plan = ingest.check_records(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp") == 1
