@@ -36,6 +36,8 @@ FAN_IN = 8
 REMEMBERED_WORDS = 200_000
 #: Text that is aligned before its fragments are handed on.
 SLICE_BYTES = 1 << 20
+#: Links that are counted, or looked up, at once.
+SLICE_LINKS = 1 << 20
 #: An id pair is one number: the byte vocabulary's id times this, plus the other id.
 PAIR = 1 << 15
 
@@ -187,14 +189,14 @@ _KINDS = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
 _NAMES = [column.split()[0] for column in FRAGMENT.split(", ")]
 
 
-def _in_slices(batches):
-    """The same rows in batches of few characters, since fragments are several times as large as their texts."""
+def _in_slices(batches, column: str, length, most: int):
+    """The same rows in batches whose ``column`` has a total ``length`` of at most ``most``, or one row."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(4)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -202,7 +204,8 @@ def _in_slices(batches):
 def _fragments(tokenizer_dir: str):
     def fragments(batches):
         aligner = Aligner(tokenizer_dir)
-        for batch in _in_slices(batches):
+        # Fragments are several times as large as their texts.
+        for batch in _in_slices(batches, "text", pc.binary_length, SLICE_BYTES):
             found = zip(*[aligner.range_of(text.as_py()) for text in batch.column(4)])
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], *[pa.array(x, kind) for x, kind in zip(found, _KINDS[4:])]], _NAMES)
     return fragments
@@ -262,8 +265,8 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str | None = None, range_c
 
 def _count_pairs(batches):
     pairs, counts = np.empty(0, np.int32), np.empty(0, np.int64)
-    for batch in batches:
-        some, times = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+    for batch in _in_slices(batches, "links", pc.list_value_length, SLICE_LINKS):
+        some, times = np.unique(batch.column("links").flatten().to_numpy(), return_counts=True)
         pairs, place = np.unique(np.concatenate([pairs, some]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int32()), pa.array(counts, pa.int64())], ["pair", "links"])
@@ -281,7 +284,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 def _with_counts(known):
     def add(batches):
         pairs, counts, best = known.value
-        for batch in batches:
+        # Places and running sums take many times the memory of the links themselves.
+        for batch in _in_slices(batches, "links", pc.list_value_length, SLICE_LINKS):
             links = batch.column("links")
             place = np.searchsorted(pairs, links.flatten().to_numpy())
             ends = np.concatenate([[0], np.cumsum(np.diff(links.offsets.to_numpy()))])

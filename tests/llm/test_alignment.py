@@ -2,8 +2,11 @@
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
@@ -93,3 +96,18 @@ def test_fragments_compose_in_any_order(lengths_a, lengths_b, cuts):
     for part in reversed(parts):
         right = compose(part, right)
     assert left == right == fragment(*ends)
+
+
+def test_memory_for_counts_does_not_grow_with_the_batch():
+    links = np.tile(np.arange(1000, dtype=np.int32), 8000)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8000)), pa.ListArray.from_arrays(np.arange(0, 8_000_001, 1000, dtype=np.int32), links)],
+                                       ["doc_id", "links"])
+    tracemalloc.start()
+    counted, = alignment._count_pairs([batch.select(["links"])])
+    assert counted.column("links").to_pylist() == [8000] * 1000
+    known = SimpleNamespace(value=(np.arange(1000, dtype=np.int32), np.full(1000, 8000), np.arange(1000) % 2 == 0))
+    found = pa.Table.from_batches(alignment._with_counts(known)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pydict() == {"doc_id": list(range(8000)), "n_best": [500] * 8000, "count_sum": [8_000_000] * 8000}
+    assert peak < 60e6
