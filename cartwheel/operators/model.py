@@ -58,9 +58,15 @@ def prepare(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _assembled_inputs() -> list[str]:
-    return [f"{c}__v" for c in NUMERIC_FEATURES] + [f"{c}__missing" for c in NUMERIC_FEATURES] \
-        + [f"{TEXT_FEATURE}__idx"]
+def _numeric_inputs() -> list[str]:
+    return [f"{c}__v" for c in NUMERIC_FEATURES] + [f"{c}__missing" for c in NUMERIC_FEATURES]
+
+
+def varying_inputs(rows: DataFrame) -> list[str]:
+    """Numeric inputs with more than one value in ``rows``.  No tree can split on the others, but each costs time for every row and level."""
+    names = _numeric_inputs()
+    ends = rows.agg(*[F.min(c) for c in names], *[F.max(c) for c in names]).first()
+    return [c for c, low, high in zip(names, ends, ends[len(names):]) if low != high]
 
 
 @dataclass
@@ -72,13 +78,13 @@ class TrainingResult:
 
 
 #: What a saved model depends on besides its rows; change it with the code that trains.
-RECIPE = f"{NUMERIC_FEATURES}|{TEXT_FEATURE}|depth 4|patience 10|2"
+RECIPE = f"{NUMERIC_FEATURES}|{TEXT_FEATURE}|depth 4|patience 10|3"
 
 
-def _pipeline(trees: int, learning_rate: float, seed: int, max_depth: int, categories: int) -> Pipeline:
+def _pipeline(trees: int, learning_rate: float, seed: int, max_depth: int, categories: int, inputs: list[str] | None = None) -> Pipeline:
     indexer = StringIndexer(inputCol=f"{TEXT_FEATURE}__v", outputCol=f"{TEXT_FEATURE}__idx",
                             handleInvalid="keep", stringOrderType="alphabetAsc")
-    assembler = VectorAssembler(inputCols=_assembled_inputs(), outputCol="features_vec")
+    assembler = VectorAssembler(inputCols=[*(_numeric_inputs() if inputs is None else inputs), f"{TEXT_FEATURE}__idx"], outputCol="features_vec")
     gbt = GBTClassifier(featuresCol="features_vec", labelCol="label", maxIter=trees, stepSize=learning_rate,
                         maxDepth=max_depth, seed=seed, maxBins=max(64, categories + 2), subsamplingRate=1.0,
                         featureSubsetStrategy="all", checkpointInterval=10)
@@ -130,13 +136,13 @@ def early_stop(curve: list[float], patience: int = 10) -> tuple[int, int, bool]:
 
 def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_rate: float = 0.05,
           seed: int = 42, max_depth: int = 4, patience: int = 10, label: str = LABEL,
-          version: str | None = None, first_stage: int = 32) -> tuple[TrainingResult, DataFrame, DataFrame]:
+          version: str | None = None, first_stage: int | None = None) -> tuple[TrainingResult, DataFrame, DataFrame]:
     """Fit with early stopping; returns the result and the (train, validation) frames used.
 
-    Rounds are fitted in growing stages (32, 96, ... up to ``max_trees``)
-    until the stopping rule fires, so a model that stops early never pays for
-    all ``max_trees`` rounds, and one that does not pays for them about one and a half times.  The kept model is the last fit, cut to the best
-    number of trees.
+    Rounds are fitted in growing stages (``first_stage``, three times as many, ... up to
+    ``max_trees``) until the stopping rule fires.  Every stage starts anew, which pays
+    for small tables (from 32 rounds on): they stop early.  Large tables overfit late, so by default all
+    their rounds are fitted at once.  The kept model is the last fit, cut to the best number of trees.
     """
     data = training_frame(df, label).withColumn("_is_validation", is_validation)
     # A table may come in few files, and every tree goes through all rows.
@@ -147,9 +153,10 @@ def train(df: DataFrame, is_validation: Column, max_trees: int = 250, learning_r
     valid_rows = data.filter(F.col("_is_validation")).persist()
     # The trees need a bin for every category, and one for unseen ones.
     categories = train_rows.select(f"{TEXT_FEATURE}__v").distinct().count()
-    stage = min(first_stage, max_trees)
+    inputs = varying_inputs(train_rows)
+    stage = min(first_stage or (max_trees if tasks > 1 else 32), max_trees)
     while True:
-        fit = _pipeline(stage, learning_rate, seed, max_depth, categories).fit(train_rows)
+        fit = _pipeline(stage, learning_rate, seed, max_depth, categories, inputs).fit(train_rows)
         curve = round_curve(fit, valid_rows)
         kept, last, stopped = early_stop(curve, patience)
         if stopped or stage == max_trees:

@@ -89,6 +89,36 @@ def test_late_stopping_fits_few_more_trees_than_it_keeps(spark, monkeypatch):
         rows.unpersist()
 
 
+def test_large_tables_fit_no_round_twice(spark, monkeypatch):
+    fitted = []
+
+    class Stage:
+        def __init__(self, trees, *_):
+            fitted.append(trees)
+
+        def fit(self, rows):
+            return self
+
+    monkeypatch.setattr(mdl, "_pipeline", Stage)
+    monkeypatch.setattr(mdl, "round_curve", lambda *_: [1 / i for i in range(1, fitted[-1] + 1)])
+    monkeypatch.setattr(mdl, "TASK_ROWS", 100)
+    result, *cached = mdl.train(planted(spark, 800), mdl.split_flag(F.col("example_id")))
+    assert result.trees == 250 and fitted == [250]
+    for rows in cached:
+        rows.unpersist()
+
+
+def test_constant_inputs_are_left_out_without_changing_scores(spark):
+    df = planted(spark, 800)  # device_type_desktop is 0 throughout, and six features are never missing
+    result, *cached = mdl.train(df, mdl.split_flag(F.col("example_id")), max_trees=5)
+    assert result.model.stages[-1].numFeatures == 10
+    whole = mdl.first_rounds(mdl._pipeline(5, 0.05, 42, 4, 3).fit(cached[0]), result.trees)
+    scores = [mdl.propensity(model, df).select("example_id", "propensity").orderBy("example_id").collect() for model in (result.model, whole)]
+    assert scores[0] == scores[1]
+    for rows in cached:
+        rows.unpersist()
+
+
 def test_a_cut_model_equals_a_shorter_fit(spark, tmp_path):
     rows = mdl.training_frame(planted(spark, 800))
     long, short = (mdl._pipeline(trees, 0.1, 42, 3, 3).fit(rows) for trees in (8, 3))
