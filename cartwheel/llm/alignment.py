@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.packing import VOCABULARY, byte_vocabulary
-from cartwheel.llm.tables import stored
+from cartwheel.llm.tables import SMALL_BATCHES, stored
 
 PIECES = "piece_bpe_32k.model"
 #: Characters of a range; only texts longer than this are cut.
@@ -253,7 +253,7 @@ def aligned_documents(docs: DataFrame, tokenizer_dir: str | None = None, range_c
     short = texts.where(~is_long).select("row_id", "doc_id", F.lit(0).alias("part"), F.lit(1).alias("parts"), "text")
     ranges = (texts.where(is_long).mapInArrow(_cut_into_ranges(range_chars), "row_id bigint, doc_id bigint, part int, parts int, text string")
               .repartition("row_id", "part"))
-    level = stored(ranges.mapInArrow(_fragments(folder), FRAGMENT))
+    level = stored(ranges.mapInArrow(_fragments(folder), FRAGMENT), SMALL_BATCHES)
     most = level.agg(F.max("parts")).first()[0] or 1
     while most > 1:
         level = level.groupBy("row_id", F.floor(F.col("part") / FAN_IN)).applyInArrow(_compose_group, FRAGMENT)
@@ -301,12 +301,12 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None, range_ch
     ``count_sum`` adds up the corpus-wide counts of a document's links; ``n_best`` counts
     the links whose pair is the most frequent one of its ``b`` id, ties included.
     """
-    aligned = stored(aligned_documents(docs, tokenizer_dir, range_chars))
+    aligned = stored(aligned_documents(docs, tokenizer_dir, range_chars), SMALL_BATCHES)
     # Bounded by the vocabularies, see pair_counts.
-    found = pair_counts(aligned).toPandas().sort_values("pair")
+    found = stored(pair_counts(aligned), SMALL_BATCHES).toPandas().sort_values("pair")
     pairs, counts = found["pair"].to_numpy(np.int32), found["links"].to_numpy(np.int64)
     highest = np.zeros(PAIR, np.int64)
     np.maximum.at(highest, pairs % PAIR, counts)
     known = docs.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[pairs % PAIR]))
-    return aligned.mapInArrow(_with_counts(known), "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
-                                                   "n_best bigint, count_sum bigint")
+    return stored(aligned.mapInArrow(_with_counts(known), "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
+                                                          "n_best bigint, count_sum bigint"), SMALL_BATCHES)

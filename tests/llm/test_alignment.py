@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cartwheel.llm import alignment
 from cartwheel.llm.alignment import Fragment, align_tokenizers, compose, fragment
+from cartwheel.llm.tables import SMALL_BATCHES
 
 TEXTS = [None, "", " ", "a", "plain words, twice: plain words", "  two  spaces \n and\ttabs  ", "a <|endoftext|> b <s> </s>", "▁ is no space",
          "naïve 東京 \U0001f600 é  x", "x" * 300, "word " * 400 + "end", "\x1c a\x85 b", " lead", "trail ", "plain words, twice: plain words"]
@@ -111,3 +112,25 @@ def test_memory_for_counts_does_not_grow_with_the_batch():
     tracemalloc.stop()
     assert found.to_pydict() == {"doc_id": list(range(8000)), "n_best": [500] * 8000, "count_sum": [8_000_000] * 8000}
     assert peak < 60e6
+
+
+def test_documents_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def measured(step):
+        def sizes(batches):
+            for batch in batches:
+                (tmp_path / f"{step}-{batch.nbytes}").touch()
+                yield batch
+        return sizes
+
+    fragments, counted, with_counts = alignment._fragments, alignment._count_pairs, alignment._with_counts
+    texts, pairs, links = measured("texts"), measured("pairs"), measured("links")
+    monkeypatch.setattr(alignment, "_fragments", lambda folder: lambda batches: fragments(folder)(texts(batches)))
+    monkeypatch.setattr(alignment, "_count_pairs", lambda batches: counted(pairs(batches)))
+    monkeypatch.setattr(alignment, "_with_counts", lambda known: lambda batches: with_counts(known)(links(batches)))
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat('some plain words ', 1000) || id AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert align_tokenizers(docs).count() == 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+    sizes = {step: [int(path.name.split("-")[1]) for path in tmp_path.glob(f"{step}-*")] for step in ("texts", "pairs", "links")}
+    most = int(SMALL_BATCHES["spark.sql.execution.arrow.maxBytesPerBatch"])
+    assert all(found and max(found) < 1.5 * most for found in sizes.values())
